@@ -1,0 +1,129 @@
+"""Scoring the smaller ensembles that lie inside a fitted one.
+
+The first trees of a forest are a forest, and the first trees of a boosted model are that model
+stopped early. A forest's trees are grown top-down and independently, so cutting them at a depth
+gives the forest that would have been grown to that depth. One large fit thus answers for many
+settings. Spark ML only scores the whole model, so the trees are read from its saved form here.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from churnlab.operators.classifiers import FOREST, Trees
+from churnlab.workspace import fresh_folder
+
+
+def enclosing(settings: Sequence[Trees]) -> dict[Trees, list[Trees]]:
+    """The fewest ensembles that must be fitted, each with the settings that it contains."""
+    families = {}
+    for setting in settings:
+        # A boosted tree corrects the ones before it, so another depth is another model.
+        depth = None if setting.kind == FOREST else setting.max_depth
+        families.setdefault((setting.kind, depth, setting.min_leaf_rows), []).append(setting)
+    return {
+        Trees(
+            kind,
+            max(member.num_trees for member in members),
+            max(member.max_depth for member in members),
+            min_leaf_rows,
+        ): members
+        for (kind, _, min_leaf_rows), members in families.items()
+    }
+
+
+def _read_nodes(spark: SparkSession, model: Transformer) -> pd.DataFrame:
+    """All nodes, with children as row numbers and leaves pointing at themselves.
+
+    There are fewer than ``2 ** (max_depth + 1)`` per tree, whatever the size of the data.
+    """
+    path = fresh_folder(spark, "ensemble")
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    bound, arity = F.get("split.leftCategoriesOrThreshold", 0), F.col("split.numCategories")
+    # A one-hot slot is split by naming the value that goes left, which may be the 1.
+    one_goes_left = (arity == 2) & (bound == 1)
+    left, right = F.col("leftChild"), F.col("rightChild")
+    negatives, positives = F.get("impurityStats", 0), F.get("impurityStats", 1)
+    table = saved.select(
+        "treeID",
+        "id",
+        "prediction",
+        F.try_divide(positives, negatives + positives).alias("positive_share"),
+        F.greatest("split.featureIndex", F.lit(0)).alias("slot"),
+        F.when(arity == 2, 0.5)
+        .when(arity > 2, F.raise_error("categories must be one-hot encoded"))
+        .otherwise(F.zeroifnull(bound))
+        .alias("threshold"),
+        F.when(one_goes_left, right).otherwise(left).alias("low"),
+        F.when(one_goes_left, left).otherwise(right).alias("high"),
+    )
+    nodes = table.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
+    for child in ("low", "high"):
+        nodes[child] = nodes.index + np.where(nodes[child] < 0, 0, nodes[child] - nodes["id"])
+    return nodes
+
+
+def _forest_votes(nodes: pd.DataFrame, depth: int) -> np.ndarray:
+    """What each node down to ``depth`` votes once the trees are cut there.
+
+    Spark ML joins two leaves that predict the same class, so a node with no dissent beneath it
+    votes for all its descendants.
+    """
+    low, high, prediction = (nodes[name].to_numpy() for name in ("low", "high", "prediction"))
+    splits, level = [], np.flatnonzero(nodes["id"] == 0)
+    for _ in range(depth):
+        splits.append(level[low[level] != level])
+        level = np.concatenate([low[splits[-1]], high[splits[-1]]])
+
+    verdict = prediction.copy()
+    for parents in reversed(splits):
+        agreed = verdict[low[parents]] == verdict[high[parents]]
+        verdict[parents] = np.where(agreed, verdict[low[parents]], np.nan)
+    votes = nodes["positive_share"].to_numpy(copy=True)
+    for parents in splits:
+        unanimous = parents[~np.isnan(verdict[parents])]
+        votes[low[unanimous]] = votes[high[unanimous]] = votes[unanimous]
+    return votes
+
+
+def nested_probabilities(
+    spark: SparkSession, model: Transformer, members: Sequence[Trees]
+) -> Column:
+    """An array with each member's probability of class 1 for the row's ``features``."""
+    nodes = _read_nodes(spark, model)
+    is_forest = members[0].kind == FOREST
+    cuts = [(member.num_trees, member.max_depth) for member in members]
+    if is_forest:
+        votes = {depth: _forest_votes(nodes, depth) for depth in {depth for _, depth in cuts}}
+    else:
+        weights = np.array(model.treeWeights)[nodes["treeID"]]
+        votes = {members[0].max_depth: weights * nodes["prediction"].to_numpy()}
+    structure = [nodes[name].to_numpy() for name in ("slot", "threshold", "low", "high")]
+    shared = spark.sparkContext.broadcast((np.flatnonzero(nodes["id"] == 0), *structure, votes))
+
+    @F.pandas_udf("array<double>")
+    def probabilities(vectors: pd.Series) -> pd.Series:
+        roots, slot, threshold, low, high, votes_by_depth = shared.value
+        inputs = np.stack(vectors.to_numpy())
+        rows = np.arange(len(inputs))
+        sums = {depth: np.zeros(len(inputs)) for depth in votes_by_depth}
+        scores = {}
+        for trees, root in enumerate(roots, start=1):
+            at = np.full(len(inputs), root)
+            for depth in range(1, max(sums) + 1):
+                at = np.where(inputs[rows, slot[at]] <= threshold[at], low[at], high[at])
+                if depth in sums:
+                    sums[depth] = sums[depth] + votes_by_depth[depth][at]
+                if (trees, depth) in cuts:
+                    margin = sums[depth]
+                    scores[trees, depth] = margin / trees if is_forest else (1 + np.tanh(margin)) / 2
+        return pd.Series(list(np.column_stack([scores[cut] for cut in cuts])))
+
+    # Marked so that the optimiser never evaluates it twice, as it might to filter on the result.
+    return probabilities.asNondeterministic()(vector_to_array(F.col("features")))
