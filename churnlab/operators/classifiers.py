@@ -79,8 +79,9 @@ def training_set(
 ) -> Iterator[DataFrame]:
     """Cached ``(features, label)``, evenly partitioned for fits that share the cluster.
 
-    Rows are put in a repeatable order, because trees draw their samples by position: a partition
-    that is recomputed after losing an executor must give the same sample again.
+    Rows are sorted, because trees draw their samples by position: a partition that is recomputed
+    after losing an executor must give the same sample again. Neighbouring rows then also visit
+    the same tree nodes, which speeds up deep forests.
     """
     if n_rows == 0:
         raise NothingToLearn("no row has a label of 0 or 1 and finite numbers")
@@ -88,10 +89,11 @@ def training_set(
     enable_checkpoints(spark)
     cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
     tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_rows // MIN_ROWS_PER_TASK, cores))
-    spread = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
+    spread = rows.repartition(tasks)
     vectors = features.stages.transform(spread) if features else spread
     label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-    with cached(vectors.select("features", label)) as ready:
+    ordered = vectors.select("features", label).sortWithinPartitions("features", "label")
+    with cached(ordered) as ready:
         yield ready
 
 

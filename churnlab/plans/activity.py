@@ -107,3 +107,12 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         for span in ("active_month", "active_three_months")
     }
     return spans.where(F.col("n_rows").isNotNull()).withColumns(estimates)
+
+
+JOBS = (
+    account_activity,
+    customer_activity_backfill,
+    monthly_activity_by_churn,
+    approx_amount_quantiles,
+    approx_active_customers,
+)

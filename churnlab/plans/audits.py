@@ -70,3 +70,6 @@ def scoring_input_validation(
         ],
     )
     return problems
+
+
+JOBS = (source_integrity_audit, extract_fanout_audit, scoring_input_validation)

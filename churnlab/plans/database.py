@@ -1,6 +1,8 @@
 """Landing data from the bank's relational database."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from churnlab.sources.database import (
     read_relation,
 )
 from churnlab.sources.schemas import SCHEMAS
-from churnlab.sources.tables import store
+from churnlab.sources.tables import local_table, store
 
 CUSTOMER_ACCOUNTS_QUERY = """
 SELECT holder.customer_id, account.account_id, holder.age, account.balance,
@@ -72,3 +74,17 @@ def land_table(
     """Check a source table's columns and copy it into a data folder, where other jobs read it."""
     rows = decoded(read_relation(spark, database, table, SPLIT_COLUMNS[table]), decoders)
     return store(conform(rows, SCHEMAS[table], table), f"{data_dir}/{table}.parquet")
+
+
+def land_source_tables(spark: SparkSession, data_dir: str, connection: str) -> DataFrame:
+    """Copy the four bank tables and the scoring table from the database into the data folder.
+
+    ``connection`` is a JSON file with the fields of ``Database``, which keeps the password off the
+    command line. Tables are copied in turn, so the limit on readers holds for the whole job.
+    """
+    database = Database(**json.loads(Path(connection).read_text(encoding="utf-8")))
+    sizes = [(table, land_table(spark, database, table, data_dir).count()) for table in SPLIT_COLUMNS]
+    return local_table(spark, sizes, "table_name string, n_rows bigint")
+
+
+JOBS = (land_source_tables,)

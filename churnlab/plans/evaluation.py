@@ -118,3 +118,14 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(F.abs(F.col("score_a") - F.col("score_b"))).alias("mean_gap"),
         )
     )
+
+
+JOBS = (
+    model_auc,
+    approx_batch_auc,
+    best_model_by_month,
+    model_roc_curve,
+    model_calibration,
+    model_lift_deciles,
+    model_agreement,
+)

@@ -167,3 +167,15 @@ def card_component_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fit_components(complete, CARD_FEATURES)
     scores = fitted.projection().transform(complete.where(F.lit(fitted.n_rows > 1)))
     return scores.select("card_id", *fitted.names, "defaulted")
+
+
+JOBS = (
+    churn_feature_preparation,
+    category_index,
+    encode_new_customers,
+    customer_stable_split,
+    fold_balance_check,
+    loan_standard_scaling,
+    card_principal_components,
+    card_component_projection,
+)

@@ -98,3 +98,6 @@ def churn_retrain_on_drift(
     entries = chain.from_iterable(in_parallel(spark, versions))
     logged = store(local_table(spark, entries, LOG_SCHEMA), f"{output}/version_log", replace=True)
     return logged.drop("model_path")
+
+
+JOBS = (churn_retrain_on_drift,)

@@ -62,3 +62,6 @@ def stream_card_file_ingest(
         lines = stream_table(spark, data_dir, "card_csv_lines")
     catch_up(card_file_writer(lines, output))
     return file_account_table(spark, output).read()
+
+
+JOBS = (stream_card_file_ingest,)

@@ -153,3 +153,6 @@ def stream_category_drift(spark: SparkSession, data_dir: str, output: str | None
     training = read_table(spark, data_dir, "customer_history")
     catch_up(category_drift_writer(customers, training, output))
     return category_drift_table(spark, output).read()
+
+
+JOBS = (stream_churn_scoring, stream_customer_upsert, stream_category_drift)

@@ -49,3 +49,6 @@ def stream_dashboard_counts(
     catch_up(histogram_writer(stream_table(spark, data_dir, "score_log"), output))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("scoring_day", "model_name"))
     return histogram_table(spark, output).read().select(*BAR, "n", share.alias("share"), *MEANS)
+
+
+JOBS = (stream_dashboard_counts,)

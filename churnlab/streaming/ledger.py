@@ -189,3 +189,6 @@ def stream_dormant_accounts(
     output = output or fresh_folder(spark, "stream_dormant_accounts")
     catch_up(silence_writer(stream_table(spark, data_dir, "bank_transactions"), output))
     return silences_as_of(silence_table(spark, output).read(), run_date)
+
+
+JOBS = (stream_customer_activity, stream_daily_cash_flow, stream_dormant_accounts)
