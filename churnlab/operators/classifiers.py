@@ -2,8 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,15 +17,16 @@ from churnlab.functions.values import all_finite, is_labelled
 from churnlab.operators.encoding import Features
 from churnlab.operators.evaluation import areas_by
 from churnlab.sources.tables import local_table
-from churnlab.workspace import cached, enable_checkpoints, in_parallel
+from churnlab.workspace import checkpointed, in_parallel
 
 LOGISTIC = "logistic"
 FOREST = "forest"
 BOOSTED = "boosted"
 
-# Every task of a fit allocates and shuffles statistics for all open tree nodes, so tasks with few
-# rows cost more than they save.
-MIN_ROWS_PER_TASK = 5_000
+# A fit is hundreds of short passes, in which a task with few rows costs more than it saves.
+# A forest has the most to do per row, because it grows all its trees in the same pass.
+MIN_FOREST_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 250_000
 
 # Trees deeper than this are large enough to be a burden to the tasks that they are sent to.
@@ -51,16 +51,15 @@ class Trees:
 
     def estimator(self, seed: int = SEED) -> Estimator:
         """The Spark ML estimator for these settings."""
-        is_deep = self.max_depth > SHALLOW_DEPTH
         shape = {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf_rows}
+        # Every task carries what was grown since the last checkpoint, so deep trees get more.
         if self.kind == FOREST:
-            return RandomForestClassifier(
-                numTrees=self.num_trees, cacheNodeIds=is_deep, seed=seed, **shape
-            )
-        # Until the next checkpoint, every boosting task carries all trees grown since the last.
-        return GBTClassifier(
-            maxIter=self.num_trees, checkpointInterval=2 if is_deep else 10, seed=seed, **shape
-        )
+            estimator = RandomForestClassifier(numTrees=self.num_trees, seed=seed, **shape)
+            when_deep = {"cacheNodeIds": True, "checkpointInterval": 3}
+        else:
+            estimator = GBTClassifier(maxIter=self.num_trees, seed=seed, **shape)
+            when_deep = {"checkpointInterval": 1}
+        return estimator.setParams(**when_deep) if self.max_depth > SHALLOW_DEPTH else estimator
 
 
 def logistic_regression() -> LogisticRegression:
@@ -70,47 +69,50 @@ def logistic_regression() -> LogisticRegression:
 
 def usable(rows: DataFrame, numbers: Sequence[str], outcome: str) -> DataFrame:
     """The rows that a model can learn from, with the outcome copied to ``label``."""
-    return rows.where(is_labelled(outcome) & all_finite(numbers)).withColumn("label", F.col(outcome))
+    complete = rows.where(is_labelled(outcome) & all_finite(numbers))
+    return complete.withColumn("label", F.col(outcome))
 
 
-@contextmanager
-def training_set(
-    rows: DataFrame, n_rows: int, features: Features | None = None, concurrent_fits: int = 1
-) -> Iterator[DataFrame]:
-    """Cached ``(features, label)``, evenly partitioned for fits that share the cluster.
+class TrainingSet:
+    """Evenly partitioned ``(features, label)`` rows, on which any number of models can be fitted.
 
-    Rows are sorted, because trees draw their samples by position: a partition that is recomputed
-    after losing an executor must give the same sample again. Neighbouring rows then also visit
-    the same tree nodes, which speeds up deep forests.
-    """
-    if n_rows == 0:
-        raise NothingToLearn("no row has a label of 0 or 1 and finite numbers")
-    spark = rows.sparkSession
-    enable_checkpoints(spark)
-    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-    tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_rows // MIN_ROWS_PER_TASK, cores))
-    spread = rows.repartition(tasks)
-    vectors = features.stages.transform(spread) if features else spread
-    label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-    ordered = vectors.select("features", label).sortWithinPartitions("features", "label")
-    with cached(ordered) as ready:
-        yield ready
-
-
-def fit_models(
-    rows: DataFrame,
-    estimators: Mapping[str, Estimator],
-    features: Features | None = None,
-    n_rows: int | None = None,
-) -> dict[str, Transformer]:
-    """Fit several estimators side by side on the same rows.
-
-    Without ``features`` the rows must hold their vectors already.
+    Trees draw their samples by position, so the rows are sorted and checkpointed: a task that is
+    repeated after losing an executor meets them in the same order. Without ``features`` the rows
+    must hold their vectors already. ``concurrent_fits`` says how many fits share the cluster.
     """
-    n_rows = rows.count() if n_rows is None else n_rows
-    with training_set(rows, n_rows, features) as ready:
-        fits = [partial(estimator.fit, ready) for estimator in estimators.values()]
-        return dict(zip(estimators, in_parallel(rows.sparkSession, fits), strict=True))
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        n_rows: int,
+        features: Features | None = None,
+        concurrent_fits: int = 1,
+    ):
+        if n_rows == 0:
+            raise NothingToLearn("no row has a label of 0 or 1 and finite numbers")
+        self.n_rows = n_rows
+        self._cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
+        spread = rows.repartition(self._tasks(MIN_FOREST_ROWS_PER_TASK))
+        vectors = (features.stages.transform(spread) if features else spread).select(
+            F.col("features").alias("features", metadata={}),
+            F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
+        )
+        self._vectors = checkpointed(vectors.sortWithinPartitions("features", "label"))
+
+    def _tasks(self, min_rows_per_task: int) -> int:
+        worthwhile = min(self.n_rows // min_rows_per_task, self._cores)
+        return max(worthwhile, math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
+
+    def fit(self, estimator: Estimator) -> Transformer:
+        """Fit one estimator, in as many tasks as pay off for its kind."""
+        if isinstance(estimator, RandomForestClassifier):
+            return estimator.fit(self._vectors)
+        return estimator.fit(self._vectors.coalesce(self._tasks(MIN_ROWS_PER_TASK)))
+
+    def fit_all(self, estimators: Mapping[str, Estimator]) -> dict[str, Transformer]:
+        """Fit several estimators side by side."""
+        fits = [partial(self.fit, estimator) for estimator in estimators.values()]
+        return dict(zip(estimators, in_parallel(self._vectors.sparkSession, fits), strict=True))
 
 
 def with_probabilities(rows: DataFrame, models: Mapping[str, Transformer]) -> DataFrame:
@@ -123,8 +125,9 @@ def with_probabilities(rows: DataFrame, models: Mapping[str, Transformer]) -> Da
 
 def model_areas(rows: DataFrame, models: Mapping[str, Transformer]) -> dict[str, float | None]:
     """Each model's exact area under the ROC curve on labelled rows; None if they lack a class."""
-    scored = with_probabilities(rows, models).unpivot("label", list(models), "model", "probability")
-    return dict.fromkeys(models) | areas_by(scored, "model")
+    scored = checkpointed(with_probabilities(rows, models).select("label", *models))
+    long = scored.unpivot("label", list(models), "model", "probability")
+    return dict.fromkeys(models) | areas_by(long, "model")
 
 
 def importances(model: Transformer, slot_names: Sequence[str]) -> Counter:

@@ -4,13 +4,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.values import varies
-from churnlab.operators.classifiers import training_set
+from churnlab.operators.classifiers import TrainingSet
 from churnlab.operators.encoding import plain_features
 
 NEWTON_STEPS = 25
@@ -27,14 +28,14 @@ class LogisticFit:
     log_loss: float | None
 
 
-def _maximise_likelihood(vectors: DataFrame):
+def _maximise_likelihood(training: TrainingSet) -> Transformer:
     """Newton's method needs few passes but can overshoot; L-BFGS then takes over."""
-    newton = GeneralizedLinearRegression(
-        family="binomial", maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE
-    ).fit(vectors)
+    newton = training.fit(
+        GeneralizedLinearRegression(family="binomial", maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE)
+    )
     if newton.summary.numIterations < NEWTON_STEPS:
         return newton
-    return LogisticRegression(maxIter=500, tol=1e-14).fit(vectors)
+    return training.fit(LogisticRegression(maxIter=500, tol=1e-14))
 
 
 def fit_logistic(rows: DataFrame, columns: Sequence[str]) -> LogisticFit:
@@ -55,14 +56,13 @@ def fit_logistic(rows: DataFrame, columns: Sequence[str]) -> LogisticFit:
     coefficients = dict.fromkeys(columns, 0.0)
     intercept = math.log(moments.rate / (1 - moments.rate))
     if varying:
-        standardised = rows.select(
-            "label",
-            *(((F.col(name) - mean) / spread).alias(name) for name, (mean, spread) in varying.items()),
+        standardised = rows.select("label", *varying).withColumns(
+            {name: (F.col(name) - mean) / spread for name, (mean, spread) in varying.items()}
         )
-        with training_set(standardised, moments.n_rows, plain_features(list(varying))) as vectors:
-            model = _maximise_likelihood(vectors)
-        intercept = model.intercept
-        for (name, (mean, spread)), weight in zip(varying.items(), model.coefficients.toArray().tolist(), strict=True):
+        training = TrainingSet(standardised, moments.n_rows, plain_features(list(varying)))
+        model = _maximise_likelihood(training)
+        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
+        for (name, (mean, spread)), weight in zip(varying.items(), weights, strict=True):
             coefficients[name] = weight / spread
             intercept -= coefficients[name] * mean
 

@@ -1,26 +1,23 @@
-"""Turning customers into feature vectors.
+"""Turning rows into feature vectors: the slots of the category dictionary, then the numbers."""
 
-A column's categories are ranked by falling count, ties by code point. Each but the last gets one
-slot of the vector, and the numbers follow. A category unseen in training sets no slot, just like
-the dropped one, so it is still scored.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.domain import CATEGORY_COLUMNS, NUMERIC_COLUMNS
-from churnlab.functions.values import UNKNOWN, category
-from churnlab.operators.frames import category_values
-from churnlab.operators.ordering import number_rows
-
-# A model holds all its categories in memory, in every task. Beyond this many, fitting is refused.
-MAX_MODEL_CATEGORIES = 100_000
+from churnlab.functions.values import UNKNOWN
+from churnlab.operators.dictionary import (
+    MAX_BROADCAST_CATEGORIES,
+    DictionaryEncoder,
+    category_counts,
+    category_dictionary,
+    rank_order,
+)
+from churnlab.sources.tables import as_lookup
 
 
 @dataclass(frozen=True)
@@ -31,100 +28,61 @@ class Features:
     slot_names: Sequence[str]
 
 
-def _category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = category_values(rows, columns).withColumnRenamed("value", "category")
-    return values.groupBy("column_name", "category").agg(F.count("*").alias("n"))
-
-
-def _rank_order() -> list[Column]:
-    return [F.desc("n"), F.asc("category")]
-
-
-def category_dictionary(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """The encoding as a table of any size: each category's count, rank ``idx`` and ``slot``."""
-    ranked = number_rows(_category_counts(rows, columns), ["column_name"], _rank_order())
-    sizes = dict(ranked.groupBy("column_name").count().collect())
-    first_slots = accumulate((sizes.get(name, 1) - 1 for name in columns[:-1]), initial=0)
-    first_slot = F.map_from_arrays(F.lit(list(columns)), F.lit(list(first_slots)))
-    index = (F.col("place") - 1).cast("int")
-    slot = F.when(F.col("place") < F.col("group_size"), first_slot[F.col("column_name")] + index)
-    return ranked.select("column_name", "category", "n", index.alias("idx"), slot.alias("slot"))
+def plain_features(numbers: Sequence[str]) -> Features:
+    """Numeric columns as they are."""
+    assembler = VectorAssembler(inputCols=list(numbers), outputCol="features")
+    return Features(PipelineModel([assembler]), numbers)
 
 
-def with_slots(
-    rows: DataFrame, dictionary: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
-) -> DataFrame:
-    """Add ``<column>_slot`` for each category column, and ``n_unseen``.
+def _vocabulary_stages(slots: Sequence[tuple[str, str]]) -> list[Transformer]:
+    """Stages that add the vector ``one_hot``, with an entry per listed column and category.
 
-    Given a stored dictionary, Spark broadcasts it if its files are small and shuffles otherwise.
+    A row is read as a bag of 'column=category' words, so a single vocabulary serves all columns.
     """
-    encoded = rows.withColumn("n_unseen", F.lit(0))
-    for name in columns:
-        entries = dictionary.where(F.col("column_name") == name).select(
-            F.col("category").alias("known"), F.col("slot").alias(f"{name}_slot")
-        )
-        encoded = (
-            encoded.join(entries, category(name) == F.col("known"), "left")
-            .withColumn("n_unseen", F.col("n_unseen") + F.col("known").isNull().cast("int"))
-            .drop("known")
-        )
-    return encoded
-
-
-def _ranked_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    counts = _category_counts(rows, columns).orderBy(*_rank_order())
-    ranked = counts.limit(MAX_MODEL_CATEGORIES + 1).collect()
-    if len(ranked) > MAX_MODEL_CATEGORIES:
-        raise ValueError(
-            f"more than {MAX_MODEL_CATEGORIES} categories in {', '.join(columns)}: "
-            "too many for one slot each; tidy free text before training"
-        )
-    return {name: [row.category for row in ranked if row.column_name == name] for name in columns}
-
-
-def _one_hot_stages(slots: Mapping[str, Sequence[str]]) -> list:
-    """Stages that add ``<column>_hot``, with one entry for each of the column's listed categories."""
-    # Spark ML refuses an empty label and reserves one of its own, so each gets a prefix.
-    texts = ", ".join(
-        f"concat('=', coalesce(string(`{name}`), '{UNKNOWN}')) AS `{name}_text`" for name in slots
+    words = ", ".join(
+        f"concat('{name}=', coalesce(string(`{name}`), '{UNKNOWN}'))" for name in dict(slots)
     )
-    # Unlisted categories share one extra index, which the encoder drops as the last.
-    indexers = [
-        StringIndexerModel.from_labels(
-            [f"={text}" for text in kept], f"{name}_text", f"{name}_idx", handleInvalid="keep"
-        )
-        for name, kept in slots.items()
+    vocabulary = [f"{name}={text}" for name, text in slots]
+    return [
+        SQLTransformer(statement=f"SELECT *, array({words}) AS categories FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "categories", "one_hot"),
     ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{name}_idx" for name in slots], outputCols=[f"{name}_hot" for name in slots]
-    )
-    return [SQLTransformer(statement=f"SELECT *, {texts} FROM __THIS__"), *indexers, encoder]
 
 
 def fit_encoding(
     rows: DataFrame,
     categories: Sequence[str] = CATEGORY_COLUMNS,
     numbers: Sequence[str] = NUMERIC_COLUMNS,
+    max_broadcast: int = MAX_BROADCAST_CATEGORIES,
 ) -> Features:
-    """The encoding as Spark ML stages, fitted in one pass. A constant column takes no slot."""
-    ranked = _ranked_categories(rows, categories)
-    slots = {name: texts[:-1] for name, texts in ranked.items() if len(texts) > 1}
-    inputs = [*(f"{name}_hot" for name in slots), *numbers]
-    stages = _one_hot_stages(slots) if slots else []
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    slot_names = [name for name, kept in slots.items() for _ in kept]
-    return Features(Pipeline(stages=stages).fit(rows), [*slot_names, *numbers])
-
+    """The encoding as Spark ML stages, fitted for all columns at once.
 
-def plain_features(numbers: Sequence[str]) -> Features:
-    """Numeric columns as they are."""
-    assembler = VectorAssembler(inputCols=list(numbers), outputCol="features")
-    return Features(PipelineModel([assembler]), numbers)
+    Up to ``max_broadcast`` categories the model holds its vocabulary; beyond, it joins a table.
+    The vectors are the same either way. A constant column takes no slot.
+    """
+    ranked = category_counts(rows, categories).orderBy(*rank_order()).take(max_broadcast + 1)
+    if len(ranked) > max_broadcast:
+        encoder = DictionaryEncoder(as_lookup(category_dictionary(rows, categories)), max_broadcast)
+        slot_names = [name for name in categories for _ in range(encoder.n_slots(name))]
+        one_hot = [encoder]
+    else:
+        by_column = ([row[:2] for row in ranked if row.column_name == name] for name in categories)
+        slots = [slot for column in by_column for slot in column[:-1]]
+        if not slots:
+            return plain_features(numbers)
+        slot_names = [name for name, _ in slots]
+        one_hot = _vocabulary_stages(slots)
+    assembler = VectorAssembler(inputCols=["one_hot", *numbers], outputCol="features")
+    return Features(PipelineModel([*one_hot, assembler]), [*slot_names, *numbers])
 
 
 def nonzero_slots(vectors: DataFrame) -> DataFrame:
     """One ``(slot, slot_value)`` row per non-zero entry of ``features``, without densifying it."""
     stored = F.unwrap_udt("features")
-    entries = vectors.select("*", F.posexplode(stored["values"]).alias("position", "slot_value"))
     slot = F.coalesce(F.get(stored["indices"], "position"), F.col("position"))
-    return entries.where(F.col("slot_value") != 0).withColumn("slot", slot).drop("features", "position")
+    return (
+        vectors.select("*", F.posexplode(stored["values"]).alias("position", "slot_value"))
+        .where(F.col("slot_value") != 0)
+        .withColumn("slot", slot)
+        .drop("features", "position")
+    )

@@ -45,10 +45,6 @@ def _read_nodes(spark: SparkSession, model: Transformer) -> pd.DataFrame:
     path = fresh_folder(spark, "ensemble")
     model.save(path)
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    bound, arity = F.get("split.leftCategoriesOrThreshold", 0), F.col("split.numCategories")
-    # A one-hot slot is split by naming the value that goes left, which may be the 1.
-    one_goes_left = (arity == 2) & (bound == 1)
-    left, right = F.col("leftChild"), F.col("rightChild")
     negatives, positives = F.get("impurityStats", 0), F.get("impurityStats", 1)
     table = saved.select(
         "treeID",
@@ -56,12 +52,9 @@ def _read_nodes(spark: SparkSession, model: Transformer) -> pd.DataFrame:
         "prediction",
         F.try_divide(positives, negatives + positives).alias("positive_share"),
         F.greatest("split.featureIndex", F.lit(0)).alias("slot"),
-        F.when(arity == 2, 0.5)
-        .when(arity > 2, F.raise_error("categories must be one-hot encoded"))
-        .otherwise(F.zeroifnull(bound))
-        .alias("threshold"),
-        F.when(one_goes_left, right).otherwise(left).alias("low"),
-        F.when(one_goes_left, left).otherwise(right).alias("high"),
+        F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+        F.col("leftChild").alias("low"),
+        F.col("rightChild").alias("high"),
     )
     nodes = table.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
     for child in ("low", "high"):
@@ -95,7 +88,10 @@ def _forest_votes(nodes: pd.DataFrame, depth: int) -> np.ndarray:
 def nested_probabilities(
     spark: SparkSession, model: Transformer, members: Sequence[Trees]
 ) -> Column:
-    """An array with each member's probability of class 1 for the row's ``features``."""
+    """An array with each member's probability of class 1 for the row's ``features``.
+
+    The model must come from a ``TrainingSet``, where every split is a threshold on one slot.
+    """
     nodes = _read_nodes(spark, model)
     is_forest = members[0].kind == FOREST
     cuts = [(member.num_trees, member.max_depth) for member in members]
@@ -121,8 +117,8 @@ def nested_probabilities(
                 if depth in sums:
                     sums[depth] = sums[depth] + votes_by_depth[depth][at]
                 if (trees, depth) in cuts:
-                    margin = sums[depth]
-                    scores[trees, depth] = margin / trees if is_forest else (1 + np.tanh(margin)) / 2
+                    tally = sums[depth]
+                    scores[trees, depth] = tally / trees if is_forest else (1 + np.tanh(tally)) / 2
         return pd.Series(list(np.column_stack([scores[cut] for cut in cuts])))
 
     # Marked so that the optimiser never evaluates it twice, as it might to filter on the result.

@@ -4,14 +4,14 @@ All functions take rows with a ``probability`` and a ``label`` of 0 or 1, and re
 """
 
 from collections.abc import Sequence
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnlab.functions.values import exact_product, total
 from churnlab.operators.ordering import BAND, banded_counts, running_totals
 from churnlab.operators.quantiles import sketch_counts, sketch_points
-from churnlab.workspace import cached
 
 CLASS_COUNTS = ("positives", "negatives")
 
@@ -32,14 +32,15 @@ def _area_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     Wins are doubled, so that a tie's half stays a whole number.
     """
 
-    def negatives_before(window) -> Column:
+    def negatives_before(window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.sum("negatives").over(earlier))
 
     positives, negatives, below = F.col("positives"), F.col("negatives"), F.col("below")
     class_sums = [F.sum(name).alias(name) for name in CLASS_COUNTS]
+    within_band = Window.partitionBy(*keys, BAND).orderBy("value")
     bands = (
-        counts.withColumn("below", negatives_before(Window.partitionBy(*keys, BAND).orderBy("value")))
+        counts.withColumn("below", negatives_before(within_band))
         .groupBy(*keys, BAND)
         .agg(*class_sums, F.sum(exact_product(positives, 2 * below + negatives)).alias("wins"))
     )
@@ -58,10 +59,13 @@ def area_under_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _area_from_counts(_counts_by_score(scored, keys), keys)
 
 
-def areas_by(scored: DataFrame, key: str) -> dict:
-    """The exact areas of a handful of freshly applied models, by the key that names them."""
-    with cached(scored.select(key, "label", "probability")) as once:
-        return {row[key]: row.auc for row in area_under_roc(once, [key]).collect()}
+def areas_by(scored: DataFrame, *keys: str) -> dict:
+    """The exact areas of a handful of models or periods, by their key or tuple of keys.
+
+    The rows are read twice, so scores that are costly to compute should be checkpointed first.
+    """
+    key_of = itemgetter(*keys)
+    return {key_of(row): row.auc for row in area_under_roc(scored, keys).collect()}
 
 
 def approximate_area_under_roc(scored: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """General reshaping and joining."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -25,6 +26,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def count_by(rows: DataFrame, key: str) -> Counter:
+    """The number of rows for each value of a key that has only a few, such as a side or a fold."""
+    return Counter(dict(rows.groupBy(key).count().collect()))
+
+
 def melt(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(*keep, column_name, value)`` row per input row and named expression."""
     wide = rows.select(*keep, *(value.alias(name) for name, value in values.items()))
@@ -41,7 +47,9 @@ def category_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return melt(rows, {name: category(name) for name in columns}, keep)
 
 
-def for_every_column(figures: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def for_every_column(
+    figures: DataFrame, columns: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
     """Give columns without any value a row too, with zero counts and null figures."""
     names = local_table(figures.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(figures, "column_name", "left").fillna(0, list(counts))

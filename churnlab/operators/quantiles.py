@@ -24,7 +24,8 @@ def exact_percentiles(
     return (
         ranked.withColumn("percentile", F.explode(F.lit(list(percentiles))))
         .where((before * 100 < wanted) & (wanted <= reached * 100))
-        .select(*keys, "percentile", F.col("total_rows").alias("n"), F.col("value").alias("quantile"))
+        .withColumnsRenamed({"total_rows": "n", "value": "quantile"})
+        .select(*keys, "percentile", "n", "quantile")
     )
 
 

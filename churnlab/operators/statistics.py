@@ -15,7 +15,7 @@ SUMMARY_MEANS = {"avg_age": "age", "avg_balance": "balance", "churn_rate": "chur
 
 
 def describe_numbers(rows: DataFrame) -> DataFrame:
-    """Counts, mean, sample standard deviation and extremes of each numeric column's finite values."""
+    """Counts, mean, sample deviation and extremes of each numeric column's finite values."""
     columns = numeric_columns(rows)
 
     def described(name: str) -> Column:

@@ -73,7 +73,8 @@ def monthly_activity_by_churn(
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of transaction amounts per month and type in one pass."""
     amounts = booked_transactions(spark, data_dir).where(F.col("amount").isNotNull())
-    return approximate_percentiles(amounts, ["month_start", "txn_type"], "amount", AMOUNT_PERCENTILES)
+    group = ["month_start", "txn_type"]
+    return approximate_percentiles(amounts, group, "amount", AMOUNT_PERCENTILES)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

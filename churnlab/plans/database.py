@@ -83,8 +83,8 @@ def land_source_tables(spark: SparkSession, data_dir: str, connection: str) -> D
     command line. Tables are copied in turn, so the limit on readers holds for the whole job.
     """
     database = Database(**json.loads(Path(connection).read_text(encoding="utf-8")))
-    sizes = [(table, land_table(spark, database, table, data_dir).count()) for table in SPLIT_COLUMNS]
-    return local_table(spark, sizes, "table_name string, n_rows bigint")
+    sizes = {table: land_table(spark, database, table, data_dir).count() for table in SPLIT_COLUMNS}
+    return local_table(spark, sizes.items(), "table_name string, n_rows bigint")
 
 
 JOBS = (land_source_tables,)

@@ -52,7 +52,8 @@ def approx_batch_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each month's best model and runner-up, and mark the months in which the lead changed."""
-    scores = rated_scores(spark, data_dir).withColumn("month_start", utc_month("prediction_timestamp"))
+    month = utc_month("prediction_timestamp")
+    scores = rated_scores(spark, data_dir).withColumn("month_start", month)
     areas = area_under_roc(scores, ["month_start", "model_name"]).where(F.col("auc").isNotNull())
     place = F.row_number().over(Window.partitionBy("month_start").orderBy(*_best_first()))
 

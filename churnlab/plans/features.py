@@ -13,12 +13,12 @@ from churnlab.domain import (
     LOAN_FEATURES,
     NUMERIC_COLUMNS,
 )
-from churnlab.functions.splits import TEST, TRAIN, random_side, stable_fold, stable_side
+from churnlab.functions.splits import TEST, random_side, stable_fold, stable_side
 from churnlab.functions.values import all_finite, category, is_labelled
 from churnlab.operators.classifiers import usable
 from churnlab.operators.components import fit_components, scale_to_unit_deviation
-from churnlab.operators.encoding import category_dictionary, fit_encoding, nonzero_slots, with_slots
-from churnlab.operators.frames import union_all
+from churnlab.operators.dictionary import DictionaryEncoder, category_dictionary
+from churnlab.operators.encoding import fit_encoding, nonzero_slots
 from churnlab.sources.models import save_model
 from churnlab.sources.tables import local_table, read_table, store
 from churnlab.workspace import fresh_folder, in_parallel
@@ -27,38 +27,41 @@ log = logging.getLogger(__name__)
 
 ENCODING = "encoding"
 ROW_COUNTS = "row_counts"
-SET_TABLES = {TRAIN: "train_data", TEST: "test_data"}
+FEATURE_SETS = "feature_sets"
 
 
 def churn_examples(customers: DataFrame) -> DataFrame:
     """The labelled rows that have all their numbers, each drawn to a ``side`` by its record id."""
-    return usable(customers, NUMERIC_COLUMNS, "churned").withColumn("side", random_side("record_id"))
+    examples = usable(customers, NUMERIC_COLUMNS, "churned")
+    return examples.withColumn("side", random_side("record_id"))
 
 
-def prepare_sets(customers: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Store both sides as ``(record_id, features, label)``, with the encoding and row counts.
+def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived customers that a churn model can learn from."""
+    return churn_examples(read_table(spark, data_dir, "customer_history"))
 
-    Existing sets are refused before anything is replaced, so an encoding always fits its sets.
+
+def prepare_sets(customers: DataFrame, output: str) -> DataFrame:
+    """Store ``(record_id, features, label)`` by ``side``, with the encoding and the row counts.
+
+    One pass writes both sets. Existing sets are refused before anything is replaced, so an
+    encoding always fits its sets.
     """
     spark = customers.sparkSession
     examples = churn_examples(customers)
     encoding = fit_encoding(examples).stages
-
-    def store_side(side: str) -> DataFrame:
-        vectors = encoding.transform(examples.where(F.col("side") == side))
-        return store(vectors.select("record_id", "features", "label"), f"{output}/{SET_TABLES[side]}")
+    vectors = encoding.transform(examples).select("record_id", "features", "label", "side")
+    sets = store(vectors, f"{output}/{FEATURE_SETS}", partition_by=["side"])
 
     def report_counts() -> None:
-        is_usable = is_labelled("churned") & all_finite(NUMERIC_COLUMNS)
-        counts = customers.agg(
-            F.count_if(is_usable).alias("n_usable"), F.count_if(~is_usable).alias("n_left_out")
-        )
-        stored = store(counts, f"{output}/{ROW_COUNTS}", replace=True).first()
-        log.info("encoded %d rows and left out %d", stored.n_usable, stored.n_left_out)
+        n_usable = sets.count()
+        counts = (n_usable, customers.count() - n_usable)
+        log.info("encoded %d rows and left out %d", *counts)
+        report = local_table(spark, [counts], "n_usable bigint, n_left_out bigint")
+        store(report, f"{output}/{ROW_COUNTS}", replace=True)
 
-    sets = in_parallel(spark, [partial(store_side, side) for side in SET_TABLES])
     in_parallel(spark, [partial(save_model, encoding, f"{output}/{ENCODING}"), report_counts])
-    return dict(zip(SET_TABLES, sets, strict=True))
+    return sets
 
 
 def churn_feature_preparation(
@@ -67,26 +70,28 @@ def churn_feature_preparation(
     """Encode and split the labelled customers, store both sets, and list their non-zero slots."""
     output = output or fresh_folder(spark, "churn_feature_preparation")
     sets = prepare_sets(read_table(spark, data_dir, "customer_history"), output)
-    vectors = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sets.items())
-    return nonzero_slots(vectors).select("record_id", "slot", "slot_value", "label", "side")
+    return nonzero_slots(sets).select("record_id", "slot", "slot_value", "label", "side")
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every category seen in training to its frequency rank and its slot in the vector."""
-    return category_dictionary(churn_examples(read_table(spark, data_dir, "customer_history")))
+    return category_dictionary(read_examples(spark, data_dir), CATEGORY_COLUMNS)
 
 
-def encode_new_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Look up the vector slots of incoming customers in the stored training dictionary."""
+def encode_new_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the training dictionary, then look up the vector slots of incoming customers in it."""
     output = output or fresh_folder(spark, "encode_new_customers")
-    dictionary = store(category_index(spark, data_dir), f"{output}/category_index", replace=True)
-    vector_size = dictionary.where(F.col("slot").isNotNull()).count() + len(NUMERIC_COLUMNS)
-    return with_slots(read_table(spark, data_dir, "new_customers"), dictionary).select(
+    saved = store(category_index(spark, data_dir), f"{output}/category_index", replace=True)
+    encoder = DictionaryEncoder(saved)
+    incoming = read_table(spark, data_dir, "new_customers")
+    return encoder.with_slots(incoming, CATEGORY_COLUMNS).select(
         "customer_id",
         "submitted_at",
         *(f"{name}_slot" for name in CATEGORY_COLUMNS),
         "n_unseen",
-        F.lit(vector_size).alias("vector_size"),
+        F.lit(encoder.n_slots(*CATEGORY_COLUMNS) + len(NUMERIC_COLUMNS)).alias("vector_size"),
     )
 
 
@@ -101,7 +106,7 @@ def customer_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the test set and each fold hold both classes, and count jobs unknown to the rest."""
+    """Check that the test set and each fold hold both classes, and count jobs new to the rest."""
     fold = F.concat(F.lit("fold"), stable_fold("customer_id"))
     subset = F.when(stable_side("customer_id") == TEST, TEST).otherwise(fold)
     history = read_table(spark, data_dir, "customer_history")

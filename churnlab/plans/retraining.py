@@ -1,23 +1,27 @@
 """Retraining the churn forest when incoming customers drift."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
-from itertools import chain, pairwise
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.domain import NUMERIC_COLUMNS
 from churnlab.functions.dates import utc_month
 from churnlab.functions.values import all_finite
-from churnlab.operators.classifiers import usable, with_probabilities
-from churnlab.operators.drift import ks_by_period
+from churnlab.operators.classifiers import NothingToLearn, usable, with_probabilities
+from churnlab.operators.drift import KS_LIMIT, ks_between_samples
 from churnlab.operators.evaluation import areas_by
+from churnlab.operators.frames import count_by, union_all
 from churnlab.plans.churn_models import fit_churn_forest
 from churnlab.plans.scoring import save_churn_model
 from churnlab.sources.tables import local_table, read_table, store
-from churnlab.workspace import fresh_folder, in_parallel
+from churnlab.workspace import checkpointed, fresh_folder, in_parallel
+
+MONTHS_PER_PASS = 12
 
 LOG_SCHEMA = (
     "month_start date, n_rows bigint, max_ks double, retrained boolean, model_version int, "
@@ -25,40 +29,41 @@ LOG_SCHEMA = (
 )
 
 
-def drift_by_month(history: DataFrame, incoming: DataFrame) -> list[Row]:
-    """Each month's size and drift from the baseline, which a drifted month then replaces.
+class Month(NamedTuple):
+    """A month's drift from its baseline, and the version of the model that scores it."""
+
+    start: date
+    n_rows: int
+    max_ks: float
+    drifted: bool
+    version: int
+
 
-    All remaining months are compared at once, so there is one pass per baseline, not per month.
+def follow_drift(history: DataFrame, incoming: DataFrame) -> Iterator[Month]:
+    """Compare each month in turn with the baseline, which a drifted month then replaces.
+
+    Which month will be the baseline is not known in advance. So a year's months are all compared
+    with each other in one pass, and the chain of baselines is read off afterwards.
     """
     month = F.col("month_start")
-    verdicts, baseline, remaining = [], history, incoming
-    while True:
-        gaps = ks_by_period(baseline, remaining, "month_start", NUMERIC_COLUMNS)
-        compared = gaps.groupBy(month).agg(
-            F.max("n_current").alias("n_rows"),
-            F.max("ks").alias("max_ks"),
-            F.bool_or(F.coalesce("drifted", F.lit(False))).alias("drifted"),
+    baseline, n_baseline, version = history, history.count(), 1
+    if n_baseline == 0:
+        raise NothingToLearn("no archived row has finite numbers")
+    month_sizes = count_by(incoming, "month_start")
+    for starts in batched(sorted(month_sizes), MONTHS_PER_PASS):
+        number = F.array_position(F.lit(list(starts)), month).alias("sample")
+        samples = baseline.select(*NUMERIC_COLUMNS, F.lit(0).alias("sample")).unionByName(
+            incoming.where(month.isin(*starts)).select(*NUMERIC_COLUMNS, number)
         )
-        ahead = sorted(compared.collect())
-        shift = next((at for at, verdict in enumerate(ahead) if verdict.drifted), len(ahead))
-        verdicts += ahead[: shift + 1]
-        if shift + 1 >= len(ahead):
-            return verdicts
-        baseline = incoming.where(month == ahead[shift].month_start)
-        remaining = incoming.where(month > ahead[shift].month_start)
-
-
-def _serve(
-    version: int, training: DataFrame, outcomes: DataFrame, months: Sequence[Row], output: str
-) -> list[tuple]:
-    """Fit and save one model version, and rate it on the months that it scores."""
-    spark = training.sparkSession
-    model = fit_churn_forest(training)
-    folder = f"{output}/models/version_{version}"
-    served = outcomes.where(F.col("month_start").isin([month.month_start for month in months]))
-    rate = partial(areas_by, with_probabilities(served, {"probability": model}), "month_start")
-    areas, _ = in_parallel(spark, [rate, partial(save_churn_model, spark, model, folder)])
-    return [(*month, version, areas.get(month.month_start), folder) for month in months]
+        sizes = [n_baseline, *(month_sizes[start] for start in starts)]
+        gaps = ks_between_samples(samples, sizes, NUMERIC_COLUMNS)
+        base = 0
+        for sample, start in enumerate(starts, start=1):
+            gap = gaps[base, sample]
+            yield Month(start, sizes[sample], float(gap), gap > KS_LIMIT, version)
+            if gap > KS_LIMIT:
+                base, baseline, n_baseline = sample, incoming.where(month == start), sizes[sample]
+                version += 1
 
 
 def churn_retrain_on_drift(
@@ -75,27 +80,28 @@ def churn_retrain_on_drift(
     history = read_table(spark, data_dir, "customer_history").where(complete)
     incoming = read_table(spark, data_dir, "new_customers").where(complete)
     incoming = incoming.withColumn("month_start", utc_month("submitted_at"))
-    months = drift_by_month(history, incoming)
-
     archive, outcomes = (usable(rows, NUMERIC_COLUMNS, "churned") for rows in (history, incoming))
-    shifts = [month.month_start for month in months if month.drifted]
-    trainings = [archive] + [
-        archive.unionByName(outcomes.where(F.col("month_start") <= shift), allowMissingColumns=True)
-        for shift in shifts
-    ]
-    spans = pairwise([date.min, *shifts, date.max])
-    versions = [
-        partial(
-            _serve,
-            version,
-            training,
-            outcomes,
-            [month for month in months if after < month.month_start <= through],
-            output,
-        )
-        for version, (training, (after, through)) in enumerate(zip(trainings, spans, strict=True), 1)
-    ]
-    entries = chain.from_iterable(in_parallel(spark, versions))
+    months = list(follow_drift(history, incoming))
+
+    def folder(version: int) -> str:
+        return f"{output}/models/version_{version}"
+
+    def serve(version: int, training: DataFrame) -> DataFrame:
+        model = fit_churn_forest(training)
+        save_churn_model(spark, model, folder(version))
+        starts = [month.start for month in months if month.version == version]
+        served = outcomes.where(F.col("month_start").isin(starts))
+        scored = with_probabilities(served, {"probability": model})
+        return checkpointed(scored.select("month_start", "label", "probability"))
+
+    def known_after(month: Month) -> DataFrame:
+        recent = outcomes.where(F.col("month_start") <= month.start)
+        return archive.unionByName(recent, allowMissingColumns=True)
+
+    trainings = [archive, *(known_after(month) for month in months if month.drifted)]
+    versions = [partial(serve, *numbered) for numbered in enumerate(trainings, start=1)]
+    areas = areas_by(union_all(in_parallel(spark, versions)), "month_start")
+    entries = [(*month, areas.get(month.start), folder(month.version)) for month in months]
     logged = store(local_table(spark, entries, LOG_SCHEMA), f"{output}/version_log", replace=True)
     return logged.drop("model_path")
 

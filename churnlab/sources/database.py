@@ -76,4 +76,5 @@ def conform(rows: DataFrame, schema: str, described_as: str) -> DataFrame:
 
 def decoded(rows: DataFrame, decoders: Decoders | None) -> DataFrame:
     """Restore columns that the database keeps in another form, such as instants as microseconds."""
-    return rows.withColumns({name: decode(F.col(name)) for name, decode in (decoders or {}).items()})
+    restored = {name: decode(F.col(name)) for name, decode in (decoders or {}).items()}
+    return rows.withColumns(restored)

@@ -9,7 +9,7 @@ _PROFILE = (
     "customer_id bigint, age int, job string, marital string, education string, "
     "credit_default string"
 )
-CUSTOMER_DATA = (
+_LABELLED_CUSTOMER = (
     f"{_PROFILE}, balance double, transaction_count bigint, total_withdrawals double, "
     "total_deposits double, has_loan string, has_credit_card string, churned int"
 )
@@ -22,8 +22,8 @@ SCHEMAS = {
         "booked_at timestamp, received_at timestamp, memo string"
     ),
     "bank_products": "customer_id bigint, has_loan string, has_credit_card string",
-    "customer_history": f"record_id bigint, extract_date date, {CUSTOMER_DATA}",
-    "new_customers": f"{CUSTOMER_DATA}, submitted_at timestamp",
+    "customer_history": f"record_id bigint, extract_date date, {_LABELLED_CUSTOMER}",
+    "new_customers": f"{_LABELLED_CUSTOMER}, submitted_at timestamp",
     "score_log": (
         "customer_id bigint, batch_id bigint, model_name string, prediction double, "
         "probability double, prediction_timestamp timestamp, age int, balance double, churned int"

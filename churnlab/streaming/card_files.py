@@ -17,11 +17,12 @@ LINE_COUNTS = ("n_lines", "n_skipped", "n_ok", "n_rejected", "n_defaulted")
 
 def file_account_table(spark: SparkSession, output: str) -> MergedTable:
     """How many lines of each file took which route."""
+    sums = [total(name).alias(name) for name in LINE_COUNTS]
     return MergedTable(
         spark,
         f"{output}/file_accounts",
         ", ".join(["file_name string", *(f"{name} bigint" for name in LINE_COUNTS)]),
-        lambda rows: rows.groupBy("file_name").agg(*(total(name).alias(name) for name in LINE_COUNTS)),
+        lambda rows: rows.groupBy("file_name").agg(*sums),
     )
 
 

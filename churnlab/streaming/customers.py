@@ -40,16 +40,17 @@ def scoring_writer(customers: DataFrame, saved: SavedChurnModel, output: str) ->
         spark = batch.sparkSession
         with cached(batch):
             scorable, incomplete = split_scorable(batch)
-            run = (f"micro-batch {batch_id}", EXPERIMENT, saved.forest_path, datetime.now(UTC))
+            run = (f"micro-batch {batch_id}", EXPERIMENT, saved.classifier_path, datetime.now(UTC))
             tables = {
                 PREDICTIONS: predict(model, scorable).select(*PREDICTION_TYPES),
                 "unscorable": incomplete,
                 "run_log": run_metrics(spark, *run, {"batch_size": batch.count()}),
             }
-            in_parallel(
-                spark,
-                [partial(append_batch, rows, f"{output}/{name}", batch_id) for name, rows in tables.items()],
-            )
+            appends = [
+                partial(append_batch, rows, f"{output}/{name}", batch_id)
+                for name, rows in tables.items()
+            ]
+            in_parallel(spark, appends)
 
     return batch_writer(customers, output, score)
 
@@ -59,20 +60,20 @@ def stream_churn_scoring(
     data_dir: str,
     output: str | None = None,
     encoding: str | None = None,
-    forest: str | None = None,
+    classifier: str | None = None,
 ) -> DataFrame:
     """Score customers as they arrive, each row exactly once.
 
-    ``encoding`` and ``forest`` are the paths of a saved model. Without them the first run trains
-    one, and later runs go on with the first run's model.
+    ``encoding`` and ``classifier`` are the paths of a saved model. Without them the first run
+    trains one, and later runs go on with the first run's model.
     """
     output = output or fresh_folder(spark, "stream_churn_scoring")
     folder = Folder(spark, output)
-    if folder.exists("model.json") and not (encoding or forest):
-        encoding, forest = folder.read_json("model.json")
-    saved = model_to_score_with(spark, data_dir, output, encoding, forest)
+    if folder.exists("model.json") and not (encoding or classifier):
+        encoding, classifier = folder.read_json("model.json")
+    saved = model_to_score_with(spark, data_dir, output, encoding, classifier)
     if not folder.exists("model.json"):
-        folder.publish_json("model.json", [saved.encoding_path, saved.forest_path])
+        folder.publish_json("model.json", [saved.encoding_path, saved.classifier_path])
 
     catch_up(scoring_writer(stream_table(spark, data_dir, "new_customers"), saved, output))
     schema = ", ".join(f"{name} {kind}" for name, kind in PREDICTION_TYPES.items())
@@ -99,7 +100,9 @@ def waiting_customers_writer(customers: DataFrame, output: str) -> DataStreamWri
     return batch_writer(customers, output, merge)
 
 
-def stream_customer_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_customer_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Maintain the customers awaiting scoring, with only the latest submission of each."""
     output = output or fresh_folder(spark, "stream_customer_upsert")
     catch_up(waiting_customers_writer(stream_table(spark, data_dir, "new_customers"), output))
@@ -117,8 +120,10 @@ def category_drift_table(spark: SparkSession, output: str) -> MergedTable:
     )
 
 
-def category_drift_writer(customers: DataFrame, training: DataFrame, output: str) -> DataStreamWriter:
-    """The query that keeps ``category_drift_table`` current. Its state is one count per category."""
+def category_drift_writer(
+    customers: DataFrame, training: DataFrame, output: str
+) -> DataStreamWriter:
+    """The query that keeps ``category_drift_table`` current, from a count per category."""
     cell = ["month_start", "column_name"]
     known = as_lookup(
         category_values(training, CATEGORY_COLUMNS)
@@ -146,7 +151,9 @@ def category_drift_writer(customers: DataFrame, training: DataFrame, output: str
     return batch_writer(counts, output, refresh, "complete")
 
 
-def stream_category_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_category_drift(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Watch the category mix of arriving customers against the training data, month by month."""
     output = output or fresh_folder(spark, "stream_category_drift")
     customers = stream_table(spark, data_dir, "new_customers")

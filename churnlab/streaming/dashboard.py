@@ -29,10 +29,11 @@ def histogram_table(spark: SparkSession, output: str) -> MergedTable:
 
 def histogram_writer(scores: DataFrame, output: str) -> DataStreamWriter:
     """The query that upserts the changed bars into ``histogram_table``."""
+    means = (F.avg(finite(name)).alias(mean) for mean, name in MEANS.items())
     bars = (
         scores.withColumn("scoring_day", utc_date("prediction_timestamp"))
         .groupBy(*BAR)
-        .agg(F.count("*").alias("n"), *(F.avg(finite(name)).alias(mean) for mean, name in MEANS.items()))
+        .agg(F.count("*").alias("n"), *means)
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,6 @@
 """Jobs on the transaction feed, which redelivers rows and delivers others very late."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from churnlab.domain import RUN_DATE, SILENT_MONTHS
 from churnlab.functions.dates import utc_date, utc_month
 from churnlab.functions.values import total
-from churnlab.operators.frames import greatest_per_key
+from churnlab.operators.frames import count_by, greatest_per_key
 from churnlab.operators.ledger import (
     ACTIVITY_SCHEMA,
     ACTIVITY_TYPES,
@@ -21,7 +20,7 @@ from churnlab.operators.ledger import (
 from churnlab.sources.merged_table import MergedTable
 from churnlab.sources.tables import read_table, stream_table
 from churnlab.streaming.batches import append_batch, batch_writer, catch_up, read_batches
-from churnlab.workspace import fresh_folder, in_parallel
+from churnlab.workspace import fresh_folder
 
 # A transaction is late if it was received more than this long after it was booked.
 LATE_AFTER = timedelta(hours=72)
@@ -34,15 +33,15 @@ def first_deliveries(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
     carries the original's receipt time, so however long after it arrives, only the months that
     occur in the batch have to be searched.
     """
-    path = f"{output}/seen"
-    arrived = batch.withColumn("received_month", utc_month("received_at"))
-    fresh = arrived.distinct()
+    path, month = f"{output}/seen", "received_month"
+    arrived = batch.withColumn(month, utc_month("received_at"))
+    fresh = arrived.dropDuplicates(["transaction_id"])
     if batch_id > 0:
-        months = [row.received_month for row in arrived.select("received_month").distinct().collect()]
-        seen = read_batches(batch.sparkSession, path, "transaction_id bigint, received_month date")
-        earlier = seen.where((F.col("micro_batch") < batch_id) & F.col("received_month").isin(months))
+        seen = read_batches(batch.sparkSession, path, f"transaction_id bigint, {month} date")
+        same_months = F.col(month).isin(list(count_by(arrived, month)))
+        earlier = seen.where((F.col("micro_batch") < batch_id) & same_months)
         fresh = fresh.join(earlier, "transaction_id", "left_anti")
-    return append_batch(fresh, path, batch_id, ["received_month"])
+    return append_batch(fresh, path, batch_id, [month])
 
 
 def customer_activity_table(spark: SparkSession, output: str) -> MergedTable:
@@ -96,32 +95,31 @@ def cash_flow_table(spark: SparkSession, output: str) -> MergedTable:
 
 def cash_flow_writer(transactions: DataFrame, output: str) -> DataStreamWriter:
     """The query that fills ``cash_flow_table`` and the side table ``late_or_undated``."""
+    # Counting microseconds keeps a change of daylight saving time out of the delay.
+    delay = F.unix_micros("received_at") - F.unix_micros("booked_at")
+    is_late = delay > LATE_AFTER // timedelta(microseconds=1)
+    goes_aside = F.col("booked_at").isNull() | is_late
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         fresh = first_deliveries(batch, batch_id, output)
-        # Counting microseconds keeps a change of daylight saving time out of the delay.
-        delay = F.unix_micros("received_at") - F.unix_micros("booked_at")
-        is_late = delay > LATE_AFTER // timedelta(microseconds=1)
+        aside = fresh.where(goes_aside).select(transactions.columns)
+        append_batch(aside, f"{output}/late_or_undated", batch_id)
         dated = as_activity(
             fresh.where(F.col("booked_at").isNotNull()),
             utc_date("booked_at").alias("booking_day"),
             is_late.cast("int").alias("n_late"),
         )
         on_time = {name: F.when(F.col("n_late") == 0, F.col(name)) for name in ACTIVITY_TYPES}
-        aside = fresh.where(F.col("booked_at").isNull() | is_late).drop("received_month")
-        in_parallel(
-            spark,
-            [
-                partial(cash_flow_table(spark, output).merge, str(batch_id), dated.withColumns(on_time)),
-                partial(append_batch, aside, f"{output}/late_or_undated", batch_id),
-            ],
-        )
+        cash_flow_table(batch.sparkSession, output).merge(str(batch_id), dated.withColumns(on_time))
 
-    return batch_writer(transactions.drop("memo"), output, merge)
+    # Memos can be long, and only the side table has a use for them.
+    slim = transactions.withColumn("memo", F.when(goes_aside, F.col("memo")))
+    return batch_writer(slim, output, merge)
 
 
-def stream_daily_cash_flow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_cash_flow(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Total withdrawals and deposits per booking day, and account for late arrivals separately."""
     output = output or fresh_folder(spark, "stream_daily_cash_flow")
     catch_up(cash_flow_writer(stream_table(spark, data_dir, "bank_transactions"), output))
@@ -151,14 +149,14 @@ def silence_writer(transactions: DataFrame, output: str) -> DataStreamWriter:
     Its state is each account's set of active days, which the calendar bounds even for the busiest
     account. Whenever an account is heard of, however late, its silences are derived anew.
     """
+
+    def pause_after(day: Column, position: Column) -> Column:
+        return F.struct(day.alias("silent_after"), F.get("days", position + 1).alias("resumed_on"))
+
     dated = transactions.where(F.col("account_id").isNotNull() & F.col("booked_at").isNotNull())
     days = F.sort_array(F.collect_set(utc_date("booked_at")))
-    pauses = F.transform(
-        "days",
-        lambda day, at: F.struct(day.alias("silent_after"), F.get("days", at + 1).alias("resumed_on")),
-    )
     notable = F.filter(
-        pauses,
+        F.transform("days", pause_after),
         lambda pause: pause.resumed_on.isNull() | _is_silence(pause.silent_after, pause.resumed_on),
     )
     accounts = dated.groupBy("account_id").agg(days.alias("days"))
@@ -171,7 +169,7 @@ def silence_writer(transactions: DataFrame, output: str) -> DataStreamWriter:
 
 
 def silences_as_of(accounts: DataFrame, run_date: date) -> DataFrame:
-    """The silences in rows of ``silence_table``, disregarding anything booked after the run date."""
+    """The silences in rows of ``silence_table``, disregarding bookings after the run date."""
     resumed_on = F.when(F.col("resumed_on") <= run_date, F.col("resumed_on"))
     end = F.coalesce("resumed_on", F.lit(run_date))
     return (

@@ -5,13 +5,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
 
@@ -36,16 +33,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Point Spark's reliable checkpoints at the shared folder, unless they have a place already."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once and pin them in the shared folder, where they outlive any executor."""
-    enable_checkpoints(rows.sparkSession)
+    context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return rows.checkpoint()
 
 
@@ -59,12 +51,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel[T](
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     Each inherits the caller's job group and scheduler pool.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
