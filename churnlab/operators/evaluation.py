@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnlab.functions.values import exact_product, total
+from churnlab.operators.frames import greatest_per_key
 from churnlab.operators.ordering import BAND, banded_counts, running_totals
 from churnlab.operators.quantiles import sketch_counts, sketch_points
 
@@ -114,6 +115,28 @@ def roc_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def best_cutoff(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The observed score from which flagging parts the classes best, by Youden's index.
+
+    The index is the true less the false positive rate, compared exactly; the higher cut-off wins
+    a tie. A key that lacks a class has no row.
+    """
+    ranked = running_totals(_counts_by_score(scored, keys), keys, ["value"], CLASS_COUNTS)
+    positives, negatives = (F.col(f"total_{name}") for name in CLASS_COUNTS)
+    tp, fp = (
+        F.col(f"total_{name}") - F.col(f"running_{name}") + F.col(name) for name in CLASS_COUNTS
+    )
+    candidates = ranked.where((positives > 0) & (negatives > 0)).select(
+        *keys,
+        (exact_product(tp, negatives) - exact_product(fp, positives)).alias("lead"),
+        F.col("value").alias("cutoff"),
+        (tp + fp).alias("n_flagged"),
+        (tp / positives).alias("tpr"),
+        (fp / negatives).alias("fpr"),
+    )
+    return greatest_per_key(candidates, keys, candidates.columns[len(keys) :]).drop("lead")
+
+
 def calibration(scored: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame:
     """Predicted against observed rate, and the Brier score, in equally wide probability bins."""
     probability = F.col("probability")

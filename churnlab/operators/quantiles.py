@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.functions.values import finite
+from churnlab.operators.frames import melt, numeric_values
 from churnlab.operators.ordering import banded_counts, running_totals, with_band
 
+DECILES = range(10, 100, 10)
+
 # A sketch's ranks are off by at most 1/5000 of its rows. Summarised by 500 evenly spaced points,
 # its distribution function is off by at most 1/1000 + 1/5000 anywhere.
 SKETCH_ACCURACY = 5_000
@@ -29,6 +33,27 @@ def exact_percentiles(
     )
 
 
+def decile_bins(
+    rows: DataFrame, yardstick: DataFrame, columns: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """``(*keep, column_name, bin, upper_edge)`` per row and column, by the yardstick's deciles.
+
+    A value's bin is the number of the nine edges strictly below it; a missing value's is -1.
+    """
+    deciles = exact_percentiles(numeric_values(yardstick, columns), ["column_name"], DECILES)
+    nine_edges = deciles.groupBy("column_name").agg(
+        F.sort_array(F.collect_list("quantile")).alias("edges")
+    )
+    value = F.col("value")
+    edges_below = sum((F.get("edges", at) < value).cast("int") for at in range(len(DECILES)))
+    return (
+        melt(rows, {name: finite(name) for name in columns}, keep)
+        .join(F.broadcast(nine_edges), "column_name", "left")
+        .withColumn("bin", F.when(value.isNull(), -1).otherwise(F.zeroifnull(edges_below)))
+        .select(*keep, "column_name", "bin", F.get("edges", "bin").alias("upper_edge"))
+    )
+
+
 def approximate_percentiles(
     rows: DataFrame, keys: Sequence[str], column: str, percentiles: Sequence[int]
 ) -> DataFrame:

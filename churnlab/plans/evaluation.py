@@ -8,6 +8,7 @@ from churnlab.functions.values import finite, is_labelled, is_probability
 from churnlab.operators.evaluation import (
     approximate_area_under_roc,
     area_under_roc,
+    best_cutoff,
     calibration,
     lift_deciles,
     roc_points,
@@ -81,6 +82,11 @@ def model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_points(rated_scores(spark, data_dir), ["model_name"])
 
 
+def model_best_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the probability from which each model best tells churned from retained customers."""
+    return best_cutoff(rated_scores(spark, data_dir), ["model_name"])
+
+
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each model's probabilities with the churn that followed, in ten bins."""
     bins = calibration(rated_scores(spark, data_dir), ["model_name"])
@@ -126,6 +132,7 @@ JOBS = (
     approx_batch_auc,
     best_model_by_month,
     model_roc_curve,
+    model_best_cutoff,
     model_calibration,
     model_lift_deciles,
     model_agreement,

@@ -6,11 +6,12 @@ instants at the very edge of a month, and one customer and account with a third
 
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.support import instant
 
+HOT_KEY = 2**33
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 # The last two sort differently by code point and by UTF-16 unit.
 JOBS = [None, "", "unknown", "__unknown", "clerk", "CLERK", "clerk ", "café", "café"]
@@ -19,6 +20,7 @@ FLAGS = [None, "yes", "yes", "no", "no", "YES", "no "]
 LABELS = [None, 0, 0, 0, 0, 1, 1, 1, 2]
 TYPES = [None, "withdrawal", "withdrawal", "deposit", "deposit", "DEPOSIT", "deposit ", "fee"]
 CONTACTS = [None, date(2022, 1, 1), date(2024, 2, 28), date(2024, 2, 29), date(2024, 5, 31)]
+EXTRACT_DATES = [date(2022, 8, 31), date(2022, 9, 1), date(2023, 2, 28), date(2023, 5, 31)]
 EDGES = [
     instant(text)
     for text in (
@@ -68,115 +70,142 @@ CARD_LINES = [
     "\r",
     CARD_HEADER,
 ]
+CARD_FILES = {
+    "plain.csv": [CARD_HEADER, *CARD_LINES],
+    "windows.csv": [CARD_HEADER + "\r", *CARD_LINES[:3], CARD_LINES[18], CARD_HEADER],
+    "header_only.csv": ['"a ""b""", c'],
+}
 
 
-def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    chance = random.Random(seed)
-    pick = chance.choice
+class _Maker(random.Random):
+    def number(self, low: int, high: int) -> float | None:
+        if self.random() < 0.06:
+            return self.choice(NOT_FINITE)
+        quarters, units = self.randint(low * 4, high * 4) / 4, float(self.randint(low, high))
+        return self.choice([0.0, -0.0, 1000.0, quarters, units])
+
+    def whole(self, low: int, high: int) -> int | None:
+        return None if self.random() < 0.05 else self.randint(low, high)
 
-    def number(low: int, high: int) -> float | None:
-        if chance.random() < 0.06:
-            return pick(NOT_FINITE)
-        return pick([0.0, -0.0, 1000.0, chance.randint(low * 4, high * 4) / 4, chance.randint(low, high) * 1.0])
+    def key(self, distinct: int) -> int:
+        return HOT_KEY + (0 if self.random() < 1 / 3 else self.randrange(distinct))
 
-    def whole(low: int, high: int) -> int | None:
-        return None if chance.random() < 0.05 else chance.randint(low, high)
+    def mostly(self, value):
+        return self.choice([None] + [value] * 15)
 
-    def key(distinct: int) -> int:
-        return 2**33 + (0 if chance.random() < 1 / 3 else chance.randrange(distinct))
+    def moment(self) -> datetime:
+        return self.choice(EDGES) + timedelta(hours=self.choice([0, self.randrange(-900, 0)]))
 
-    def moment():
-        return pick(EDGES) + pick([timedelta(0), timedelta(hours=chance.randrange(-900, 0))])
+    def with_repeats(self, rows: list[dict]) -> list[dict]:
+        return rows + self.choices(rows, k=len(rows) // 5)
 
-    def profile(jobs: list) -> dict:
+    def profile(self, jobs: list) -> dict:
         return {
-            "age": whole(-1, 45),
-            "job": pick(jobs),
-            "marital": pick([None, "single", "married"]),
+            "customer_id": self.key(90),
+            "age": self.whole(-1, 45),
+            "job": self.choice(jobs),
+            "marital": self.choice([None, "single", "married"]),
             "education": "primary",
-            "credit_default": pick(FLAGS),
+            "credit_default": self.choice(FLAGS),
         }
 
-    def holdings() -> dict:
-        return {"has_loan": pick(FLAGS), "has_credit_card": pick(FLAGS)}
-
-    def customer(jobs: list) -> dict:
-        return profile(jobs) | holdings() | {
-            "customer_id": key(90),
-            "balance": number(-1500, 4000),
-            "transaction_count": chance.randrange(5),
-            "total_withdrawals": number(0, 50),
-            "total_deposits": pick([0.1] * 20 + NOT_FINITE),
-            "churned": pick(LABELS),
+    def bank_customer(self) -> dict:
+        return self.profile(JOBS) | {"last_contact_date": self.choice(CONTACTS)}
+
+    def account(self, number: int) -> dict:
+        return {
+            "account_id": HOT_KEY + number,
+            "customer_id": self.mostly(self.key(100)),
+            "balance": self.number(-9, 9),
         }
 
-    def transaction(number: int) -> dict:
-        booked_at = moment()
+    def transaction(self, number: int) -> dict:
+        booked_at, cents = self.moment(), Decimal(self.randint(-500, 9000))
         return {
             "transaction_id": number,
-            "account_id": pick([None] + [key(220)] * 15),
-            "txn_type": pick(TYPES),
-            "amount": pick([None, Decimal(chance.randint(-500, 9000)) / 100, Decimal("20.00")]),
-            "booked_at": pick([None] + [booked_at] * 15),
-            "received_at": booked_at + pick(DELAYS),
-            "memo": pick([None, "rent"]),
+            "account_id": self.mostly(self.key(220)),
+            "txn_type": self.choice(TYPES),
+            "amount": self.choice([None, cents / 100, Decimal("20.00")]),
+            "booked_at": self.mostly(booked_at),
+            "received_at": booked_at + self.choice(DELAYS),
+            "memo": self.choice([None, "rent"]),
         }
 
-    def score() -> dict:
-        run = chance.randrange(6)
+    def products(self) -> dict:
+        return {
+            "customer_id": self.key(100),
+            "has_loan": self.choice(FLAGS),
+            "has_credit_card": self.choice(FLAGS),
+        }
+
+    def labelled_customer(self, jobs: list) -> dict:
+        return {
+            **self.products(),
+            **self.profile(jobs),
+            "balance": self.number(-1500, 4000),
+            "transaction_count": self.randrange(5),
+            "total_withdrawals": self.number(0, 50),
+            "total_deposits": self.choice([0.1] * 20 + NOT_FINITE),
+            "churned": self.choice(LABELS),
+        }
+
+    def archived_customer(self, number: int) -> dict:
+        filing = {"record_id": number, "extract_date": self.choice(EXTRACT_DATES)}
+        return self.labelled_customer(JOBS) | filing
+
+    def new_customer(self) -> dict:
+        return self.labelled_customer([*JOBS[:7], "new"]) | {"submitted_at": self.moment()}
+
+    def score(self) -> dict:
+        run = self.randrange(6)
+        invalid, percent = self.choice([*NOT_FINITE, -0.1, 1.5]), self.randint(0, 100) / 100
         return {
-            "customer_id": key(160),
+            "customer_id": self.key(160),
             "batch_id": 9 - run,
-            "model_name": pick(["forest", "forest", "Forest", "forest "]),
-            "prediction": pick([0.0, 0.0, 1.0, 1.0, 0.5]),
-            "probability": pick([pick([*NOT_FINITE, -0.1, 1.5]), chance.random()] + [chance.randint(0, 100) / 100] * 3),
-            "prediction_timestamp": EDGES[run // 2 + 1] + timedelta(days=pick([0, 0, 0, 1])),
-            "age": whole(-1, 45),
-            "balance": number(-1500, 4000),
-            "churned": pick(LABELS),
+            "model_name": self.choice(["forest", "forest", "Forest", "forest "]),
+            "prediction": self.choice([0.0, 0.0, 1.0, 1.0, 0.5]),
+            "probability": self.choice([invalid, self.random(), percent, percent, percent]),
+            "prediction_timestamp": EDGES[run // 2 + 1] + timedelta(days=self.choice([0, 0, 0, 1])),
+            "age": self.whole(-1, 45),
+            "balance": self.number(-1500, 4000),
+            "churned": self.choice(LABELS),
+        }
+
+    def card(self, number: int) -> dict:
+        wholes = ("x6", "x7", "x8", "x9", "fico_range_low", "total_acc")
+        return {name: self.whole(-2, 4) for name in wholes} | {
+            "card_id": number,
+            "dti": self.number(0, 60),
+            "pub_rec": 3,
+            "defaulted": self.choice(LABELS),
+        }
+
+    def loan(self, number: int) -> dict:
+        return {name: self.whole(0, 900) for name in ("credit_score", "income", "loan_amount")} | {
+            "loan_id": number,
+            "employment_years": 7,
+            "debt_ratio": self.number(0, 2),
+            "defaulted": self.choice(LABELS),
         }
 
-    def with_repeats(rows: list[dict]) -> list[dict]:
-        return rows + chance.choices(rows, k=len(rows) // 5)
 
-    one_class = score() | {"model_name": "lonely", "probability": 0.5, "churned": 0}
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    make = _Maker(seed)
+    one_class = make.score() | {"model_name": "lonely", "probability": 0.5, "churned": 0}
     only_gaps = {"customer_id": 1, "submitted_at": instant("2021-01-01 00:00:00")}
-    extracts = [date(2022, 8, 31), date(2022, 9, 1), date(2023, 2, 28), date(2023, 5, 31)]
-    files = {
-        "plain.csv": [CARD_HEADER, *CARD_LINES],
-        "windows.csv": [CARD_HEADER + "\r", *CARD_LINES[:3], CARD_LINES[18], CARD_HEADER],
-        "header_only.csv": ['"a ""b""", c'],
-    }
     return {
-        "bank_customers": with_repeats(
-            [profile(JOBS) | {"customer_id": key(90), "last_contact_date": pick(CONTACTS)} for _ in range(90)]
-        ),
-        "bank_accounts": [
-            {"account_id": 2**33 + at, "customer_id": pick([None] + [key(100)] * 15), "balance": number(-9, 9)}
-            for at in range(200)
-        ],
-        "bank_transactions": with_repeats([transaction(at) for at in range(600)]),
-        "bank_products": with_repeats([holdings() | {"customer_id": key(100)} for _ in range(60)]),
-        "customer_history": [
-            customer(JOBS) | {"record_id": at, "extract_date": pick(extracts)} for at in range(400)
-        ],
-        "new_customers": with_repeats(
-            [only_gaps] + [customer([*JOBS[:7], "new"]) | {"submitted_at": moment()} for _ in range(300)]
-        ),
-        "score_log": with_repeats([one_class] + [score() for _ in range(900)]),
-        "card_holders": [
-            {name: whole(-2, 4) for name in ("x6", "x7", "x8", "x9", "fico_range_low", "total_acc")}
-            | {"card_id": at, "dti": number(0, 60), "pub_rec": 3, "defaulted": pick(LABELS)}
-            for at in range(200)
-        ],
-        "loans": [
-            {name: whole(0, 900) for name in ("credit_score", "income", "loan_amount")}
-            | {"loan_id": at, "employment_years": 7, "debt_ratio": number(0, 2), "defaulted": pick(LABELS)}
-            for at in range(200)
-        ],
+        "bank_customers": make.with_repeats([make.bank_customer() for _ in range(90)]),
+        "bank_accounts": [make.account(at) for at in range(200)],
+        "bank_transactions": make.with_repeats([make.transaction(at) for at in range(600)]),
+        "bank_products": make.with_repeats([make.products() for _ in range(60)]),
+        "customer_history": [make.archived_customer(at) for at in range(400)],
+        "new_customers": make.with_repeats([only_gaps] + [make.new_customer() for _ in range(300)]),
+        "score_log": make.with_repeats([one_class] + [make.score() for _ in range(900)]),
+        "card_holders": [make.card(at) for at in range(200)],
+        "loans": [make.loan(at) for at in range(200)],
         "card_csv_lines": [
             {"file_name": name, "line_no": line_no, "raw_line": line}
-            for name, lines in files.items()
+            for name, lines in CARD_FILES.items()
             for line_no, line in enumerate(lines, start=1)
         ],
     }
