@@ -12,7 +12,7 @@ from churnlab.functions.money import DEPOSIT, MONEY, amount_of, money_total
 from churnlab.functions.values import is_finite, total
 from churnlab.operators.extract import BankTables
 from churnlab.operators.frames import melt
-from churnlab.sources.tables import as_lookup
+from churnlab.sources.tables import materialized
 
 
 def row_checks(rows: DataFrame, key: str, key_identifies_row: bool = False) -> DataFrame:
@@ -93,7 +93,7 @@ def input_problems(incoming: DataFrame, training: DataFrame) -> DataFrame:
     def categories(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         return rows.unpivot(list(keep), list(CATEGORY_COLUMNS), "column_name", "category")
 
-    known = as_lookup(categories(training, []).distinct())
+    known = materialized(categories(training, []).distinct())
     # A null matches nothing, so it is left over together with the unseen texts.
     unmatched = categories(incoming, who).join(known, ["column_name", "category"], "left_anti")
     kind = F.when(F.col("category").isNull(), "null_category").otherwise("unseen_category")

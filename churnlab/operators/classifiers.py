@@ -16,7 +16,7 @@ from churnlab.domain import SEED
 from churnlab.functions.values import all_finite, is_labelled
 from churnlab.operators.encoding import Features
 from churnlab.operators.evaluation import areas_by
-from churnlab.sources.tables import local_table
+from churnlab.sources.tables import local_table, materialized
 from churnlab.workspace import checkpointed, in_parallel
 
 LOGISTIC = "logistic"
@@ -125,7 +125,7 @@ def with_probabilities(rows: DataFrame, models: Mapping[str, Transformer]) -> Da
 
 def model_areas(rows: DataFrame, models: Mapping[str, Transformer]) -> dict[str, float | None]:
     """Each model's exact area under the ROC curve on labelled rows; None if they lack a class."""
-    scored = checkpointed(with_probabilities(rows, models).select("label", *models))
+    scored = materialized(with_probabilities(rows, models).select("label", *models))
     long = scored.unpivot("label", list(models), "model", "probability")
     return dict.fromkeys(models) | areas_by(long, "model")
 

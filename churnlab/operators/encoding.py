@@ -17,7 +17,7 @@ from churnlab.operators.dictionary import (
     category_dictionary,
     rank_order,
 )
-from churnlab.sources.tables import as_lookup
+from churnlab.sources.tables import materialized
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,8 @@ def fit_encoding(
     """
     ranked = category_counts(rows, categories).orderBy(*rank_order()).take(max_broadcast + 1)
     if len(ranked) > max_broadcast:
-        encoder = DictionaryEncoder(as_lookup(category_dictionary(rows, categories)), max_broadcast)
+        dictionary = materialized(category_dictionary(rows, categories))
+        encoder = DictionaryEncoder(dictionary, max_broadcast)
         slot_names = [name for name in categories for _ in range(encoder.n_slots(name))]
         one_hot = [encoder]
     else:

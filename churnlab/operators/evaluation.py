@@ -63,7 +63,7 @@ def area_under_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def areas_by(scored: DataFrame, *keys: str) -> dict:
     """The exact areas of a handful of models or periods, by their key or tuple of keys.
 
-    The rows are read twice, so scores that are costly to compute should be checkpointed first.
+    The rows are read twice, so scores that are costly to compute should be materialized first.
     """
     key_of = itemgetter(*keys)
     return {key_of(row): row.auc for row in area_under_roc(scored, keys).collect()}

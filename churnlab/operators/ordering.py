@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.workspace import checkpointed
+from churnlab.sources.tables import materialized
 
 BAND = "band"
 BANDS_PER_PARTITION = 4
@@ -84,6 +84,6 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     """Add ``place``, from 1 within each group in an order without ties, and ``group_size``."""
     ranged = rows.repartitionByRange(*keys, *order).withColumn(BAND, F.spark_partition_id())
     # Range boundaries are sampled anew on every run, so they are pinned before being used twice.
-    banded = checkpointed(ranged).withColumn("rows", F.lit(1))
+    banded = materialized(ranged).withColumn("rows", F.lit(1))
     numbered = running_totals(banded, keys, order, ["rows"]).drop(BAND, "rows")
     return numbered.withColumnsRenamed({"running_rows": "place", "total_rows": "group_size"})

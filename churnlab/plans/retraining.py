@@ -18,8 +18,8 @@ from churnlab.operators.evaluation import areas_by
 from churnlab.operators.frames import count_by, union_all
 from churnlab.plans.churn_models import fit_churn_forest
 from churnlab.plans.scoring import save_churn_model
-from churnlab.sources.tables import local_table, read_table, store
-from churnlab.workspace import checkpointed, fresh_folder, in_parallel
+from churnlab.sources.tables import local_table, materialized, read_table, store
+from churnlab.workspace import fresh_folder, in_parallel
 
 MONTHS_PER_PASS = 12
 
@@ -92,7 +92,7 @@ def churn_retrain_on_drift(
         starts = [month.start for month in months if month.version == version]
         served = outcomes.where(F.col("month_start").isin(starts))
         scored = with_probabilities(served, {"probability": model})
-        return checkpointed(scored.select("month_start", "label", "probability"))
+        return materialized(scored.select("month_start", "label", "probability"))
 
     def known_after(month: Month) -> DataFrame:
         recent = outcomes.where(F.col("month_start") <= month.start)

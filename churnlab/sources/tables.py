@@ -38,14 +38,14 @@ def store(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Write the side of a join that is usually small, but not always, to the shared folder.
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a table in the shared folder that outlives any executor.
 
-    Spark then plans with its measured size: it broadcasts the table if that is within
-    ``spark.sql.autoBroadcastJoinThreshold``, which spares the large side its shuffle, and
+    Spark then also knows their size. In a join it broadcasts them if that is within
+    ``spark.sql.autoBroadcastJoinThreshold``, which spares the other side its shuffle, and
     otherwise shuffles both sides and splits hot keys.
     """
-    return store(rows, fresh_folder(rows.sparkSession, "lookup"))
+    return store(rows, fresh_folder(rows.sparkSession, "intermediate"))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

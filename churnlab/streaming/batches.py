@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from churnlab.sources.files import Folder
+from churnlab.sources.merged_table import MergedTable
 from churnlab.sources.tables import local_table, store
 
 
@@ -20,6 +21,19 @@ def batch_writer(
     return writer.option("checkpointLocation", f"{output}/progress")
 
 
+def upsert_writer(
+    stream: DataFrame, output: str, table_in: Callable[[SparkSession, str], MergedTable]
+) -> DataStreamWriter:
+    """A query that merges each micro-batch exactly once into the table ``table_in`` opens."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not table_in(batch.sparkSession, output).merge(str(batch_id), batch):
+            # A replayed batch must still be computed, or the query's own state would miss it.
+            batch.write.format("noop").mode("append").save()
+
+    return batch_writer(stream, output, merge, "update")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all input that has arrived, then stop."""
     query = writer.trigger(availableNow=True).start()

@@ -19,8 +19,14 @@ from churnlab.sources.merged_table import MergedTable
 from churnlab.sources.models import SavedChurnModel
 from churnlab.sources.run_log import run_metrics
 from churnlab.sources.schemas import SCHEMAS
-from churnlab.sources.tables import as_lookup, read_table, stream_table
-from churnlab.streaming.batches import append_batch, batch_writer, catch_up, read_batches
+from churnlab.sources.tables import materialized, read_table, store, stream_table
+from churnlab.streaming.batches import (
+    append_batch,
+    batch_writer,
+    catch_up,
+    read_batches,
+    upsert_writer,
+)
 from churnlab.workspace import cached, fresh_folder, in_parallel
 
 PREDICTION_TYPES = {
@@ -93,11 +99,7 @@ def waiting_customers_table(spark: SparkSession, output: str) -> MergedTable:
 
 def waiting_customers_writer(customers: DataFrame, output: str) -> DataStreamWriter:
     """The query that upserts submissions into ``waiting_customers_table``."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        waiting_customers_table(batch.sparkSession, output).merge(str(batch_id), batch)
-
-    return batch_writer(customers, output, merge)
+    return upsert_writer(customers, output, waiting_customers_table)
 
 
 def stream_customer_upsert(
@@ -125,7 +127,7 @@ def category_drift_writer(
 ) -> DataStreamWriter:
     """The query that keeps ``category_drift_table`` current, from a count per category."""
     cell = ["month_start", "column_name"]
-    known = as_lookup(
+    known = materialized(
         category_values(training, CATEGORY_COLUMNS)
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n_reference"))
@@ -138,15 +140,15 @@ def category_drift_writer(
     )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            expected = known.join(F.broadcast(batch.select(*cell).distinct()), "column_name")
-            both = (
-                batch.unionByName(expected, allowMissingColumns=True)
-                .groupBy(*cell, "value")
-                .agg(*(total(side).alias(side) for side in SIDE_COUNTS))
-            )
-            report = population_stability(both, cell)
-            category_drift_table(batch.sparkSession, output).merge(str(batch_id), report)
+        current = store(batch, f"{output}/category_counts", replace=True)
+        expected = known.join(F.broadcast(current.select(*cell).distinct()), "column_name")
+        both = (
+            current.unionByName(expected, allowMissingColumns=True)
+            .groupBy(*cell, "value")
+            .agg(*(total(side).alias(side) for side in SIDE_COUNTS))
+        )
+        report = population_stability(both, cell)
+        category_drift_table(batch.sparkSession, output).merge(str(batch_id), report)
 
     return batch_writer(counts, output, refresh, "complete")
 

@@ -9,7 +9,7 @@ from churnlab.functions.values import finite
 from churnlab.operators.frames import greatest_per_key
 from churnlab.sources.merged_table import MergedTable
 from churnlab.sources.tables import stream_table
-from churnlab.streaming.batches import batch_writer, catch_up
+from churnlab.streaming.batches import catch_up, upsert_writer
 from churnlab.workspace import fresh_folder
 
 BAR = ("scoring_day", "model_name", "prediction")
@@ -35,11 +35,7 @@ def histogram_writer(scores: DataFrame, output: str) -> DataStreamWriter:
         .groupBy(*BAR)
         .agg(F.count("*").alias("n"), *means)
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        histogram_table(batch.sparkSession, output).merge(str(batch_id), batch)
-
-    return batch_writer(bars, output, merge, "update")
+    return upsert_writer(bars, output, histogram_table)
 
 
 def stream_dashboard_counts(

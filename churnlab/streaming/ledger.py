@@ -19,7 +19,13 @@ from churnlab.operators.ledger import (
 )
 from churnlab.sources.merged_table import MergedTable
 from churnlab.sources.tables import read_table, stream_table
-from churnlab.streaming.batches import append_batch, batch_writer, catch_up, read_batches
+from churnlab.streaming.batches import (
+    append_batch,
+    batch_writer,
+    catch_up,
+    read_batches,
+    upsert_writer,
+)
 from churnlab.workspace import fresh_folder
 
 # A transaction is late if it was received more than this long after it was booked.
@@ -161,11 +167,7 @@ def silence_writer(transactions: DataFrame, output: str) -> DataStreamWriter:
     )
     accounts = dated.groupBy("account_id").agg(days.alias("days"))
     changes = accounts.select("account_id", F.size("days").alias("n_days"), notable.alias("pauses"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        silence_table(batch.sparkSession, output).merge(str(batch_id), batch)
-
-    return batch_writer(changes, output, merge, "update")
+    return upsert_writer(changes, output, silence_table)
 
 
 def silences_as_of(accounts: DataFrame, run_date: date) -> DataFrame:

@@ -34,7 +34,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once and pin them in the shared folder, where they outlive any executor."""
+    """Pin rows in the shared folder, with their partitions and their order within each."""
     context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)

@@ -1,11 +1,17 @@
-"""Comparing Spark results with DuckDB's, and writing small input tables."""
+"""Writing small input tables, and checking results against DuckDB or by brute force."""
 
+import io
 import math
-from datetime import UTC, datetime
+from bisect import bisect
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import UTC, date, datetime
+from fractions import Fraction
 from importlib.resources import files
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -97,3 +103,55 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+def records(rows: DataFrame | pa.Table) -> list[dict]:
+    return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
+def complete(rows: Iterable[dict], numbers: Sequence[str], outcome: str = "") -> list[dict]:
+    """The rows whose numbers are all finite and, if an outcome is named, that have 0 or 1 there."""
+    return [
+        row
+        for row in rows
+        if all(row[name] is not None and math.isfinite(row[name]) for name in numbers)
+        and (not outcome or row[outcome] in (0, 1))
+    ]
+
+
+def grouped(rows: Iterable[dict], key: Callable[[dict], Hashable]) -> dict[Hashable, list[dict]]:
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
+def month_of(moment: datetime) -> date:
+    return moment.astimezone(UTC).date().replace(day=1)
+
+
+def pairwise_area(rows: Sequence[dict], score: str, outcome: str) -> float | None:
+    """The area under the ROC curve by its definition, comparing each positive and negative."""
+    positives, negatives = ([r[score] for r in rows if r[outcome] == label] for label in (1, 0))
+    if not positives or not negatives:
+        return None
+    return (np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2
+
+
+def largest_gap(left: Iterable, right: Iterable) -> Fraction:
+    """The Kolmogorov-Smirnov statistic by its definition."""
+    left, right = sorted(left), sorted(right)
+    gaps = (bisect(left, x) * len(right) - bisect(right, x) * len(left) for x in {*left, *right})
+    return Fraction(max(map(abs, gaps)), len(left) * len(right))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that computed the rows, after adaptive execution has had its say."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
