@@ -32,14 +32,18 @@ def count_by(rows: DataFrame, key: str) -> Counter:
 
 
 def melt(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(*keep, column_name, value)`` row per input row and named expression."""
-    wide = rows.select(*keep, *(value.alias(name) for name, value in values.items()))
-    return wide.unpivot(list(keep), list(values), "column_name", "value")
+    """One ``(*keep, column_name, value)`` row per input row and named expression.
+
+    Unlike after ``unpivot``, Spark can share a later shuffle between two branches of a plan.
+    """
+    pairs = (part for name, value in values.items() for part in (F.lit(name), value))
+    return rows.select(*keep, F.stack(F.lit(len(values)), *pairs).alias("column_name", "value"))
 
 
 def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The finite values of numeric columns in long form."""
-    return melt(rows, {name: finite(name) for name in columns}, keep).dropna(subset="value")
+    values = melt(rows, {name: finite(name) for name in columns}, keep)
+    return values.where(F.col("value").isNotNull())
 
 
 def category_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -19,14 +19,14 @@ BANDS_PER_PARTITION = 4
 MAX_BANDS = 50_000
 
 
-def band_edges(values: DataFrame) -> list[float]:
+def band_edges(values: DataFrame, at_least: int = 1) -> list[float]:
     """Edges that cut the column ``value`` into bands of about equally many rows.
 
     They come from a sketch. Their precision affects the balance of work, never a result.
     """
     spark = values.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bands = min(BANDS_PER_PARTITION * partitions, MAX_BANDS)
+    bands = max(at_least, min(BANDS_PER_PARTITION * partitions, MAX_BANDS))
     levels = [step / bands for step in range(1, bands)]
     return sorted(set(values.approxQuantile("value", levels, 0.5 / bands)))
 

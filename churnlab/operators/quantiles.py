@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.values import finite
 from churnlab.operators.frames import melt, numeric_values
-from churnlab.operators.ordering import banded_counts, running_totals, with_band
+from churnlab.operators.ordering import BAND, band_edges, with_band
 
 DECILES = range(10, 100, 10)
+# The finer the bands, the fewer values have to be sorted to find a percentile.
+SELECTION_BANDS = 250
 
 # A sketch's ranks are off by at most 1/5000 of its rows. Summarised by 500 evenly spaced points,
 # its distribution function is off by at most 1/1000 + 1/5000 anywhere.
@@ -20,16 +22,34 @@ SKETCH_POINTS = 500
 def exact_percentiles(
     values: DataFrame, keys: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
-    """Per key and percentile, the smallest ``value`` with that share of values at or below it."""
-    counts = banded_counts(values, keys, F.count("*").alias("rows"))
-    ranked = running_totals(counts, keys, ["value"], ["rows"])
-    wanted = F.col("percentile") * F.col("total_rows")
-    reached, before = F.col("running_rows"), F.col("running_rows") - F.col("rows")
+    """Per key and percentile, the smallest ``value`` with that share of values at or below it.
+
+    A count per band tells in which band each percentile lies, and only the values of those bands
+    are shuffled. Keys name columns or classes, so they are few and never null.
+    """
+    banded = with_band(values, band_edges(values, at_least=SELECTION_BANDS))
+    rows, reached = F.col("count"), F.col("reached")
+    holds_rank = (reached - rows < F.col("rank")) & (F.col("rank") <= reached)
+
+    group = Window.partitionBy(*keys)
+    targets = (
+        banded.groupBy(*keys, BAND)
+        .count()
+        .withColumn("n", F.sum(rows).over(group))
+        .withColumn("reached", F.sum(rows).over(group.orderBy(BAND)))
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .withColumn("rank", F.expr("(percentile * n + 99) div 100"))
+        .where(holds_rank)
+        .select(*keys, BAND, "percentile", "n", (F.col("rank") - reached + rows).alias("rank"))
+    )
+    within_band = Window.partitionBy(*keys, "percentile").orderBy("value")
     return (
-        ranked.withColumn("percentile", F.explode(F.lit(list(percentiles))))
-        .where((before * 100 < wanted) & (wanted <= reached * 100))
-        .withColumnsRenamed({"total_rows": "n", "value": "quantile"})
-        .select(*keys, "percentile", "n", "quantile")
+        banded.join(F.broadcast(targets), [*keys, BAND])
+        .groupBy(*keys, "percentile", "n", "rank", "value")
+        .count()
+        .withColumn("reached", F.sum(rows).over(within_band))
+        .where(holds_rank)
+        .select(*keys, "percentile", "n", F.col("value").alias("quantile"))
     )
 
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from churnlab.functions.csv_fields import split_fields, unquote
+from churnlab.functions.csv_fields import split_fields
 from churnlab.functions.dates import months_before, utc_date
 from churnlab.functions.money import as_dollars, as_percent
 from churnlab.functions.splits import random_fold, random_side
@@ -68,8 +68,7 @@ def test_fields_survive_being_written_as_csv(spark, table):
     text = io.StringIO()
     csv.writer(text).writerows(table)
     lines = local_table(spark, [(line,) for line in text.getvalue().splitlines()], "x string")
-    fields = F.transform(split_fields(F.col("x")), unquote)
-    assert [row[0] for row in lines.select(fields).collect()] == table
+    assert [row[0] for row in lines.select(split_fields(F.col("x"))).collect()] == table
 
 
 def test_draws_ignore_partitioning(spark):
