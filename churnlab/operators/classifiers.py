@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.domain import SEED
@@ -17,7 +17,7 @@ from churnlab.functions.values import all_finite, is_labelled
 from churnlab.operators.encoding import Features
 from churnlab.operators.evaluation import areas_by
 from churnlab.sources.tables import local_table, materialized
-from churnlab.workspace import checkpointed, in_parallel
+from churnlab.workspace import MAX_CONCURRENT_ACTIONS, checkpointed, in_parallel
 
 LOGISTIC = "logistic"
 FOREST = "forest"
@@ -27,7 +27,11 @@ BOOSTED = "boosted"
 # A forest has the most to do per row, because it grows all its trees in the same pass.
 MIN_FOREST_ROWS_PER_TASK = 5_000
 MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 250_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+# Small fits mostly wait between passes and gain from overlapping. Large ones fill the cluster on
+# their own and grow large models. Fits run side by side up to this many rows between them.
+SIDE_BY_SIDE_ROWS = 5_000_000
 
 # Trees deeper than this are large enough to be a burden to the tasks that they are sent to.
 SHALLOW_DEPTH = 5
@@ -67,10 +71,19 @@ def logistic_regression() -> LogisticRegression:
     return LogisticRegression(maxIter=100, regParam=0.0)
 
 
+def is_usable(numbers: Sequence[str], outcome: str) -> Column:
+    """Whether a model can learn from the row; never null."""
+    return is_labelled(outcome) & all_finite(numbers)
+
+
 def usable(rows: DataFrame, numbers: Sequence[str], outcome: str) -> DataFrame:
     """The rows that a model can learn from, with the outcome copied to ``label``."""
-    complete = rows.where(is_labelled(outcome) & all_finite(numbers))
-    return complete.withColumn("label", F.col(outcome))
+    return rows.where(is_usable(numbers, outcome)).withColumn("label", F.col(outcome))
+
+
+def room_for_fits(n_rows: int) -> int:
+    """How many fits on so many rows each should run side by side."""
+    return min(max(1, SIDE_BY_SIDE_ROWS // max(1, n_rows)), MAX_CONCURRENT_ACTIONS)
 
 
 class TrainingSet:
@@ -110,9 +123,10 @@ class TrainingSet:
         return estimator.fit(self._vectors.coalesce(self._tasks(MIN_ROWS_PER_TASK)))
 
     def fit_all(self, estimators: Mapping[str, Estimator]) -> dict[str, Transformer]:
-        """Fit several estimators side by side."""
+        """Fit several estimators, side by side if there is room."""
         fits = [partial(self.fit, estimator) for estimator in estimators.values()]
-        return dict(zip(estimators, in_parallel(self._vectors.sparkSession, fits), strict=True))
+        models = in_parallel(self._vectors.sparkSession, fits, room_for_fits(self.n_rows))
+        return dict(zip(estimators, models, strict=True))
 
 
 def with_probabilities(rows: DataFrame, models: Mapping[str, Transformer]) -> DataFrame:

@@ -10,10 +10,11 @@ from itertools import accumulate
 from typing import Self
 
 from pyspark.ml import Transformer
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.util import DefaultParamsWriter, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from churnlab.functions.values import category
 from churnlab.operators.frames import category_values, count_by
@@ -47,6 +48,17 @@ def category_dictionary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "category", "n", index.alias("idx"), slot.alias("slot"))
 
 
+def _ones_at(slots: Column, size: int) -> Column:
+    """A sparse vector. Spark has no function that builds one, but can read one from JSON."""
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        slots.alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(slots)).alias("values"),
+    )
+    return F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
+
+
 class DictionaryEncoder(Transformer, MLWritable):
     """A pipeline stage that adds the vector ``one_hot`` by joining a ``category_dictionary``."""
 
@@ -83,8 +95,7 @@ class DictionaryEncoder(Transformer, MLWritable):
         columns = list(self._sizes)
         size = self.n_slots(*columns)
         slots = F.sort_array(F.array_compact(F.array(*(f"{name}_slot" for name in columns))))
-        as_vector = F.udf(lambda hot: SparseVector(size, hot, [1.0] * len(hot)), VectorUDT())
-        one_hot = as_vector(slots).alias("one_hot", metadata={"ml_attr": {"num_attrs": size}})
+        one_hot = _ones_at(slots, size).alias("one_hot", metadata={"ml_attr": {"num_attrs": size}})
         return self.with_slots(dataset, columns).select(*dataset.columns, one_hot)
 
     def write(self) -> DefaultParamsWriter:

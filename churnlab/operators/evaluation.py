@@ -9,10 +9,11 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from churnlab.functions.sketches import sketch_points
 from churnlab.functions.values import exact_product, total
 from churnlab.operators.frames import greatest_per_key
 from churnlab.operators.ordering import BAND, banded_counts, running_totals
-from churnlab.operators.quantiles import sketch_counts, sketch_points
+from churnlab.operators.quantiles import sketch_counts
 
 CLASS_COUNTS = ("positives", "negatives")
 

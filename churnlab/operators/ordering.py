@@ -8,27 +8,41 @@ before it add up to.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.functions.sketches import sketch_points
 from churnlab.sources.tables import materialized
 
 BAND = "band"
 BANDS_PER_PARTITION = 4
-MAX_BANDS = 50_000
+MAX_BANDS = 20_000
+SKETCH_SHARES = 100
 
 
 def band_edges(values: DataFrame, at_least: int = 1) -> list[float]:
     """Edges that cut the column ``value`` into bands of about equally many rows.
 
-    They come from a sketch. Their precision affects the balance of work, never a result.
+    They come from sketches. Their precision affects the balance of work, never a result.
     """
-    spark = values.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bands = max(at_least, min(BANDS_PER_PARTITION * partitions, MAX_BANDS))
-    levels = [step / bands for step in range(1, bands)]
-    return sorted(set(values.approxQuantile("value", levels, 0.5 / bands)))
+    summary = sketch_points(F.col("value"), n_points=bands, accuracy=2 * bands)
+    # Asking for one overall sketch would have a single task merge those of all input splits.
+    sketches = (
+        values.withColumn("share", F.spark_partition_id() % SKETCH_SHARES)
+        .groupBy("share")
+        .agg(F.count("*").alias("n"), summary.alias("points"))
+        .collect()
+    )
+    if not sketches:
+        return []
+    points = np.concatenate([sketch.points for sketch in sketches])
+    weights = np.repeat([sketch.n for sketch in sketches], bands)
+    edges = np.quantile(points, np.arange(1, bands) / bands, weights=weights, method="inverted_cdf")
+    return np.unique(edges).tolist()
 
 
 def with_band(rows: DataFrame, edges: Sequence[float]) -> DataFrame:

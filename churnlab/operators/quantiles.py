@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.functions.sketches import SKETCH_ACCURACY
 from churnlab.functions.values import finite
 from churnlab.operators.frames import melt, numeric_values
 from churnlab.operators.ordering import BAND, band_edges, with_band
@@ -13,11 +14,6 @@ DECILES = range(10, 100, 10)
 # The finer the bands, the fewer values have to be sorted to find a percentile.
 SELECTION_BANDS = 250
 
-# A sketch's ranks are off by at most 1/5000 of its rows. Summarised by 500 evenly spaced points,
-# its distribution function is off by at most 1/1000 + 1/5000 anywhere.
-SKETCH_ACCURACY = 5_000
-SKETCH_POINTS = 500
-
 
 def exact_percentiles(
     values: DataFrame, keys: Sequence[str], percentiles: Sequence[int]
@@ -89,12 +85,6 @@ def approximate_percentiles(
     )
 
 
-def sketch_points(value: Column) -> Column:
-    """Aggregate: a fixed number of equally weighted points that stand in for all the values."""
-    levels = ", ".join(f"{(point + 0.5) / SKETCH_POINTS}D" for point in range(SKETCH_POINTS))
-    return F.percentile_approx(value.cast("double"), F.expr(f"array({levels})"), SKETCH_ACCURACY)
-
-
 def sketch_counts(sketches: DataFrame, keys: Sequence[str], sides: Sequence[str]) -> DataFrame:
     """Turn columns of ``sketch_points`` into counts per value, as ``banded_counts`` gives them.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnlab.domain import NUMERIC_COLUMNS
 from churnlab.functions.dates import utc_month
 from churnlab.functions.values import all_finite
-from churnlab.operators.classifiers import NothingToLearn, usable, with_probabilities
+from churnlab.operators.classifiers import NothingToLearn, room_for_fits, usable, with_probabilities
 from churnlab.operators.drift import KS_LIMIT, ks_between_samples
 from churnlab.operators.evaluation import areas_by
 from churnlab.operators.frames import count_by, union_all
@@ -39,16 +39,13 @@ class Month(NamedTuple):
     version: int
 
 
-def follow_drift(history: DataFrame, incoming: DataFrame) -> Iterator[Month]:
+def _follow_drift(baseline: DataFrame, n_baseline: int, incoming: DataFrame) -> Iterator[Month]:
     """Compare each month in turn with the baseline, which a drifted month then replaces.
 
     Which month will be the baseline is not known in advance. So a year's months are all compared
     with each other in one pass, and the chain of baselines is read off afterwards.
     """
-    month = F.col("month_start")
-    baseline, n_baseline, version = history, history.count(), 1
-    if n_baseline == 0:
-        raise NothingToLearn("no archived row has finite numbers")
+    month, version = F.col("month_start"), 1
     month_sizes = count_by(incoming, "month_start")
     for starts in batched(sorted(month_sizes), MONTHS_PER_PASS):
         number = F.array_position(F.lit(list(starts)), month).alias("sample")
@@ -81,7 +78,10 @@ def churn_retrain_on_drift(
     incoming = read_table(spark, data_dir, "new_customers").where(complete)
     incoming = incoming.withColumn("month_start", utc_month("submitted_at"))
     archive, outcomes = (usable(rows, NUMERIC_COLUMNS, "churned") for rows in (history, incoming))
-    months = list(follow_drift(history, incoming))
+    n_history = history.count()
+    if n_history == 0:
+        raise NothingToLearn("no archived row has finite numbers")
+    months = list(_follow_drift(history, n_history, incoming))
 
     def folder(version: int) -> str:
         return f"{output}/models/version_{version}"
@@ -100,7 +100,8 @@ def churn_retrain_on_drift(
 
     trainings = [archive, *(known_after(month) for month in months if month.drifted)]
     versions = [partial(serve, *numbered) for numbered in enumerate(trainings, start=1)]
-    areas = areas_by(union_all(in_parallel(spark, versions)), "month_start")
+    room = room_for_fits(n_history + sum(month.n_rows for month in months))
+    areas = areas_by(union_all(in_parallel(spark, versions, room)), "month_start")
     entries = [(*month, areas.get(month.start), folder(month.version)) for month in months]
     logged = store(local_table(spark, entries, LOG_SCHEMA), f"{output}/version_log", replace=True)
     return logged.drop("model_path")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlab.domain import LOAN_FEATURES
 from churnlab.functions.splits import random_fold
-from churnlab.operators import tuning
+from churnlab.operators import classifiers
 from churnlab.operators.classifiers import (
     BOOSTED,
     FOREST,
@@ -63,7 +63,7 @@ def test_cut_ensembles_score_like_separately_fitted_ones(spark, loans, settings,
 
 @pytest.mark.parametrize("side_by_side_rows", [1, 10**6])
 def test_areas_are_those_of_the_stock_cross_validator(loans, monkeypatch, side_by_side_rows):
-    monkeypatch.setattr(tuning, "SIDE_BY_SIDE_ROWS", side_by_side_rows)
+    monkeypatch.setattr(classifiers, "SIDE_BY_SIDE_ROWS", side_by_side_rows)
     settings = grid(BOOSTED, (1, 2), (1, 2))
     boosted = settings[0].estimator()
     maps = [{boosted.maxIter: s.num_trees, boosted.maxDepth: s.max_depth} for s in settings]
