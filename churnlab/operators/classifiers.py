@@ -24,9 +24,9 @@ FOREST = "forest"
 BOOSTED = "boosted"
 
 # A fit is hundreds of short passes, in which a task with few rows costs more than it saves.
-# A forest has the most to do per row, because it grows all its trees in the same pass.
-MIN_FOREST_ROWS_PER_TASK = 5_000
-MIN_ROWS_PER_TASK = 20_000
+# A linear model has the least to do per row.
+MIN_TREE_ROWS_PER_TASK = 5_000
+MIN_LINEAR_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 # Small fits mostly wait between passes and gain from overlapping. Large ones fill the cluster on
@@ -105,7 +105,7 @@ class TrainingSet:
             raise NothingToLearn("no row has a label of 0 or 1 and finite numbers")
         self.n_rows = n_rows
         self._cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-        spread = rows.repartition(self._tasks(MIN_FOREST_ROWS_PER_TASK))
+        spread = rows.repartition(self._tasks(MIN_TREE_ROWS_PER_TASK))
         vectors = (features.stages.transform(spread) if features else spread).select(
             F.col("features").alias("features", metadata={}),
             F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
@@ -118,9 +118,9 @@ class TrainingSet:
 
     def fit(self, estimator: Estimator) -> Transformer:
         """Fit one estimator, in as many tasks as pay off for its kind."""
-        if isinstance(estimator, RandomForestClassifier):
+        if isinstance(estimator, RandomForestClassifier | GBTClassifier):
             return estimator.fit(self._vectors)
-        return estimator.fit(self._vectors.coalesce(self._tasks(MIN_ROWS_PER_TASK)))
+        return estimator.fit(self._vectors.coalesce(self._tasks(MIN_LINEAR_ROWS_PER_TASK)))
 
     def fit_all(self, estimators: Mapping[str, Estimator]) -> dict[str, Transformer]:
         """Fit several estimators, side by side if there is room."""

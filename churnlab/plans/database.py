@@ -1,8 +1,6 @@
 """Landing data from the bank's relational database."""
 
-import json
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,12 +77,28 @@ def land_table(
 def land_source_tables(spark: SparkSession, data_dir: str, connection: str) -> DataFrame:
     """Copy the four bank tables and the scoring table from the database into the data folder.
 
-    ``connection`` is a JSON file with the fields of ``Database``, which keeps the password off the
-    command line. Tables are copied in turn, so the limit on readers holds for the whole job.
+    ``connection`` is a JSON file with the fields of ``Database``. Tables are copied in turn, so
+    the limit on readers holds for the whole job.
     """
-    database = Database(**json.loads(Path(connection).read_text(encoding="utf-8")))
+    database = Database.from_file(connection)
     sizes = {table: land_table(spark, database, table, data_dir).count() for table in SPLIT_COLUMNS}
     return local_table(spark, sizes.items(), "table_name string, n_rows bigint")
 
 
-JOBS = (land_source_tables,)
+def land_query_result(
+    spark: SparkSession,
+    data_dir: str,
+    connection: str,
+    query: str,
+    table: str,
+    split_by: str | None = None,
+) -> DataFrame:
+    """Have the database evaluate any query, and add its result to the data folder as ``table``.
+
+    ``split_by`` names a whole-number column of the result by which the readers share the work.
+    """
+    database = Database.from_file(connection)
+    return land_query(spark, database, query, f"{data_dir}/{table}.parquet", split_by)
+
+
+JOBS = (land_source_tables, land_query_result)

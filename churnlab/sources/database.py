@@ -1,7 +1,10 @@
 """Reading from a relational database over JDBC."""
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,11 @@ class Database:
     readers: int = 8
     fetch_size: int = 10_000
 
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """Read the fields from a JSON file, which keeps the password off the command line."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
 
 def read_relation(
     spark: SparkSession, database: Database, relation: str, split_by: str | None = None

@@ -138,6 +138,23 @@ def test_the_likelihood_is_flat_at_the_logistic_coefficients(spark, request, dat
     assert fit[0].log_loss == pytest.approx(-np.log(np.where(labels, chances, 1 - chances)).mean())
 
 
+@pytest.mark.parametrize(
+    "distort",
+    [
+        lambda row: {"churned": int(row["age"] > 40)},
+        lambda row: {"total_deposits": 2 * row["balance"]},
+    ],
+    ids=["separable", "collinear"],
+)
+def test_logistic_regression_without_a_single_optimum_still_reports(
+    spark, small_dir, tmp_path, distort
+):
+    rows = [row | distort(row) for row in examples_of(small_dir)]
+    data_dir = write_tables(tmp_path, customer_history=rows)
+    fit = churn_models.churn_logistic_coefficients(spark, data_dir).collect()
+    assert [term.n_rows for term in fit] == [len(rows)] * 6
+
+
 def test_drift_moves_the_baseline_and_the_next_month_gets_a_new_model(
     spark, bank_dir, tmp_path, monkeypatch
 ):

@@ -38,6 +38,14 @@ def test_plans_have_no_cross_join_no_python_and_read_no_memos(spark, small_dir,
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|memo#", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "n_tables"),
+    [("category_chi_square_drift", 2), ("model_lift_deciles", 1), ("model_agreement", 1)],
+)
+def test_branches_of_a_plan_share_one_scan(spark, small_dir, name, n_tables):
+    assert executed_plan(jobs()[name](spark, small_dir)).count("FileScan") == n_tables
+
+
 def test_the_extract_reduces_the_ledger_before_it_is_shuffled(spark, small_dir, configure):
     configure(NO_BROADCAST)
     plan = executed_plan(classic_extract(read_bank(spark, small_dir), RUN_DATE))
