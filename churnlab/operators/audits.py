@@ -11,7 +11,7 @@ from churnlab.domain import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from churnlab.functions.money import DEPOSIT, MONEY, amount_of, money_total
 from churnlab.functions.values import is_finite, total
 from churnlab.operators.extract import BankTables
-from churnlab.operators.frames import melt
+from churnlab.operators.frames import join_lookup, melt
 from churnlab.sources.tables import materialized
 
 
@@ -95,7 +95,7 @@ def input_problems(incoming: DataFrame, training: DataFrame) -> DataFrame:
 
     known = materialized(categories(training, []).distinct())
     # A null matches nothing, so it is left over together with the unseen texts.
-    unmatched = categories(incoming, who).join(known, ["column_name", "category"], "left_anti")
+    unmatched = join_lookup(categories(incoming, who), known, known.columns, "left_anti")
     kind = F.when(F.col("category").isNull(), "null_category").otherwise("unseen_category")
     problems = unmatched.withColumn("problem", kind).unionByName(missing, allowMissingColumns=True)
     return problems.groupBy("column_name", "problem", "category").agg(

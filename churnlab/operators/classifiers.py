@@ -106,11 +106,12 @@ class TrainingSet:
         self.n_rows = n_rows
         self._cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
         spread = rows.repartition(self._tasks(MIN_TREE_ROWS_PER_TASK))
-        vectors = (features.stages.transform(spread) if features else spread).select(
+        ordered = spread.sortWithinPartitions(rows.columns)
+        vectors = (features.stages.transform(ordered) if features else ordered).select(
             F.col("features").alias("features", metadata={}),
             F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
         )
-        self._vectors = checkpointed(vectors.sortWithinPartitions("features", "label"))
+        self._vectors = checkpointed(vectors)
 
     def _tasks(self, min_rows_per_task: int) -> int:
         worthwhile = min(self.n_rows // min_rows_per_task, self._cores)

@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from churnlab.functions.values import category
-from churnlab.operators.frames import category_values, count_by
+from churnlab.operators.frames import MAX_BROADCAST_ROWS, category_values, count_by
 from churnlab.operators.ordering import number_rows
 
 DICTIONARY_SCHEMA = "column_name string, category string, n bigint, idx int, slot int"
 
-# Up to this many categories are sent to every task. More stay in a table and are joined.
-MAX_BROADCAST_CATEGORIES = 100_000
-
 
 def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, category, n)``, with null read as 'unknown'."""
@@ -62,7 +59,7 @@ def _ones_at(slots: Column, size: int) -> Column:
 class DictionaryEncoder(Transformer, MLWritable):
     """A pipeline stage that adds the vector ``one_hot`` by joining a ``category_dictionary``."""
 
-    def __init__(self, dictionary: DataFrame, max_broadcast: int = MAX_BROADCAST_CATEGORIES):
+    def __init__(self, dictionary: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS):
         super().__init__()
         self.dictionary = dictionary
         self._max_broadcast = max_broadcast

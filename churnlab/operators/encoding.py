@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from churnlab.domain import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from churnlab.functions.values import UNKNOWN
 from churnlab.operators.dictionary import (
-    MAX_BROADCAST_CATEGORIES,
     DictionaryEncoder,
     category_counts,
     category_dictionary,
     rank_order,
 )
+from churnlab.operators.frames import MAX_BROADCAST_ROWS
 from churnlab.sources.tables import materialized
 
 
@@ -53,7 +53,7 @@ def fit_encoding(
     rows: DataFrame,
     categories: Sequence[str] = CATEGORY_COLUMNS,
     numbers: Sequence[str] = NUMERIC_COLUMNS,
-    max_broadcast: int = MAX_BROADCAST_CATEGORIES,
+    max_broadcast: int = MAX_BROADCAST_ROWS,
 ) -> Features:
     """The encoding as Spark ML stages, fitted for all columns at once.
 

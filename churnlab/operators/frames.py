@@ -11,6 +11,9 @@ from pyspark.sql.types import NumericType
 from churnlab.functions.values import category, finite
 from churnlab.sources.tables import local_table
 
+# A table of up to this many narrow rows may be sent to every task.
+MAX_BROADCAST_ROWS = 100_000
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of all numeric columns, other than ids."""
@@ -71,13 +74,33 @@ def greatest_per_key(
     return winners.select(*keys, "winner.*", *winners.columns[len(keys) + 1 :])
 
 
-def join_hot_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An equi-join in which adaptive execution can split a hot key over many tasks.
+def join_hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join in which adaptive execution can split a hot key over many tasks.
 
     Spark splits skewed partitions only when both sides come straight from a shuffle and nothing
-    downstream relies on the join's partitioning. An aggregate or another join on the same key
-    breaks that. Null-safe equality hashes the key differently, so this join always gets shuffles
-    of its own. Null keys still match nothing.
+    downstream relies on the join's partitioning. An aggregate or another join on the same keys
+    breaks that. Null-safe equality hashes keys differently, so this join always gets shuffles of
+    its own. Null keys still match nothing.
+    """
+    partners = {key: f"partner_{key}" for key in keys}
+    renamed = right.dropna(subset=list(keys)).withColumnsRenamed(partners)
+    equal = [F.col(key).eqNullSafe(F.col(partner)) for key, partner in partners.items()]
+    return left.join(renamed, equal, how).drop(*partners.values())
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a stored table that is usually small, but not always.
+
+    If a count shows it to be small it is broadcast, which spares ``rows`` their shuffle.
     """
-    partner = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "partner_key")
-    return left.join(partner, F.col(key).eqNullSafe(F.col("partner_key")), how).drop("partner_key")
+    if lookup.count() <= max_broadcast:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_hot_keys(rows, lookup, keys, how)

@@ -90,7 +90,7 @@ def sketch_counts(sketches: DataFrame, keys: Sequence[str], sides: Sequence[str]
 
     The exact statistics then apply to the sketches, whose fixed size needs only one band.
     """
-    stacked = sketches.unpivot(list(keys), list(sides), "side", "points")
-    points = stacked.select(*keys, "side", F.explode("points").alias("value"))
-    counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+    stacked = melt(sketches, {side: F.col(side) for side in sides}, keys)
+    points = stacked.withColumn("value", F.explode("value"))
+    counts = (F.count_if(F.col("column_name") == side).alias(side) for side in sides)
     return with_band(points.groupBy(*keys, "value").agg(*counts), edges=[])

@@ -39,12 +39,7 @@ def store(
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a table in the shared folder that outlives any executor.
-
-    Spark then also knows their size. In a join it broadcasts them if that is within
-    ``spark.sql.autoBroadcastJoinThreshold``, which spares the other side its shuffle, and
-    otherwise shuffles both sides and splits hot keys.
-    """
+    """Compute rows once, into a table in the shared folder that outlives any executor."""
     return store(rows, fresh_folder(rows.sparkSession, "intermediate"))
 
 

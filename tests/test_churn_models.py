@@ -120,9 +120,10 @@ def test_a_single_class_gives_no_areas_and_no_importances(spark, small_dir, tmp_
     assert {row.importance for row in ranking} == {0}
 
 
-def test_training_on_no_rows_is_refused(spark, empty_dir):
+def test_training_on_no_rows_is_refused_and_replaces_nothing(spark, empty_dir, tmp_path):
     with pytest.raises(NothingToLearn):
-        churn_models.churn_model_comparison(spark, empty_dir)
+        churn_models.churn_model_comparison(spark, empty_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("data", ["bank_dir", "awkward_dir"])

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from churnlab.cli import jobs
 from churnlab.domain import RUN_DATE
 from churnlab.operators.extract import classic_extract
-from churnlab.operators.frames import join_hot_key
+from churnlab.operators.frames import join_hot_keys, join_lookup
 from churnlab.plans.extraction import read_bank
-from churnlab.sources.tables import materialized
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -54,7 +53,8 @@ def test_the_extract_reduces_the_ledger_before_it_is_shuffled(spark, small_dir,
     assert "partial_sum" in before_shuffle and "Join" not in before_shuffle
 
 
-def test_a_hot_key_is_split_over_tasks_even_before_an_aggregate(spark, configure):
+@pytest.mark.parametrize(("limit", "strategy"), [(1_000, "BroadcastHashJoin"), (999, "skew=true")])
+def test_a_lookup_is_broadcast_or_else_its_hot_key_is_split(spark, configure, limit, strategy):
     configure(
         NO_BROADCAST
         | {
@@ -62,13 +62,13 @@ def test_a_hot_key_is_split_over_tasks_even_before_an_aggregate(spark, configure
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    variants = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) AS detail")
-    joined = join_hot_key(variants, spark.range(1_000).toDF("key"), "key", "left")
-    assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.sum("detail")))
+    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) AS detail")
+    joined = join_lookup(rows, spark.range(1_000).toDF("key"), ["key"], max_broadcast=limit)
+    assert strategy in executed_plan(joined.groupBy("key").agg(F.sum("detail")))
 
 
-@pytest.mark.parametrize(("n_rows", "is_broadcast"), [(100, True), (100_000, False)])
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, n_rows, is_broadcast):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
-    joined = spark.range(100_000).join(materialized(spark.range(n_rows)), "id", "left_anti")
-    assert ("BroadcastHashJoin" in executed_plan(joined.agg(F.count("*")))) == is_broadcast
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_splitting_hot_keys_does_not_change_a_join(spark, how):
+    keys = ["nullif(id % 3, 0) AS a", "nullif(id % 4, 0) AS b"]
+    left, right = spark.range(24).selectExpr(*keys, "id"), spark.range(8).selectExpr(*keys, "-id")
+    assert_same_rows(join_hot_keys(left, right, ["a", "b"], how), left.join(right, ["a", "b"], how))
