@@ -11,7 +11,7 @@ from churnlab.domain import CATEGORY_COLUMNS
 from churnlab.functions.dates import utc_month
 from churnlab.functions.values import total
 from churnlab.operators.drift import SIDE_COUNTS, population_stability
-from churnlab.operators.frames import category_values, greatest_per_key
+from churnlab.operators.frames import category_values, count_by, greatest_per_key
 from churnlab.operators.scoring import predict, split_scorable
 from churnlab.plans.scoring import EXPERIMENT, PREDICTIONS, model_to_score_with
 from churnlab.sources.files import Folder
@@ -19,7 +19,7 @@ from churnlab.sources.merged_table import MergedTable
 from churnlab.sources.models import SavedChurnModel
 from churnlab.sources.run_log import run_metrics
 from churnlab.sources.schemas import SCHEMAS
-from churnlab.sources.tables import materialized, read_table, store, stream_table
+from churnlab.sources.tables import materialized, read_table, stream_table
 from churnlab.streaming.batches import (
     append_batch,
     batch_writer,
@@ -36,6 +36,7 @@ PREDICTION_TYPES = {
     "probability": "double",
     "prediction": "double",
 }
+MONTHLY_COLUMN = ("month_start", "column_name")
 
 
 def scoring_writer(customers: DataFrame, saved: SavedChurnModel, output: str) -> DataStreamWriter:
@@ -111,6 +112,17 @@ def stream_customer_upsert(
     return waiting_customers_table(spark, output).read()
 
 
+def _add_up_sides(counts: DataFrame) -> DataFrame:
+    sums = (total(side).alias(side) for side in SIDE_COUNTS if side in counts.columns)
+    return counts.groupBy(*MONTHLY_COLUMN, "value").agg(*sums)
+
+
+def category_counts_table(spark: SparkSession, output: str) -> MergedTable:
+    """How often each category arrived in each month."""
+    schema = "month_start date, column_name string, value string, n_current bigint"
+    return MergedTable(spark, f"{output}/category_counts", schema, _add_up_sides)
+
+
 def category_drift_table(spark: SparkSession, output: str) -> MergedTable:
     """The drift of each month and column. Months only grow, so the larger version is the newer."""
     return MergedTable(
@@ -118,39 +130,39 @@ def category_drift_table(spark: SparkSession, output: str) -> MergedTable:
         f"{output}/category_drift",
         "month_start date, column_name string, n_current bigint, n_unseen bigint, psi double, "
         "drifted boolean",
-        lambda rows: greatest_per_key(rows, rows.columns[:2], rows.columns[2:]),
+        lambda rows: greatest_per_key(rows, MONTHLY_COLUMN, rows.columns[len(MONTHLY_COLUMN) :]),
     )
 
 
 def category_drift_writer(
     customers: DataFrame, training: DataFrame, output: str
 ) -> DataStreamWriter:
-    """The query that keeps ``category_drift_table`` current, from a count per category."""
-    cell = ["month_start", "column_name"]
+    """The query that adds to ``category_counts_table`` and keeps ``category_drift_table`` current.
+
+    Only the months that occur in a micro-batch are judged again.
+    """
     known = materialized(
         category_values(training, CATEGORY_COLUMNS)
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n_reference"))
     )
-    arrivals = customers.withColumn("month_start", utc_month("submitted_at"))
-    counts = (
-        category_values(arrivals, CATEGORY_COLUMNS, ["month_start"])
-        .groupBy(*cell, "value")
-        .agg(F.count("*").alias("n_current"))
-    )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        current = store(batch, f"{output}/category_counts", replace=True)
-        expected = known.join(F.broadcast(current.select(*cell).distinct()), "column_name")
-        both = (
-            current.unionByName(expected, allowMissingColumns=True)
-            .groupBy(*cell, "value")
-            .agg(*(total(side).alias(side) for side in SIDE_COUNTS))
-        )
-        report = population_stability(both, cell)
+        months = list(count_by(batch, "month_start"))
+        if not months:
+            return
+        counts = category_counts_table(batch.sparkSession, output)
+        arrived = category_values(batch, CATEGORY_COLUMNS, ["month_start"])
+        counts.merge(str(batch_id), arrived.withColumn("n_current", F.lit(1)))
+
+        current = counts.read().where(F.col("month_start").isin(months))
+        expected = known.withColumn("month_start", F.explode(F.lit(months)))
+        both = _add_up_sides(current.unionByName(expected, allowMissingColumns=True))
+        report = population_stability(both, MONTHLY_COLUMN)
         category_drift_table(batch.sparkSession, output).merge(str(batch_id), report)
 
-    return batch_writer(counts, output, refresh, "complete")
+    dated = customers.select(*CATEGORY_COLUMNS, utc_month("submitted_at").alias("month_start"))
+    return batch_writer(dated, output, refresh)
 
 
 def stream_category_drift(
