@@ -6,13 +6,25 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from churnlab.functions.values import category, finite
 from churnlab.sources.tables import local_table
 
-# A table of up to this many narrow rows may be sent to every task.
+# A table that is within both limits may be sent to every task.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+# What Spark's row format spends on a field, besides the content of a text or an array.
+FIELD_BYTES = 8
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -77,7 +89,7 @@ def greatest_per_key(
 def join_hot_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which adaptive execution can split a hot key over many tasks.
+    """An inner, left or anti equi-join in which adaptive execution can split a hot key.
 
     Spark splits skewed partitions only when both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. An aggregate or another join on the same keys
@@ -90,6 +102,29 @@ def join_hot_keys(
     return left.join(renamed, equal, how).drop(*partners.values())
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes."""
+    if isinstance(kind, StringType | BinaryType):
+        parts = [F.octet_length(value)]
+    elif isinstance(kind, StructType):
+        parts = [_bytes_of(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        parts = [F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)]
+    elif isinstance(kind, MapType):
+        parts = [F.octet_length(F.to_json(value))]
+    else:
+        parts = []
+    return sum(map(F.zeroifnull, parts), F.lit(FIELD_BYTES).cast("long"))
+
+
+def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Measure whether a stored table is small enough, in rows and in bytes, to go to every task."""
+    row_bytes = _bytes_of(F.struct("*"), table.schema)
+    n_rows, n_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return n_rows <= max_rows and n_bytes <= MAX_BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -99,8 +134,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join a stored table that is usually small, but not always.
 
-    If a count shows it to be small it is broadcast, which spares ``rows`` their shuffle.
+    If it measures small it is broadcast, which spares ``rows`` their shuffle.
     """
-    if lookup.count() <= max_broadcast:
+    if fits_broadcast(lookup, max_broadcast):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_hot_keys(rows, lookup, keys, how)

@@ -19,6 +19,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's absolute address, with the scheme of its file system."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the named entry, or the folder itself, is there."""
         return self._system.exists(self._at(name))
@@ -43,13 +47,17 @@ class Folder:
             stream.close()
 
     def publish_json(self, name: str, content: Any) -> None:
+        """Publish a value as a JSON file."""
+        self.publish(name, json.dumps(content).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears under its name whole or not at all."""
         target, draft = self._at(name), self._at(f"_draft-{uuid.uuid4().hex}")
         if self._system.exists(target):
             raise FileExistsError(f"{self.path}/{name}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self._system.mkdirs(target.getParent())
