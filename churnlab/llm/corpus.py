@@ -5,9 +5,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.operators.frames import join_lookup
-from churnlab.sources.tables import materialized
-
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -49,9 +46,3 @@ def lower_ascii(text: Column) -> Column:
 def boxed(docs: DataFrame, *keys: Column) -> DataFrame:
     """``doc_id`` and ``keys`` beside the whole row in the struct ``row``, safe from name clashes."""
     return identified(docs, "doc_id", *keys, F.struct("*").alias("row"))
-
-
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not among ``unwanted``."""
-    ids = materialized(unwanted.select("doc_id"))
-    return join_lookup(boxed(docs), ids, ["doc_id"], "left_anti").select("row.*")
