@@ -1,20 +1,47 @@
 """The corpus operators applied to the tables of a data folder, with digests in place of bulk."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlab.domain import RUN_TIME
+from churnlab.llm.additive_model import AdditiveModel
 from churnlab.llm.chat import format_chats
 from churnlab.llm.chat_digests import chat_digests
 from churnlab.llm.chat_templates import InstructTemplate
 from churnlab.llm.corpus import read_corpus_table
+from churnlab.llm.embedding_dedup import embedding_groups
 from churnlab.llm.exact_dedup import exact_duplicates
 from churnlab.llm.mixing import Recipe, plan_mix
+from churnlab.llm.packing import pack_pieces
+from churnlab.llm.quality import fit_quality_model, score_quality
+from churnlab.llm.simhash import simhash_groups
+from churnlab.llm.substring_dedup import remove_repeated_words
+from churnlab.llm.suffix_dedup import remove_repeated_bytes
+from churnlab.llm.tokens import tokenize_pieces
 from churnlab.llm.warc import page_id_of, read_archives, write_archives
 from churnlab.workspace import fresh_folder
 
 # Sources weigh 5, 2, 1, 5, ... in order of their names, and none goes in more than three times.
 STANDARD_MIX = Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
 
+# The training format: the vocabulary's file, the id that ends a document, and a sequence's length.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+SEQUENCE_TOKENS = 4096
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the third of all documents whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> AdditiveModel:
+    """A quality model fitted on those of the folder's labels that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return fit_quality_model(docs, labels.where(~is_held_out()))
+
 
 def chat_format_report(conversations: DataFrame) -> DataFrame:
     """Format conversations with the instruct template and digest what is read back from them."""
@@ -22,11 +49,38 @@ def chat_format_report(conversations: DataFrame) -> DataFrame:
     return chat_digests(format_chats(conversations, template), template)
 
 
+def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize and pack documents, and give every piece's place and a CRC-32 of its ids.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenize_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and its group of near copies."""
+    return simhash_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document which document stays for its text, and how many share that text."""
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels and score every document, marking the held-out ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = score_quality(docs, quality_model(spark, docs, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences, and say where each piece lies."""
+    return packing_report(read_corpus_table(spark, data_dir, "documents"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages, storing repeated payloads once, and list what the archives hold."""
     folder = output or fresh_folder(spark, "archives")
@@ -40,6 +94,28 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding its number of near copies and its group."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the strings of 50 bytes that earlier documents have, and digest what is left."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the standard mix takes from every document."""
     return plan_mix(read_corpus_table(spark, data_dir, "documents"), STANDARD_MIX)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the runs of 50 words that earlier documents have, and digest what is left."""
+    cleaned = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
