@@ -6,13 +6,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from churnlab import plans, streaming
 from churnlab.session import build_session
 from churnlab.sources.tables import store
+from churnlab.workspace import scratch_space
 
 # How to read an option, by the type of the job's parameter. Other types are for Python callers.
 PARSERS = {
@@ -20,7 +21,9 @@ PARSERS = {
     str | None: str,
     int: int,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
 }
 
 
@@ -35,7 +38,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with its docstring as help and its parameters as options."""
+    """One subcommand per job, with its docstring as help and its parameters as options.
+
+    A job runs as of now, in UTC, unless it is given a date or a time.
+    """
+    now = datetime.now(UTC)
+    clock = {"run_date": now.date(), "run_time": now}
     parser = argparse.ArgumentParser("churnlab", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -48,12 +56,13 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.annotation in PARSERS:
                 is_required = parameter.default is parameter.empty
+                default = "now" if parameter.name in clock else parameter.default
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     type=PARSERS[parameter.annotation],
                     required=is_required,
-                    default=argparse.SUPPRESS,
-                    help=None if is_required else f"default: {parameter.default}",
+                    default=clock.get(parameter.name, argparse.SUPPRESS),
+                    help=None if is_required else f"default: {default}",
                 )
     return parser
 
@@ -64,5 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_as = options.pop("job"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("churnlab").setLevel(logging.INFO)
-    result = job(build_session(f"churnlab {job.__name__}"), **options)
-    (store(result, save_as) if save_as else result).show(30, truncate=40)
+    spark = build_session(f"churnlab {job.__name__}")
+    with scratch_space(spark):
+        result = job(spark, **options)
+        (store(result, save_as) if save_as else result).show(30, truncate=40)

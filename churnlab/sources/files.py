@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -63,3 +64,39 @@ class Folder:
         self._system.mkdirs(target.getParent())
         if not self._system.rename(draft, target):
             raise OSError(f"could not publish {self.path}/{name}")
+
+
+class Journal:
+    """Numbered JSON entries from 0, for one writer at a time. The last is the current state.
+
+    The folder is never listed, so the cost of finding the end grows only with its logarithm.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def __len__(self) -> int:
+        def is_unused(number: int) -> bool:
+            return not self._folder.exists(self._name(number))
+
+        bound = 1
+        while not is_unused(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_unused)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
+
+    def entry(self, number: int) -> Any:
+        """The content of one entry."""
+        return self._folder.read_json(self._name(number))
+
+    def last(self) -> Any:
+        """The content of the newest entry, or None if there is none."""
+        length = len(self)
+        return self.entry(length - 1) if length else None
+
+    def append(self, content: Any) -> None:
+        """Publish the next entry, whole or not at all."""
+        self._folder.publish_json(self._name(len(self)), content)

@@ -2,12 +2,12 @@
 
 import uuid
 from collections.abc import Callable
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnlab.sources.files import Folder
+from churnlab.sources.files import Folder, Journal
 from churnlab.sources.tables import local_table
 
 
@@ -20,7 +20,7 @@ class MergedTable:
     A merge writes one new part and then publishes a commit file that names the live parts. Until
     then readers see the previous state, and a merge that stops halfway has changed nothing. Parts
     of similar size are combined as merges go by, so a small delivery never rewrites a large table
-    and the number of live parts stays logarithmic.
+    and the number of live parts stays logarithmic. Merging and reading list no past commits.
     """
 
     def __init__(
@@ -32,56 +32,69 @@ class MergedTable:
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._commits = Journal(spark, f"{path}/commits")
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
 
     def applied(self) -> list[str]:
         """The names of the merged deliveries, oldest first."""
-        return [_delivery_of(commit) for commit in self._folder.names("commits")]
-
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The table after its last finished merge, or after that of the delivery ``as_of``."""
-        commits = self._folder.names("commits")
-        if as_of is not None:
-            commits = [commit for commit in commits if _delivery_of(commit) == as_of]
-            if not commits:
-                raise LookupError(f"{self._folder.path} has not taken the delivery {as_of!r}")
-        parts = self._live_parts(commits)
-        if not parts:
+        return [self._commits.entry(number)["delivery"] for number in range(len(self._commits))]
+
+    def read(self, as_of: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table after its last finished merge, or after that of the delivery ``as_of``.
+
+        With a frame of ``keys``, only their rows are combined and returned.
+        """
+        commit = self._commits.last()
+        if as_of is not None and not (commit := self._commit_of(as_of, commit)):
+            raise LookupError(f"{self._folder.path} has not taken the delivery {as_of!r}")
+        if not commit:
             return local_table(self._spark, [], self._schema.toDDL())
-        rows = self._scan(parts)
-        return rows if len(parts) == 1 else self._combine(rows).to(self._schema)
+        rows = self._scan(commit["parts"])
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (rows if len(commit["parts"]) == 1 else self._combine(rows)).to(self._schema)
 
     def merge(self, delivery: str, rows: DataFrame) -> bool:
         """Insert new keys and update known ones. False if the delivery was merged before.
 
         Columns that the rows lack are null.
         """
-        commits = self._folder.names("commits")
-        if delivery in map(_delivery_of, commits):
+        head = self._commits.last()
+        if self._commit_of(delivery, head):
             return False
-        kept, absorbed = _split_off_crowded(self._live_parts(commits))
+        # Every commit but the newest can be found by its delivery's name.
+        if head and not self._folder.exists(_receipt(head["delivery"])):
+            self._folder.publish_json(_receipt(head["delivery"]), head)
+        kept, absorbed = _split_off_crowded(head["parts"] if head else [])
         changes = rows.to(self._schema)
         if absorbed:
             changes = changes.unionByName(self._scan(absorbed))
         name = f"parts/{uuid.uuid4().hex}"
         self._combine(changes).to(self._schema).write.parquet(f"{self._folder.path}/{name}")
-        self._folder.publish_json(
-            f"commits/{len(commits):010d}-{quote(delivery, safe='')}.json",
-            [*kept, {"name": name, "bytes": self._folder.size(name)}],
-        )
+        part = {"name": name, "bytes": self._folder.size(name)}
+        self._commits.append({"delivery": delivery, "parts": [*kept, part]})
         return True
 
-    def _live_parts(self, commits: list[str]) -> list[dict]:
-        return self._folder.read_json(f"commits/{commits[-1]}") if commits else []
+    def superseded(self) -> list[str]:
+        """The folders that only earlier states need. They may be expired while no merge runs."""
+        live = {part["name"] for part in (self._commits.last() or {"parts": []})["parts"]}
+        stored = (f"parts/{name}" for name in self._folder.names("parts"))
+        return [f"{self._folder.path}/{name}" for name in stored if name not in live]
+
+    def _commit_of(self, delivery: str, head: dict | None) -> dict | None:
+        if head and head["delivery"] == delivery:
+            return head
+        receipt = _receipt(delivery)
+        return self._folder.read_json(receipt) if self._folder.exists(receipt) else None
 
     def _scan(self, parts: list[dict]) -> DataFrame:
         paths = [f"{self._folder.path}/{part['name']}" for part in parts]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-def _delivery_of(commit: str) -> str:
-    return unquote(commit.removesuffix(".json").partition("-")[2])
+def _receipt(delivery: str) -> str:
+    return f"deliveries/of-{quote(delivery, safe='')}.json"
 
 
 def _split_off_crowded(parts: list[dict]) -> tuple[list[dict], list[dict]]:

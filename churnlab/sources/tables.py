@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from churnlab.sources.schemas import SCHEMAS
-from churnlab.workspace import fresh_folder
+from churnlab.workspace import intermediate_folder
 
 # Input per micro-batch; a larger backlog is worked off in several.
 BYTES_PER_BATCH = 64 * 2**30
@@ -40,7 +40,7 @@ def store(
 
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a table in the shared folder that outlives any executor."""
-    return store(rows, fresh_folder(rows.sparkSession, "intermediate"))
+    return store(rows, intermediate_folder(rows.sparkSession))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
 
+# The folders of the open ``scratch_space`` blocks, innermost last.
+_scratch_folders: list[str] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -33,6 +36,31 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """An unused path for rows that nothing needs once the job's result has been used."""
+    if _scratch_folders:
+        return f"{_scratch_folders[-1]}/{uuid.uuid4().hex}"
+    return fresh_folder(spark, "intermediate")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put this process's intermediate tables into a new folder, and remove it after the block.
+
+    Results may still read those tables, so they must be stored or collected within the block.
+    """
+    folder = fresh_folder(spark, "scratch")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    system.mkdirs(path)
+    _scratch_folders.append(folder)
+    try:
+        yield
+    finally:
+        _scratch_folders.remove(folder)
+        system.delete(path, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Pin rows in the shared folder, with their partitions and their order within each."""
     context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)

@@ -1,6 +1,6 @@
 """The command line, the shared folder, and running actions side by side."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +8,9 @@ from types import SimpleNamespace
 import pytest
 
 from churnlab import cli
-from churnlab.workspace import checkpointed, fresh_folder, in_parallel, shared_root
+from churnlab.sources.files import Folder
+from churnlab.sources.tables import materialized
+from churnlab.workspace import checkpointed, fresh_folder, in_parallel, scratch_space, shared_root
 
 
 def test_every_job_has_help(capsys):
@@ -25,6 +27,21 @@ def test_options_are_parsed_by_the_type_of_their_parameter():
     assert (options.run_date, options.months) == (date(2024, 1, 31), 2)
 
 
+def test_commands_run_as_of_now_by_default():
+    started = datetime.now(UTC)
+    parser = cli.build_parser()
+    assert started.date() <= parser.parse_args(["churn_extract", "in"]).run_date
+    assert started <= parser.parse_args(["churn_batch_scoring", "in"]).run_time <= datetime.now(UTC)
+
+
+def test_a_scratch_space_takes_only_its_own_tables_with_it(spark):
+    earlier = materialized(spark.range(3))
+    with scratch_space(spark):
+        file = Folder(spark, materialized(earlier).inputFiles()[0])
+        assert file.exists()
+    assert not file.exists() and earlier.count() == 3
+
+
 def test_a_job_shows_and_saves_its_result(spark, small_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     cli.main(["model_auc", small_dir, "--save-as", str(tmp_path / "areas")])
