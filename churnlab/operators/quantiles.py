@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.functions.sketches import SKETCH_ACCURACY
 from churnlab.functions.values import finite
 from churnlab.operators.frames import melt, numeric_values
 from churnlab.operators.ordering import BAND, band_edges, with_band
@@ -13,6 +12,8 @@ from churnlab.operators.ordering import BAND, band_edges, with_band
 DECILES = range(10, 100, 10)
 # The finer the bands, the fewer values have to be sorted to find a percentile.
 SELECTION_BANDS = 250
+# A KLL sketch of this size misplaces a rank by under 0.1 % of its rows, 99 times in 100.
+KLL_SIZE = 4096
 
 
 def exact_percentiles(
@@ -73,16 +74,23 @@ def decile_bins(
 def approximate_percentiles(
     rows: DataFrame, keys: Sequence[str], column: str, percentiles: Sequence[int]
 ) -> DataFrame:
-    """Per key and percentile, an observed value of nearly that rank. Only sketches are shuffled."""
-    levels = [percentile / 100 for percentile in percentiles]
+    """Per key and percentile, an observed value of nearly that rank. Only sketches are shuffled.
+
+    The column holds decimals of up to 18 digits. They are sketched as whole numbers of their
+    smallest unit, because a double would not keep them apart.
+    """
+    kind = rows.schema[column].dataType
+    per_unit = F.lit(10**kind.scale)
     sketched = rows.groupBy(*keys).agg(
         F.count(column).alias("n"),
-        F.percentile_approx(column, levels, SKETCH_ACCURACY).alias("estimates"),
-    )
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
-    return sketched.select(*keys, "n", F.explode(by_percentile).alias("percentile", column)).select(
-        *keys, "percentile", "n", column
+        F.kll_sketch_agg_bigint((F.col(column) * per_unit).cast("long"), KLL_SIZE).alias("sketch"),
     )
+    levels = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", levels)
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), estimates))
+    value = (F.col("units").cast("decimal(18,0)") / per_unit).cast(kind)
+    long = sketched.select(*keys, "n", by_percentile.alias("percentile", "units"))
+    return long.select(*keys, "percentile", "n", value.alias(column))
 
 
 def sketch_counts(sketches: DataFrame, keys: Sequence[str], sides: Sequence[str]) -> DataFrame:
