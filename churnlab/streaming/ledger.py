@@ -1,5 +1,6 @@
 """Jobs on the transaction feed, which redelivers rows and delivers others very late."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from churnlab.domain import RUN_DATE, SILENT_MONTHS
-from churnlab.functions.dates import utc_date, utc_month
+from churnlab.functions.dates import utc_date
 from churnlab.functions.values import total
-from churnlab.operators.frames import count_by, greatest_per_key
+from churnlab.operators.frames import greatest_per_key
 from churnlab.operators.ledger import (
     ACTIVITY_SCHEMA,
     ACTIVITY_TYPES,
@@ -19,35 +20,29 @@ from churnlab.operators.ledger import (
 )
 from churnlab.sources.merged_table import MergedTable
 from churnlab.sources.tables import read_table, stream_table
-from churnlab.streaming.batches import (
-    append_batch,
-    batch_writer,
-    catch_up,
-    read_batches,
-    upsert_writer,
-)
-from churnlab.workspace import fresh_folder
+from churnlab.streaming.batches import append_batch, batch_writer, catch_up, upsert_writer
+from churnlab.workspace import cached, fresh_folder
 
 # A transaction is late if it was received more than this long after it was booked.
 LATE_AFTER = timedelta(hours=72)
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
-    """The batch's transactions that no earlier batch held, each once.
+def first_deliveries_writer(
+    transactions: DataFrame, output: str, handle: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """A query that passes on each transaction once, however long after it a repeat arrives.
 
-    They are remembered in the table ``seen``, partitioned by the month of first receipt. A repeat
-    carries the original's receipt time, so however long after it arrives, only the months that
-    occur in the batch have to be searched.
+    The ids seen so far are the query's state, which is looked up by key, so a batch costs the same
+    however long the feed has run. There is no watermark, because that would drop late rows.
     """
-    path, month = f"{output}/seen", "received_month"
-    arrived = batch.withColumn(month, utc_month("received_at"))
-    fresh = arrived.distinct()
-    if batch_id > 0:
-        seen = read_batches(batch.sparkSession, path, f"transaction_id bigint, {month} date")
-        same_months = F.col(month).isin(list(count_by(arrived, month)))
-        earlier = seen.where((F.col("micro_batch") < batch_id) & same_months)
-        fresh = fresh.join(earlier, "transaction_id", "left_anti")
-    return append_batch(fresh, path, batch_id, [month])
+
+    def handle_whole(batch: DataFrame, batch_id: int) -> None:
+        # The state must take in every batch once, whether the handler reads it twice or not at all.
+        with cached(batch):
+            batch.count()
+            handle(batch, batch_id)
+
+    return batch_writer(transactions.dropDuplicates(["transaction_id"]), output, handle_whole)
 
 
 def customer_activity_table(spark: SparkSession, output: str) -> MergedTable:
@@ -70,12 +65,12 @@ def customer_activity_writer(
     """The query that adds each new transaction to its customer in ``customer_activity_table``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        activity = as_activity(first_deliveries(batch, batch_id, output), "account_id", "booked_at")
+        activity = as_activity(batch, "account_id", "booked_at")
         by_account = activity_by(activity, ["account_id"], _last_booking("booked_at"))
         changes = by_account.join(account_owners(accounts), "account_id")
         customer_activity_table(batch.sparkSession, output).merge(str(batch_id), changes)
 
-    return batch_writer(transactions.drop("memo"), output, merge)
+    return first_deliveries_writer(transactions.drop("memo"), output, merge)
 
 
 def stream_customer_activity(
@@ -107,11 +102,9 @@ def cash_flow_writer(transactions: DataFrame, output: str) -> DataStreamWriter:
     goes_aside = F.col("booked_at").isNull() | is_late
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, batch_id, output)
-        aside = fresh.where(goes_aside).select(transactions.columns)
-        append_batch(aside, f"{output}/late_or_undated", batch_id)
+        append_batch(batch.where(goes_aside), f"{output}/late_or_undated", batch_id)
         dated = as_activity(
-            fresh.where(F.col("booked_at").isNotNull()),
+            batch.where(F.col("booked_at").isNotNull()),
             utc_date("booked_at").alias("booking_day"),
             is_late.cast("int").alias("n_late"),
         )
@@ -120,7 +113,7 @@ def cash_flow_writer(transactions: DataFrame, output: str) -> DataStreamWriter:
 
     # Memos can be long, and only the side table has a use for them.
     slim = transactions.withColumn("memo", F.when(goes_aside, F.col("memo")))
-    return batch_writer(slim, output, merge)
+    return first_deliveries_writer(slim, output, merge)
 
 
 def stream_daily_cash_flow(

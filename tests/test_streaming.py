@@ -8,11 +8,16 @@ from pyspark.errors import StreamingQueryException
 
 from churnlab.cli import jobs
 from churnlab.sources.files import Folder
-from churnlab.sources.tables import stream_table
+from churnlab.sources.tables import read_table, stream_table
 from churnlab.streaming.batches import catch_up
 from churnlab.streaming.card_files import stream_card_file_ingest
 from churnlab.streaming.customers import waiting_customers_table, waiting_customers_writer
-from churnlab.streaming.ledger import stream_daily_cash_flow, stream_dormant_accounts
+from churnlab.streaming.ledger import (
+    customer_activity_table,
+    customer_activity_writer,
+    stream_daily_cash_flow,
+    stream_dormant_accounts,
+)
 from tests.feeds import Feed, forget_last_commit
 from tests.support import EXPECTED_SQL, arrow_table, assert_same_rows, duck, instant, table_rows
 
@@ -41,6 +46,26 @@ def test_shuffled_and_replayed_input_gives_the_batch_result(spark, tmp_path, nam
             forget_last_commit(output)
 
 
+def test_late_batches_touch_no_more_rows_than_early_ones(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    feed, output = Feed(tmp_path / "in", "bank_transactions", n_files=20), str(tmp_path / "out")
+    transactions = stream_table(spark, feed.data_dir, "bank_transactions", bytes_per_batch=1)
+    accounts, batches = read_table(spark, feed.data_dir, "bank_accounts"), []
+    for step in feed:
+        if step in (9, 19):
+            writer = customer_activity_writer(transactions, accounts, output)
+            query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+            batches += query.recentProgress
+
+    expected = duck(feed.data_dir, EXPECTED_SQL["stream_customer_activity"])
+    assert_same_rows(customer_activity_table(spark, output).read(), expected)
+    assert [batch.numInputRows for batch in batches] == [36] * 20
+    first, *_, last = (batch.stateOperators[0] for batch in batches)
+    assert last.numRowsUpdated < first.numRowsUpdated <= 36 and last.numRowsTotal == 600
+    assert Folder(spark, output).names() == ["customer_activity", "progress"]
+
+
 def test_a_batch_that_fails_halfway_is_completed_on_restart(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("storage went away")
