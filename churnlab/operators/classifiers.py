@@ -1,14 +1,20 @@
 """Fitting and applying Spark ML classifiers."""
 
 import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +29,9 @@ LOGISTIC = "logistic"
 FOREST = "forest"
 BOOSTED = "boosted"
 
-# A fit is hundreds of short passes, in which a task with few rows costs more than it saves.
-# A linear model has the least to do per row.
-MIN_TREE_ROWS_PER_TASK = 5_000
-MIN_LINEAR_ROWS_PER_TASK = 20_000
+# A fit is hundreds of short passes, in which a task with few rows costs more than it saves. So tasks
+# start at this size, and then grow in number and in size alike until they reach the largest size.
+MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 # Small fits mostly wait between passes and gain from overlapping. Large ones fill the cluster on
@@ -82,46 +87,38 @@ def usable(rows: DataFrame, numbers: Sequence[str], outcome: str) -> DataFrame:
 
 
 def room_for_fits(n_rows: int) -> int:
-    """How many fits on so many rows each should run side by side."""
+    """How many fits on so many rows each should run side by side. No model depends on it."""
     return min(max(1, SIDE_BY_SIDE_ROWS // max(1, n_rows)), MAX_CONCURRENT_ACTIONS)
 
 
+def training_tasks(n_rows: int) -> int:
+    """The number of partitions of a training set."""
+    return max(math.isqrt(n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 class TrainingSet:
     """Evenly partitioned ``(features, label)`` rows, on which any number of models can be fitted.
 
-    Trees draw their samples by position, so the rows are sorted and checkpointed: a task that is
-    repeated after losing an executor meets them in the same order. Without ``features`` the rows
-    must hold their vectors already. ``concurrent_fits`` says how many fits share the cluster.
+    Trees draw their samples by partition and position. Both follow from the column ``key`` and the
+    number of rows alone, so a model does not depend on cores, files or repeated tasks. Without
+    ``features`` the rows must hold their vectors already.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        n_rows: int,
-        features: Features | None = None,
-        concurrent_fits: int = 1,
-    ):
+    def __init__(self, rows: DataFrame, key: str, n_rows: int, features: Features | None = None):
         if n_rows == 0:
             raise NothingToLearn("no row has a label of 0 or 1 and finite numbers")
         self.n_rows = n_rows
-        self._cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-        spread = rows.repartition(self._tasks(MIN_TREE_ROWS_PER_TASK))
-        ordered = spread.sortWithinPartitions(rows.columns)
-        vectors = (features.stages.transform(ordered) if features else ordered).select(
+        encoded = features.stages.transform(rows) if features else rows
+        spread = encoded.select(key, "features", "label").repartition(training_tasks(n_rows), key)
+        vectors = spread.sortWithinPartitions(spread.columns).select(
             F.col("features").alias("features", metadata={}),
             F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
         )
         self._vectors = checkpointed(vectors)
 
-    def _tasks(self, min_rows_per_task: int) -> int:
-        worthwhile = min(self.n_rows // min_rows_per_task, self._cores)
-        return max(worthwhile, math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
-
     def fit(self, estimator: Estimator) -> Transformer:
-        """Fit one estimator, in as many tasks as pay off for its kind."""
-        if isinstance(estimator, RandomForestClassifier | GBTClassifier):
-            return estimator.fit(self._vectors)
-        return estimator.fit(self._vectors.coalesce(self._tasks(MIN_LINEAR_ROWS_PER_TASK)))
+        """Fit one estimator."""
+        return estimator.fit(self._vectors)
 
     def fit_all(self, estimators: Mapping[str, Estimator]) -> dict[str, Transformer]:
         """Fit several estimators, side by side if there is room."""
@@ -138,6 +135,27 @@ def with_probabilities(rows: DataFrame, models: Mapping[str, Transformer]) -> Da
     return rows
 
 
+def with_null_probabilities(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The columns of ``with_probabilities`` where there is no model."""
+    return rows.withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
+
+
+def with_staged_probabilities(
+    rows: DataFrame, model: GBTClassificationModel, stops: Mapping[str, int]
+) -> DataFrame:
+    """Add one column per stop, with the probability of class 1 after so many boosted trees.
+
+    Boosting never looks ahead, so that is what a model fitted with fewer trees would give.
+    """
+    staged, margin = rows.withColumn("margin", F.lit(0.0)), F.col("margin")
+    for n_trees, (tree, weight) in enumerate(zip(model.trees, model.treeWeights, strict=True), 1):
+        added = margin + weight * F.col("prediction")
+        staged = tree.transform(staged).withColumn("margin", added).drop("prediction")
+        reached = (name for name, stop in stops.items() if stop == n_trees)
+        staged = staged.withColumns(dict.fromkeys(reached, 1 / (1 + F.exp(-2 * margin))))
+    return staged.drop("margin")
+
+
 def model_areas(rows: DataFrame, models: Mapping[str, Transformer]) -> dict[str, float | None]:
     """Each model's exact area under the ROC curve on labelled rows; None if they lack a class."""
     scored = materialized(with_probabilities(rows, models).select("label", *models))
@@ -145,12 +163,13 @@ def model_areas(rows: DataFrame, models: Mapping[str, Transformer]) -> dict[str,
     return dict.fromkeys(models) | areas_by(long, "model")
 
 
-def importances(model: Transformer, slot_names: Sequence[str]) -> Counter:
+def importances(model: Transformer, widths: Mapping[str, int]) -> dict[str, float]:
     """Each input's share of a tree model's impurity reduction, summed over its slots."""
-    shares = Counter()
-    for name, share in zip(slot_names, model.featureImportances.toArray().tolist(), strict=True):
-        shares[name] += share
-    return shares
+    shares = model.featureImportances
+    slots = shares.indices if isinstance(shares, SparseVector) else np.arange(len(shares))
+    inputs = np.searchsorted(np.cumsum(list(widths.values())), slots, side="right")
+    summed = np.bincount(inputs, shares.values, len(widths))
+    return dict(zip(widths, map(float, summed), strict=True))
 
 
 def importance_ranking(spark: SparkSession, shares: Mapping[str, float], n_rows: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from churnlab.functions.values import category
-from churnlab.operators.frames import MAX_BROADCAST_ROWS, category_values, count_by
+from churnlab.operators.frames import MAX_BROADCAST_ROWS, category_values, count_by, join_lookup
 from churnlab.operators.ordering import number_rows
 
 DICTIONARY_SCHEMA = "column_name string, category string, n bigint, idx int, slot int"
@@ -72,19 +72,18 @@ class DictionaryEncoder(Transformer, MLWritable):
     def with_slots(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_slot`` for each column, and ``n_unseen``.
 
-        Rows are shuffled only for a column that has too many categories to broadcast.
+        Rows are shuffled only for a column whose categories are too many or too long to broadcast.
         """
         encoded = rows.withColumn("n_unseen", F.lit(0))
         for name in columns:
             entries = self.dictionary.where(F.col("column_name") == name).select(
-                F.col("category").alias("known"), F.col("slot").alias(f"{name}_slot")
+                "category", F.lit(True).alias("known"), F.col("slot").alias(f"{name}_slot")
             )
-            if self.n_slots(name) < self._max_broadcast:
-                entries = F.broadcast(entries)
+            keyed = encoded.withColumn("category", category(name))
             encoded = (
-                encoded.join(entries, category(name) == F.col("known"), "left")
+                join_lookup(keyed, entries, ["category"], "left", self._max_broadcast)
                 .withColumn("n_unseen", F.col("n_unseen") + F.col("known").isNull().cast("int"))
-                .drop("known")
+                .drop("category", "known")
             )
         return encoded
 

@@ -1,6 +1,6 @@
 """Turning rows into feature vectors: the slots of the category dictionary, then the numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
@@ -19,19 +19,22 @@ from churnlab.operators.dictionary import (
 from churnlab.operators.frames import MAX_BROADCAST_ROWS
 from churnlab.sources.tables import materialized
 
+# A model holds its vocabulary only if no category is longer than this.
+MAX_HELD_CATEGORY_BYTES = 512
+
 
 @dataclass(frozen=True)
 class Features:
-    """Fitted stages that add the vector column ``features``, and what each slot stands for."""
+    """Fitted stages that add the vector ``features``, and how many slots each input takes in it."""
 
     stages: PipelineModel
-    slot_names: Sequence[str]
+    widths: Mapping[str, int]
 
 
 def plain_features(numbers: Sequence[str]) -> Features:
     """Numeric columns as they are."""
     assembler = VectorAssembler(inputCols=list(numbers), outputCol="features")
-    return Features(PipelineModel([assembler]), numbers)
+    return Features(PipelineModel([assembler]), dict.fromkeys(numbers, 1))
 
 
 def _vocabulary_stages(slots: Sequence[tuple[str, str]]) -> list[Transformer]:
@@ -57,24 +60,25 @@ def fit_encoding(
 ) -> Features:
     """The encoding as Spark ML stages, fitted for all columns at once.
 
-    Up to ``max_broadcast`` categories the model holds its vocabulary; beyond, it joins a table.
-    The vectors are the same either way. A constant column takes no slot.
+    Up to ``max_broadcast`` short categories the model holds its vocabulary; otherwise it joins a
+    table. The vectors are the same either way. A constant column takes no slot.
     """
-    ranked = category_counts(rows, categories).orderBy(*rank_order()).take(max_broadcast + 1)
-    if len(ranked) > max_broadcast:
+    if_short = F.when(F.octet_length("category") <= MAX_HELD_CATEGORY_BYTES, F.col("category"))
+    in_order = category_counts(rows, categories).orderBy(*rank_order())
+    ranked = in_order.select("column_name", if_short).take(max_broadcast + 1)
+    if len(ranked) > max_broadcast or any(text is None for _, text in ranked):
         dictionary = materialized(category_dictionary(rows, categories))
         encoder = DictionaryEncoder(dictionary, max_broadcast)
-        slot_names = [name for name in categories for _ in range(encoder.n_slots(name))]
-        one_hot = [encoder]
+        widths, one_hot = {name: encoder.n_slots(name) for name in categories}, [encoder]
     else:
-        by_column = ([row[:2] for row in ranked if row.column_name == name] for name in categories)
-        slots = [slot for column in by_column for slot in column[:-1]]
-        if not slots:
-            return plain_features(numbers)
-        slot_names = [name for name, _ in slots]
-        one_hot = _vocabulary_stages(slots)
+        kept = {name: [tuple(row) for row in ranked if row[0] == name][:-1] for name in categories}
+        slots = [slot for column in kept.values() for slot in column]
+        widths = {name: len(column) for name, column in kept.items()}
+        one_hot = _vocabulary_stages(slots) if slots else []
     assembler = VectorAssembler(inputCols=["one_hot", *numbers], outputCol="features")
-    return Features(PipelineModel([*one_hot, assembler]), [*slot_names, *numbers])
+    has_slots = any(widths.values())
+    stages = PipelineModel([*one_hot, assembler]) if has_slots else plain_features(numbers).stages
+    return Features(stages, widths | dict.fromkeys(numbers, 1))
 
 
 def nonzero_slots(vectors: DataFrame) -> DataFrame:

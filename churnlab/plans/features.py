@@ -19,6 +19,7 @@ from churnlab.operators.classifiers import usable
 from churnlab.operators.components import fit_components, scale_to_unit_deviation
 from churnlab.operators.dictionary import DictionaryEncoder, category_dictionary
 from churnlab.operators.encoding import fit_encoding, nonzero_slots
+from churnlab.plans.extraction import labelled_customers
 from churnlab.sources.models import save_model
 from churnlab.sources.tables import local_table, read_table, store
 from churnlab.workspace import fresh_folder, in_parallel
@@ -65,11 +66,14 @@ def prepare_sets(customers: DataFrame, output: str) -> DataFrame:
 
 
 def churn_feature_preparation(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, extract: str | None = None
 ) -> DataFrame:
-    """Encode and split the labelled customers, store both sets, and list their non-zero slots."""
+    """Encode and split the labelled customers, store both sets, and list their non-zero slots.
+
+    ``extract`` is the output folder of a ``churn_extract`` to prepare instead of the archive.
+    """
     output = output or fresh_folder(spark, "churn_feature_preparation")
-    sets = prepare_sets(read_table(spark, data_dir, "customer_history"), output)
+    sets = prepare_sets(labelled_customers(spark, data_dir, extract), output)
     return nonzero_slots(sets).select("record_id", "slot", "slot_value", "label", "side")
 
 

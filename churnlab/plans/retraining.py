@@ -16,8 +16,8 @@ from churnlab.operators.classifiers import NothingToLearn, room_for_fits, usable
 from churnlab.operators.drift import KS_LIMIT, ks_between_samples
 from churnlab.operators.evaluation import areas_by
 from churnlab.operators.frames import count_by, union_all
-from churnlab.plans.churn_models import fit_churn_forest
-from churnlab.plans.scoring import save_churn_model
+from churnlab.plans.churn_models import KEY, fit_churn_forest
+from churnlab.sources.models import SavedChurnModel
 from churnlab.sources.tables import local_table, materialized, read_table, store
 from churnlab.workspace import fresh_folder, in_parallel
 
@@ -88,7 +88,8 @@ def churn_retrain_on_drift(
 
     def serve(version: int, training: DataFrame) -> DataFrame:
         model = fit_churn_forest(training)
-        save_churn_model(spark, model, folder(version))
+        saved = SavedChurnModel(f"{folder(version)}/encoding", f"{folder(version)}/classifier")
+        saved.save(spark, *model.stages)
         starts = [month.start for month in months if month.version == version]
         served = outcomes.where(F.col("month_start").isin(starts))
         scored = with_probabilities(served, {"probability": model})
@@ -96,7 +97,8 @@ def churn_retrain_on_drift(
 
     def known_after(month: Month) -> DataFrame:
         recent = outcomes.where(F.col("month_start") <= month.start)
-        return archive.unionByName(recent, allowMissingColumns=True)
+        keyed = recent.withColumn(KEY, F.xxhash64(*recent.columns))
+        return archive.unionByName(keyed, allowMissingColumns=True)
 
     trainings = [archive, *(known_after(month) for month in months if month.drifted)]
     versions = [partial(serve, *numbered) for numbered in enumerate(trainings, start=1)]

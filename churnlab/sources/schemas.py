@@ -33,6 +33,7 @@ SCHEMAS = {
         "pub_rec int, total_acc int, defaulted int"
     ),
     "card_csv_lines": "file_name string, line_no bigint, raw_line string",
+    "card_export_lines": "file_id bigint, line_no bigint, raw_line string",
     "loans": (
         "loan_id bigint, credit_score bigint, income bigint, employment_years bigint, "
         "debt_ratio double, loan_amount bigint, defaulted bigint"

@@ -13,7 +13,7 @@ from churnlab.functions.values import total
 from churnlab.operators.drift import SIDE_COUNTS, population_stability
 from churnlab.operators.frames import category_values, count_by, greatest_per_key
 from churnlab.operators.scoring import predict, split_scorable
-from churnlab.plans.scoring import EXPERIMENT, PREDICTIONS, model_to_score_with
+from churnlab.plans.scoring import EXPERIMENT, PREDICTIONS, RUN_LOG, model_to_score_with
 from churnlab.sources.files import Folder
 from churnlab.sources.merged_table import MergedTable
 from churnlab.sources.models import SavedChurnModel
@@ -51,7 +51,7 @@ def scoring_writer(customers: DataFrame, saved: SavedChurnModel, output: str) ->
             tables = {
                 PREDICTIONS: predict(model, scorable).select(*PREDICTION_TYPES),
                 "unscorable": incomplete,
-                "run_log": run_metrics(spark, *run, {"batch_size": batch.count()}),
+                RUN_LOG: run_metrics(spark, *run, {"batch_size": batch.count()}),
             }
             appends = [
                 partial(append_batch, rows, f"{output}/{name}", batch_id)
@@ -62,26 +62,36 @@ def scoring_writer(customers: DataFrame, saved: SavedChurnModel, output: str) ->
     return batch_writer(customers, output, score)
 
 
+def model_of_stream(
+    spark: SparkSession, data_dir: str, output: str, **named: str | None
+) -> SavedChurnModel:
+    """The model named as for ``model_to_score_with``, or else that of the stream's first run."""
+    folder = Folder(spark, output)
+    if folder.exists("model.json") and not any(named.values()):
+        return SavedChurnModel(*folder.read_json("model.json"))
+    saved = model_to_score_with(spark, data_dir, output, **named)
+    if not folder.exists("model.json"):
+        folder.publish_json("model.json", [saved.encoding_path, saved.classifier_path])
+    return saved
+
+
 def stream_churn_scoring(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     encoding: str | None = None,
     classifier: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Score customers as they arrive, each row exactly once.
 
-    ``encoding`` and ``classifier`` are the paths of a saved model. Without them the first run
-    trains one, and later runs go on with the first run's model.
+    ``model`` is the output folder of a comparison or a tuning. Instead, ``encoding`` and
+    ``classifier`` may name any saved pair. Without either the first run trains a model, and later
+    runs go on with the first run's.
     """
     output = output or fresh_folder(spark, "stream_churn_scoring")
-    folder = Folder(spark, output)
-    if folder.exists("model.json") and not (encoding or classifier):
-        encoding, classifier = folder.read_json("model.json")
-    saved = model_to_score_with(spark, data_dir, output, encoding, classifier)
-    if not folder.exists("model.json"):
-        folder.publish_json("model.json", [saved.encoding_path, saved.classifier_path])
-
+    named = {"encoding": encoding, "classifier": classifier, "model": model}
+    saved = model_of_stream(spark, data_dir, output, **named)
     catch_up(scoring_writer(stream_table(spark, data_dir, "new_customers"), saved, output))
     schema = ", ".join(f"{name} {kind}" for name, kind in PREDICTION_TYPES.items())
     return read_batches(spark, f"{output}/{PREDICTIONS}", schema).drop("micro_batch")

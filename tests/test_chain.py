@@ -3,13 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from churnlab import cli
 from churnlab.domain import NUMERIC_COLUMNS
 from churnlab.operators.classifiers import FOREST
 from churnlab.operators.tuning import grid
 from churnlab.plans import chain
 from churnlab.plans.chain import ChurnChain
-from tests.support import EXPECTED_SQL, complete, duck, records, table_rows
+from tests.support import EXPECTED_SQL, assert_same_rows, complete, duck, records, table_rows
 
 SMALL_GRID = grid(FOREST, (10, 20), (4, 6))
 
@@ -50,3 +52,52 @@ def test_another_runs_output_is_not_resumed(spark, small_dir, tmp_path):
     ChurnChain(spark, small_dir, str(tmp_path)).run(stop_after=chain.EXTRACT)
     with pytest.raises(ValueError, match="belongs to another run"):
         ChurnChain(spark, small_dir, str(tmp_path), date(2024, 6, 30)).run()
+
+
+def test_two_sittings_run_every_stage_once(spark, small_dir, tmp_path):
+    report = chain.churn_end_to_end(spark, small_dir, str(tmp_path), settings=SMALL_GRID[:1])
+    stages = [stage for phase in chain.PHASES for stage in phase]
+    assert report.select("stage", "times_run").collect() == [(stage, 1) for stage in stages]
+    assert_same_rows(chain.churn_end_to_end(spark, small_dir, str(tmp_path)), report)
+
+
+def test_separate_commands_give_the_dashboard_of_the_separate_stages(
+    spark, bank_dir, tmp_path, monkeypatch
+):
+    def command(job: str, *options: str) -> str:
+        cli.main([job, bank_dir, "--output", str(tmp_path / job), *options])
+        return str(tmp_path / job)
+
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    extract = command("churn_extract", "--run-date", "2024-05-31")
+    explored = command("churn_exploration_report", "--extract", extract)
+    prepared = command("churn_feature_preparation", "--extract", extract)
+    model = command("churn_model_comparison", "--prepared", prepared)
+    scored = command("churn_batch_scoring", "--model", model)
+    shown = command("churn_dashboard_feed", "--scored", scored, "--explored", explored)
+
+    figures = chain.churn_separate_stages(spark, bank_dir)
+    panels = spark.read.parquet(f"{shown}/dashboard_panels").where("panel != 'prediction'")
+    either = "coalesce(mean_probability, summary_value) AS figure"
+    assert_same_rows(figures.selectExpr(*panels.columns[:-1], either), panels)
+
+    rows, customers = figures.collect(), records(duck(bank_dir, EXPECTED_SQL["churn_extract"]))
+    n_scorable = len(complete(table_rows(bank_dir, "new_customers"), NUMERIC_COLUMNS))
+    churn_rate = pytest.approx(sum(row["churned"] for row in customers) / len(customers))
+    assert sum(row.n for row in rows if row.panel == "age") == n_scorable
+    assert [row.summary_value for row in rows if row.panel == "churn_rate"] == [churn_rate]
+    assert all(0.70 <= row.auc <= 0.92 for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [
+        ("churn_feature_preparation", "extract"),
+        ("churn_forest_tuning", "prepared"),
+        ("churn_batch_scoring", "model"),
+        ("churn_dashboard_feed", "scored"),
+    ],
+)
+def test_a_missing_input_is_not_rebuilt(spark, small_dir, tmp_path, job, option):
+    with pytest.raises((AnalysisException, FileNotFoundError), match="nowhere"):
+        cli.jobs()[job](spark, small_dir, **{option: str(tmp_path / "nowhere")})

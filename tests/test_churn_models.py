@@ -4,6 +4,7 @@ from fractions import Fraction
 from operator import attrgetter, itemgetter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.tuning import CrossValidatorModel
 
@@ -11,8 +12,10 @@ from churnlab.domain import CHURN_INPUTS, NUMERIC_COLUMNS
 from churnlab.operators.classifiers import FOREST, NothingToLearn
 from churnlab.operators.tuning import grid
 from churnlab.plans import churn_models, retraining
-from churnlab.sources.models import load_model
+from churnlab.sources import models
+from churnlab.sources.models import SavedChurnModel
 from tests.support import (
+    arrow_table,
     complete,
     grouped,
     instant,
@@ -37,7 +40,23 @@ def test_three_models_are_compared_and_the_forest_is_saved(spark, bank_dir, tmp_
     for row in report:
         assert row.n_rows == n and abs(row.n_test - n / 5) <= 2 * n**0.5
         assert 0.70 <= row.auc <= 0.90
-    assert load_model(spark, f"{tmp_path}/classifier").getNumTrees == 100
+    assert SavedChurnModel.current(spark, str(tmp_path)).load(spark).stages[-1].getNumTrees == 100
+
+
+def test_a_half_saved_pair_never_becomes_the_current_one(spark, small_dir, tmp_path, monkeypatch):
+    def save_only_the_encoding(model, path: str) -> None:
+        if not path.endswith("encoding"):
+            raise OSError("storage went away")
+        model.save(path)
+
+    pair = churn_models.fit_churn_forest(churn_models.read_examples(spark, small_dir)).stages
+    first = SavedChurnModel.publish(spark, str(tmp_path), *pair)
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        outage.setattr(models, "save_model", save_only_the_encoding)
+        SavedChurnModel.publish(spark, str(tmp_path), *pair)
+    assert SavedChurnModel.current(spark, str(tmp_path)) == first
+    second = SavedChurnModel.publish(spark, str(tmp_path), *pair)
+    assert SavedChurnModel.current(spark, str(tmp_path)) == second != first
 
 
 def test_the_best_model_can_be_saved_instead(spark, awkward_dir):
@@ -53,7 +72,7 @@ def test_tuning_tests_and_saves_the_winner_with_the_grid(spark, bank_dir, tmp_pa
     assert [row for row in report if row.is_best or row.test_auc] == [best]
     assert 0.70 <= best.cv_auc <= 0.90 and 0.70 <= best.test_auc <= 0.90
 
-    tuned = CrossValidatorModel.load(f"{tmp_path}/tuned_model")
+    tuned = CrossValidatorModel.load(SavedChurnModel.current(spark, str(tmp_path)).classifier_path)
     assert tuned.avgMetrics == [row.cv_auc for row in report]
     assert (tuned.bestModel.getNumTrees, tuned.bestModel.getMaxDepth()) == best[:2]
 
@@ -68,6 +87,12 @@ def test_holdout_scores_cover_all_records(spark, bank_dir):
         assert 0.70 <= pairwise_area(held_out, model, "churned") <= 0.90
 
 
+def test_no_records_have_no_holdout_scores(spark, empty_dir):
+    scores = churn_models.churn_holdout_scores(spark, empty_dir)
+    assert scores.isEmpty()
+    assert scores.dtypes[3:] == [(f"p_{name}", "double") for name in ("logistic", "forest", "boosted")]
+
+
 def test_a_folds_labels_do_not_affect_its_own_scores(spark, bank_dir, tmp_path):
     def first_fold(scores: list[dict]) -> dict:
         return {row["record_id"]: row["probability"] for row in scores if row["fold"] == 0}
@@ -101,6 +126,19 @@ def test_backtests_train_on_all_earlier_extracts(spark, bank_dir):
         assert 0.68 <= area <= 0.90
 
 
+def test_a_later_file_does_not_change_earlier_backtests(spark, large_dir, tmp_path):
+    folder = tmp_path / "customer_history.parquet"
+    folder.mkdir()
+    *earlier, last = sorted(grouped(examples_of(large_dir), itemgetter("extract_date")).items())
+
+    def trials_with(extracts: list[tuple]) -> list:
+        for day, rows in extracts:
+            pq.write_table(arrow_table("customer_history", rows), folder / f"{day}.parquet")
+        return churn_models.churn_backtest(spark, str(tmp_path)).collect()
+
+    assert trials_with(earlier) == trials_with([last])[:-1]
+
+
 def test_importances_are_summed_under_the_original_columns(spark, bank_dir):
     ranking = churn_models.churn_feature_importance(spark, bank_dir).collect()
     place = {row.feature: row.place for row in ranking}

@@ -84,7 +84,7 @@ def test_a_dictionary_too_large_to_broadcast_gives_the_same_vectors(spark, awkwa
     examples = read_examples(spark, awkward_dir)
     incoming, _ = split_scorable(read_table(spark, awkward_dir, "new_customers"))
     held, joined = fit_encoding(examples), fit_encoding(examples, max_broadcast=4)
-    assert joined.slot_names == held.slot_names
+    assert joined.widths == held.widths
     assert isinstance(joined.stages.stages[0], DictionaryEncoder)
 
     joined.stages.save(str(tmp_path / "encoding"))
@@ -98,7 +98,14 @@ def test_flags_may_be_boolean_and_constant_or_unseen_values_take_no_slot(spark):
     features = fit_encoding(rows, ["flag", "constant"], ["x"])
     incoming = local_table(spark, [(True, "b", 5.0), (None, "a", 6.0)], schema)
     vectors = [list(row.features) for row in features.stages.transform(incoming).collect()]
-    assert (features.slot_names, vectors) == (["flag", "x"], [[1, 5], [0, 6]])
+    assert (features.widths, vectors) == ({"flag": 1, "constant": 0, "x": 1}, [[1, 5], [0, 6]])
+
+
+def test_very_long_categories_stay_in_a_table(spark):
+    rows = local_table(spark, [("a" * 10_000, 1.0), ("b", 2.0)], "job string, x double")
+    stages = fit_encoding(rows, ["job"], ["x"]).stages
+    assert isinstance(stages.stages[0], DictionaryEncoder)
+    assert sorted(list(row.features) for row in stages.transform(rows).collect()) == [[0, 2], [1, 1]]
 
 
 def test_components_are_those_of_scaler_and_pca(spark, bank_dir):

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from churnlab.cli import jobs
 from churnlab.domain import RUN_DATE
+from churnlab.operators.dictionary import DictionaryEncoder, category_dictionary
 from churnlab.operators.extract import classic_extract
-from churnlab.operators.frames import join_hot_keys, join_lookup
+from churnlab.operators.frames import fits_broadcast, join_hot_keys, join_lookup
 from churnlab.plans.extraction import read_bank
+from churnlab.sources.tables import materialized
 from tests.support import assert_same_rows, executed_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SKEW = NO_BROADCAST | {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.mark.parametrize(
@@ -55,18 +61,28 @@ def test_the_extract_reduces_the_ledger_before_it_is_shuffled(spark, small_dir,
 
 @pytest.mark.parametrize(("limit", "strategy"), [(1_000, "BroadcastHashJoin"), (999, "skew=true")])
 def test_a_lookup_is_broadcast_or_else_its_hot_key_is_split(spark, configure, limit, strategy):
-    configure(
-        NO_BROADCAST
-        | {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(SMALL_SKEW)
     rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) AS detail")
     joined = join_lookup(rows, spark.range(1_000).toDF("key"), ["key"], max_broadcast=limit)
     assert strategy in executed_plan(joined.groupBy("key").agg(F.sum("detail")))
 
 
+@pytest.mark.parametrize("shape", ["{}", "array({})", "struct({})", "map(1, {})"])
+def test_few_but_long_rows_are_not_broadcast(spark, shape):
+    def headers(length: int):
+        return spark.range(20).selectExpr(shape.format(f"repeat('x', {length} + int(id))"))
+
+    assert fits_broadcast(headers(100)) and not fits_broadcast(headers(10**6))
+
+
+def test_a_hot_category_of_a_large_dictionary_is_split(spark, configure):
+    configure(SMALL_SKEW)
+    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id % 999) AS job", "hash(id) AS detail")
+    encoder = DictionaryEncoder(materialized(category_dictionary(rows, ["job"])), max_broadcast=10)
+    slots = encoder.with_slots(rows, ["job"])
+    assert "skew=true" in executed_plan(slots.agg(F.sum("detail"), F.sum("job_slot")))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_splitting_hot_keys_does_not_change_a_join(spark, how):
     keys = ["nullif(id % 3, 0) AS a", "nullif(id % 4, 0) AS b"]

@@ -1,12 +1,16 @@
-"""One large fit must answer for smaller settings exactly as separate fits would."""
+"""A grid must rate each setting as a separate fit would, and fits must not depend on the cluster."""
+
+from statistics import fmean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from churnlab.domain import LOAN_FEATURES
+from churnlab.domain import FOLDS, LOAN_FEATURES
 from churnlab.functions.splits import random_fold
 from churnlab.operators import classifiers
 from churnlab.operators.classifiers import (
@@ -14,15 +18,17 @@ from churnlab.operators.classifiers import (
     FOREST,
     TrainingSet,
     Trees,
+    training_tasks,
     usable,
     with_probabilities,
+    with_staged_probabilities,
 )
 from churnlab.operators.encoding import plain_features
-from churnlab.operators.ensembles import enclosing, nested_probabilities
-from churnlab.operators.tuning import best_settings, cross_validate, grid
+from churnlab.operators.tuning import best_settings, cross_validate, grid, shared_fits
 from churnlab.plans.churn_models import FOREST_GRID
-from churnlab.plans.default_models import DEFAULT_GRID
+from churnlab.plans.default_models import CARDS, DEFAULT_GRID, LOANS, default_scores
 from churnlab.sources.tables import read_table
+from tests.support import pairwise_area, records
 
 
 @pytest.fixture(scope="module")
@@ -32,33 +38,52 @@ def loans(spark, small_dir):
     return vectors.withColumn("fold", random_fold("loan_id"))
 
 
-def test_the_grids_need_few_fits():
-    assert list(enclosing(FOREST_GRID)) == [Trees(FOREST, 200, 15, rows) for rows in (1, 2, 4)]
-    assert list(enclosing(DEFAULT_GRID)) == [
-        Trees(FOREST, 30, 15),
-        *(Trees(BOOSTED, 30, depth) for depth in (5, 10, 15)),
-    ]
+def test_only_boosted_settings_share_fits():
+    assert len(shared_fits(FOREST_GRID)) == len(FOREST_GRID)
+    shared = [family for family in shared_fits(DEFAULT_GRID) if len(family) > 1]
+    assert shared == [list(grid(BOOSTED, (10, 20, 30), (depth,))) for depth in (15, 10, 5)]
 
 
-@pytest.mark.parametrize(
-    ("settings", "fixed"),
-    [
-        (grid(BOOSTED, (1, 3), (4,)), {}),
-        (grid(FOREST, (5,), (7,)), {}),
-        # Which features a node may use is drawn anew in every fit, so here it may use all.
-        (grid(FOREST, (5,), (1, 3, 7)), {"featureSubsetStrategy": "all"}),
-        (grid(FOREST, (2, 3), (4,)), {"featureSubsetStrategy": "all", "bootstrap": False}),
-    ],
-)
-def test_cut_ensembles_score_like_separately_fitted_ones(spark, loans, settings, fixed):
-    training = TrainingSet(loans, loans.count())
-    models = training.fit_all(
-        {f"p{at}": setting.estimator().setParams(**fixed) for at, setting in enumerate(settings)}
-    )
-    *_, largest = models.values()
-    nested = nested_probabilities(spark, largest, settings)
-    rows = with_probabilities(loans, models).select(nested, F.array(*models)).collect()
-    np.testing.assert_allclose([row[0] for row in rows], [row[1] for row in rows], atol=1e-12)
+def test_stages_of_a_boosted_model_score_like_separately_fitted_ones(loans):
+    sizes = {"one": 1, "two": 2, "four": 4}
+    training = TrainingSet(loans, "loan_id", loans.count())
+    models = training.fit_all({f"p_{at}": Trees(BOOSTED, n).estimator() for at, n in sizes.items()})
+    both = with_staged_probabilities(with_probabilities(loans, models), models["p_four"], sizes)
+    staged, separate = zip(*both.select(F.array(*sizes), F.array(*models)).collect(), strict=True)
+    np.testing.assert_allclose(staged, separate, atol=1e-12)
+
+
+def test_forests_in_a_grid_score_like_separately_fitted_ones(loans):
+    def area_alone(setting: Trees, fold: int) -> float:
+        others, held_out = loans.where(f"fold != {fold}"), loans.where(f"fold = {fold}")
+        forest = TrainingSet(others, "loan_id", others.count()).fit(setting.estimator())
+        return pairwise_area(records(with_probabilities(held_out, {"p": forest})), "p", "label")
+
+    results = cross_validate(loans, "loan_id", grid(FOREST, (10, 30), (5, 15)))
+    for setting in (Trees(FOREST, 10, 15), Trees(FOREST, 30, 5)):
+        alone = fmean(area_alone(setting, fold) for fold in range(FOLDS))
+        assert results[setting] == pytest.approx(alone, abs=1e-12)
+
+
+@pytest.mark.parametrize("portfolio", [CARDS, LOANS], ids=["cards", "loans"])
+def test_models_do_not_depend_on_cores_concurrency_or_files(
+    spark, large_dir, tmp_path, monkeypatch, configure, portfolio
+):
+    def scores(data_dir: str) -> list:
+        return sorted(default_scores(read_table(spark, data_dir, portfolio.table), portfolio).collect())
+
+    before = scores(large_dir)
+    n_training = sum(row.side == "train" for row in before)
+    assert n_training > 20_000 and training_tasks(n_training) > 1
+
+    table = pq.read_table(f"{large_dir}/{portfolio.table}.parquet")
+    shuffled = table.take(np.random.default_rng(0).permutation(len(table)))
+    limits = {"max_rows_per_file": 4500, "row_group_size": 4500}
+    pq.write_to_dataset(shuffled, tmp_path / f"{portfolio.table}.parquet", **limits)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(classifiers, "SIDE_BY_SIDE_ROWS", 1)
+    configure({"spark.sql.shuffle.partitions": "3"})
+    assert scores(str(tmp_path)) == before
 
 
 @pytest.mark.parametrize("side_by_side_rows", [1, 10**6])
@@ -74,7 +99,7 @@ def test_areas_are_those_of_the_stock_cross_validator(loans, monkeypatch, side_b
         foldCol="fold",
         parallelism=4,
     )
-    areas = list(cross_validate(loans, settings).values())
+    areas = list(cross_validate(loans, "loan_id", settings).values())
     assert areas == pytest.approx(stock.fit(loans).avgMetrics)
 
 
@@ -85,12 +110,12 @@ def test_features_are_fitted_without_the_fold_that_they_score(loans):
         seen.append(sorted({row.fold for row in rows.collect()}))
         return plain_features(LOAN_FEATURES)
 
-    cross_validate(loans.drop("features"), [Trees(FOREST, 2, 2)], fit_features)
+    cross_validate(loans.drop("features"), "loan_id", [Trees(FOREST, 2, 2)], fit_features)
     assert sorted(seen) == [[0, 1], [0, 2], [1, 2]]
 
 
 def test_folds_of_one_class_have_no_area_and_the_first_setting_wins(loans):
     settings = grid(FOREST, (2, 3), (2,))
-    results = cross_validate(loans.where("label = 0"), settings)
+    results = cross_validate(loans.where("label = 0"), "loan_id", settings)
     assert results == dict.fromkeys(settings)
     assert best_settings(results) == {FOREST: settings[0]}
