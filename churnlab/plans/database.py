@@ -1,21 +1,32 @@
-"""Landing data from the bank's relational database."""
+"""Landing, extracting and scoring straight from the bank's relational database."""
 
-from datetime import date
+import logging
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.domain import RUN_DATE, SILENT_MONTHS
 from churnlab.functions.dates import months_before
+from churnlab.operators.extract import BankTables, classic_extract
+from churnlab.plans.drift import monitor
+from churnlab.plans.extraction import CUSTOMER_DATA, labelled_customers
+from churnlab.plans.scoring import CARRIED, score_batch
 from churnlab.sources.database import (
     Database,
     Decoders,
     conform,
     decoded,
+    key_bounds,
     read_query,
     read_relation,
 )
+from churnlab.sources.models import SavedChurnModel
 from churnlab.sources.schemas import SCHEMAS
-from churnlab.sources.tables import local_table, store
+from churnlab.sources.tables import local_table, materialized, store
+
+log = logging.getLogger(__name__)
 
 CUSTOMER_ACCOUNTS_QUERY = """
 SELECT holder.customer_id, account.account_id, holder.age, account.balance,
@@ -41,10 +52,11 @@ def land_query(
     query: str,
     path: str,
     split_by: str | None = None,
+    bounds: tuple[int, int] | None = None,
     decoders: Decoders | None = None,
 ) -> DataFrame:
     """Have the database evaluate a query, and store its result. Nothing is overwritten."""
-    return store(decoded(read_query(spark, database, query, split_by), decoders), path)
+    return store(decoded(read_query(spark, database, query, split_by, bounds), decoders), path)
 
 
 def land_customer_accounts(
@@ -57,9 +69,24 @@ def land_customer_accounts(
     """Have the database pair and label customers and accounts, and store only the pairs.
 
     Readers share the work by account, so that an owner of very many accounts is spread out too.
+    Their ranges come from the accounts alone, which spares the database a further join.
     """
     query = CUSTOMER_ACCOUNTS_QUERY.format(cutoff=months_before(run_date, SILENT_MONTHS))
-    return land_query(spark, database, query, f"{output}/customer_accounts", "account_id", decoders)
+    bounds = key_bounds(spark, database, "bank_accounts", "account_id")
+    path = f"{output}/customer_accounts"
+    return land_query(spark, database, query, path, "account_id", bounds, decoders)
+
+
+def read_source(
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    decoders: Decoders | None = None,
+    relation: str | None = None,
+) -> DataFrame:
+    """A source table with its columns checked. ``relation`` is its name there, if another."""
+    rows = read_relation(spark, database, relation or table, SPLIT_COLUMNS[table])
+    return conform(decoded(rows, decoders), SCHEMAS[table], relation or table)
 
 
 def land_table(
@@ -70,8 +97,7 @@ def land_table(
     decoders: Decoders | None = None,
 ) -> DataFrame:
     """Check a source table's columns and copy it into a data folder, where other jobs read it."""
-    rows = decoded(read_relation(spark, database, table, SPLIT_COLUMNS[table]), decoders)
-    return store(conform(rows, SCHEMAS[table], table), f"{data_dir}/{table}.parquet")
+    return store(read_source(spark, database, table, decoders), f"{data_dir}/{table}.parquet")
 
 
 def land_source_tables(spark: SparkSession, data_dir: str, connection: str) -> DataFrame:
@@ -101,4 +127,87 @@ def land_query_result(
     return land_query(spark, database, query, f"{data_dir}/{table}.parquet", split_by)
 
 
-JOBS = (land_source_tables, land_query_result)
+def extract_churn_table(
+    spark: SparkSession,
+    database: Database,
+    output: str,
+    run_date: date | None = None,
+    decoders: Mapping[str, Decoders] | None = None,
+) -> DataFrame:
+    """Store the table of ``churn_extract`` as of the run date, by default today's in UTC.
+
+    Spark does the grouping, because databases differ in which texts they take for equal. The date
+    is logged and kept in the table ``extract_run``. An existing extract is never overwritten.
+    """
+    run_date = run_date or datetime.now(UTC).date()
+    # The four tables are read at the same time. The ledger gets the readers that the others leave.
+    each = max(1, database.readers // 8)
+    readers = {
+        "bank_customers": each,
+        "bank_accounts": each,
+        "bank_transactions": database.readers - 3 * each,
+        "bank_products": each,
+    }
+    sources = (
+        read_source(spark, replace(database, readers=share), table, (decoders or {}).get(table))
+        for table, share in readers.items()
+    )
+    stored = store(classic_extract(BankTables(*sources), run_date), f"{output}/{CUSTOMER_DATA}")
+    store(local_table(spark, [(run_date,)], "run_date date"), f"{output}/extract_run")
+    log.info("extracted the churn table as of %s", run_date)
+    return stored
+
+
+def extract_from_database(
+    spark: SparkSession, data_dir: str, connection: str, run_date: date | None = None
+) -> DataFrame:
+    """Build the labelled churn table straight from the database, and store it in the data folder.
+
+    ``connection`` is a JSON file with the fields of ``Database``.
+    """
+    return extract_churn_table(spark, Database.from_file(connection), data_dir, run_date)
+
+
+def score_and_monitor(
+    database: Database,
+    table: str,
+    model: str,
+    training: DataFrame,
+    output: str,
+    run_time: datetime | None = None,
+    decoders: Decoders | None = None,
+) -> DataFrame:
+    """Score a database table with the model published in ``model``, and judge it for drift.
+
+    The table is read once, so predictions, run log and drift report cover the very same rows even
+    while it changes. The run time is now unless given.
+    """
+    spark, run_time = training.sparkSession, run_time or datetime.now(UTC)
+    saved = SavedChurnModel.current(spark, model)
+    waiting = materialized(read_source(spark, database, "new_customers", decoders, table))
+    predictions = score_batch(waiting, saved, output, run_time, (*CARRIED, "churned"))
+    monitor(training, waiting, output)
+    return predictions
+
+
+def score_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    connection: str,
+    model: str,
+    output: str,
+    table: str = "new_customers",
+    run_time: datetime | None = None,
+    extract: str | None = None,
+) -> DataFrame:
+    """Score the customers waiting in the database, log the run and store their drift report.
+
+    ``model`` is the output folder of a comparison or a tuning. Drift is judged against the archive,
+    or against the output folder ``extract`` of a churn extract.
+    """
+    training = labelled_customers(spark, data_dir, extract)
+    database = Database.from_file(connection)
+    return score_and_monitor(database, table, model, training, output, run_time)
+
+
+JOBS = (land_source_tables, land_query_result, extract_from_database, score_from_database)

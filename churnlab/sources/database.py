@@ -1,7 +1,7 @@
 """Reading from a relational database over JDBC."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Self
@@ -33,39 +33,54 @@ class Database:
         return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
+def _scan(spark: SparkSession, database: Database, relation: str, **sharing) -> DataFrame:
+    properties = {"fetchsize": str(database.fetch_size), **database.properties}
+    rows = spark.read.jdbc(database.url, relation, properties=properties, **sharing)
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def key_bounds(spark: SparkSession, database: Database, relation: str, key: str) -> tuple[int, int]:
+    """The least and the greatest value of a whole-number column; zeros if it has none."""
+    query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {relation}) bounds"
+    lowest, highest = _scan(spark, database, query).collect()[0]
+    return int(lowest or 0), int(highest or 0)
+
+
 def read_relation(
-    spark: SparkSession, database: Database, relation: str, split_by: str | None = None
+    spark: SparkSession,
+    database: Database,
+    relation: str,
+    split_by: str | Sequence[str] | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """A table or view, with lower-case column names. Filters and projections reach the database.
 
-    With ``split_by``, a whole-number column that should be indexed, the readers each fetch one
-    range of it. The outer ranges are open and the first takes the nulls, so no row is missed.
-    """
+    If ``split_by`` names a whole-number column, which should be indexed, the readers each fetch an
+    equal range of it. The outer ranges are open and the first takes the nulls, so no row is missed
+    whatever the ``bounds``, which the database is asked for unless they are given.
 
-    def scan(source: str, **options) -> DataFrame:
-        given = {"fetchsize": database.fetch_size, **database.properties, **options}
-        return spark.read.format("jdbc").options(url=database.url, dbtable=source, **given).load()
-
-    ranges = {}
-    if split_by and database.readers > 1:
-        bounds = f"(SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {relation}) bounds"
-        lowest, highest = scan(bounds).collect()[0]
-        if lowest is not None:
-            ranges = {
-                "partitionColumn": split_by,
-                "lowerBound": int(lowest),
-                "upperBound": int(highest),
-                "numPartitions": database.readers,
-            }
-    rows = scan(relation, **ranges)
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    For a hot or clustered key, ``split_by`` may instead list SQL conditions, one for each share,
+    of which every row meets exactly one.
+    """
+    if not split_by or database.readers < 2:
+        return _scan(spark, database, relation)
+    if not isinstance(split_by, str):
+        shares = _scan(spark, database, relation, predicates=list(split_by))
+        return shares.coalesce(database.readers)
+    lowest, highest = bounds or key_bounds(spark, database, relation, split_by)
+    ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": database.readers}
+    return _scan(spark, database, relation, column=split_by, **ranges)
 
 
 def read_query(
-    spark: SparkSession, database: Database, query: str, split_by: str | None = None
+    spark: SparkSession,
+    database: Database,
+    query: str,
+    split_by: str | Sequence[str] | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """The result of a query that the database evaluates, so that only result rows leave it."""
-    return read_relation(spark, database, f"({query}) result_rows", split_by)
+    return read_relation(spark, database, f"({query}) result_rows", split_by, bounds)
 
 
 def conform(rows: DataFrame, schema: str, described_as: str) -> DataFrame:
