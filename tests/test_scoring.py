@@ -1,22 +1,27 @@
 """Scoring with a saved model, in batches and as a stream."""
 
 from dataclasses import astuple
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnlab.domain import NUMERIC_COLUMNS, RUN_TIME
-from churnlab.operators.scoring import split_scorable
+from churnlab.operators.scoring import predict, split_scorable
 from churnlab.plans.audits import scoring_input_validation
+from churnlab.plans.extraction import customer_level_extract
+from churnlab.plans.outcomes import StoredPredictions, prediction_outcome_backfill
 from churnlab.plans.scoring import (
     churn_batch_scoring,
     log_scoring_runs,
     merge_score_delivery,
     model_to_score_with,
 )
+from churnlab.sources.files import Journal
 from churnlab.sources.schemas import SchemaMismatch
 from churnlab.sources.tables import read_table
 from churnlab.streaming.customers import stream_churn_scoring
+from churnlab.streaming.risk import RISK_COLUMNS, stream_customer_risk
 from tests.feeds import Feed, forget_last_commit
 from tests.support import (
     assert_same_rows,
@@ -108,3 +113,38 @@ def test_a_late_older_score_does_not_replace_a_newer_null(spark, tmp_path):
         data_dir = write_tables(tmp_path / name, score_log=[score])
         table = merge_score_delivery(spark, data_dir, str(tmp_path), name)
     assert records(table) == [deliveries["new"] | {"first_scored_at": old}]
+
+
+def test_streamed_risk_is_that_of_the_extract_so_far(spark, small_dir, tmp_path):
+    folder, output = str(tmp_path / "model"), tmp_path / "out"
+    forest = model_to_score_with(spark, small_dir, folder).load(spark)
+    feed = Feed(tmp_path / "in", "bank_transactions", n_files=2)
+    for _ in feed:
+        streamed = stream_customer_risk(spark, feed.data_dir, str(output), folder)
+        scorable, incomplete = split_scorable(customer_level_extract(spark, feed.data_dir))
+        expected = predict(forest, scorable).unionByName(incomplete, allowMissingColumns=True)
+        assert_same_rows(streamed, expected.select(*RISK_COLUMNS))
+        forget_last_commit(output)
+
+
+def test_outcomes_are_filled_once_they_can_be_judged(spark, tmp_path, monkeypatch):
+    scored_at = {1: "2024-02-28 23:59:59", 2: "2024-02-29 00:00:00", 3: "2024-01-01 00:00:00"}
+    data_dir = write_tables(
+        tmp_path / "in",
+        score_log=[{"customer_id": n, "prediction_timestamp": instant(scored_at[n])} for n in scored_at],
+        bank_customers=[{"customer_id": n, "last_contact_date": date(2024, 3, 1)} for n in (1, 1, 2)],
+    )
+
+    def outcomes(rows) -> list[tuple]:
+        return rows.orderBy("customer_id").select("churned", "status").collect()
+
+    def update(run_date: date) -> list[tuple]:
+        return outcomes(prediction_outcome_backfill(spark, data_dir, str(tmp_path), run_date))
+
+    in_may = [(0, "filled"), (None, "too_recent"), (None, "no_customer")]
+    assert update(date(2024, 5, 31)) == update(date(2024, 5, 31)) == in_may
+    with monkeypatch.context() as outage, pytest.raises(AttributeError):
+        outage.delattr(Journal, "append")
+        update(date(2024, 6, 30))
+    assert outcomes(StoredPredictions(spark, f"{tmp_path}/predictions_with_outcomes").read()) == in_may
+    assert update(date(2024, 6, 30)) == [(0, "filled"), (1, "filled"), (None, "no_customer")]
