@@ -129,7 +129,7 @@ def plan_sequences(demand: np.ndarray) -> Counter:
     """Whole numbers of configurations that hold exactly ``demand[length]`` pieces of each length.
 
     The capacity is ``len(demand) - 1``. Rounding leaves some pieces over, which pack better among
-    others, so ever more of the fractional solution is given up to see if that saves sequences.
+    others, so the amounts are also rounded after scaling them down, in case that saves sequences.
     """
     amounts = solve_program(demand)
-    return min((_rounded(demand, amounts, share) for share in (1, 0.9, 0.5, 0)), key=Counter.total)
+    return min((_rounded(demand, amounts, share) for share in (1, 0.9, 0.5)), key=Counter.total)

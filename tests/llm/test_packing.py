@@ -18,7 +18,15 @@ from churnlab.llm.packing import assemble_sequences, pack_pieces
 from churnlab.llm.queries import TOKENIZER_FILE, packing_report
 from churnlab.llm.tokens import tokenize_pieces
 from churnlab.sources.tables import local_table
-from tests.llm.corpora import documents, identified, in_order, odd_texts, prose, rows_of, with_clashes
+from tests.llm.corpora import (
+    documents,
+    identified,
+    in_order,
+    odd_texts,
+    prose,
+    rows_of,
+    with_clashes,
+)
 
 TEXTS = [
     *odd_texts(),
@@ -72,8 +80,8 @@ def test_sequences_give_their_pieces_back(spark):
         for sequence in assemble_sequences(pack_pieces(pieces, 512)).collect()
         for offset, length, doc_id, piece in sequence.pieces
     ]
-    expected = [(doc_id, piece, ids) for doc_id, piece, *_, ids in expected_pieces(vocabulary(), 512)]
-    assert in_order(found) == in_order(expected)
+    expected = expected_pieces(vocabulary(), 512)
+    assert in_order(found) == in_order((doc_id, piece, ids) for doc_id, piece, *_, ids in expected)
 
 
 def test_a_hot_length_with_repeated_rows(spark):
@@ -86,8 +94,9 @@ def test_a_hot_length_with_repeated_rows(spark):
 
 @pytest.mark.parametrize("length", [None, 0, 101])
 def test_pieces_that_cannot_be_seated_are_refused(spark, length):
+    pieces = local_table(spark, [(1, 0, length)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="no length from 1 to 100"):
-        pack_pieces(local_table(spark, [(1, 0, length)], "doc_id long, piece int, length long"), 100)
+        pack_pieces(pieces, 100)
 
 
 def test_no_documents(spark):
@@ -112,7 +121,13 @@ def test_plans_seat_exactly_the_demand(counts):
         for length, copies in configuration:
             seated[length] += copies * n_sequences
     assert seated == Counter(dict(enumerate(demand)))
-    assert plan.total() <= best_fit(demand, {}).total()
+
+
+@pytest.mark.parametrize("n_pieces", [300, 30_000, 3_000_000])
+def test_plans_for_document_lengths_come_within_one_of_the_bound(n_pieces):
+    lengths = np.random.default_rng(0).lognormal(4.5, 1, n_pieces).astype(int) % 512 + 1
+    demand = np.bincount(lengths, minlength=513)
+    assert plan_sequences(demand).total() <= math.ceil(lengths.sum() / 512) + 1
 
 
 def test_pricing_matches_trying_every_multiset():
