@@ -44,5 +44,10 @@ def lower_ascii(text: Column) -> Column:
 
 
 def boxed(docs: DataFrame, *keys: Column) -> DataFrame:
-    """``doc_id`` and ``keys`` beside the whole row in the struct ``row``, safe from name clashes."""
+    """``doc_id`` and ``keys`` beside the whole row as the struct ``row``, safe from clashes."""
     return identified(docs, "doc_id", *keys, F.struct("*").alias("row"))
+
+
+def one_row() -> Column:
+    """Aggregate: of ``boxed`` rows with columns of any type, the one whose JSON sorts first."""
+    return F.min_by("row", F.to_json("row")).alias("row")

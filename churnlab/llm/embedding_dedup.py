@@ -125,7 +125,8 @@ def embedding_groups(
         members = join_lookup(nodes, dense, ["component_id"])
         counts = counts.union(_count_in_components(members, min_cosine, 2 * effort.circle_size))
 
-    counted = join_hot_keys(nodes, counts.groupBy("node").agg(F.sum("n").alias("n")), ["node"], "left")
+    totals = counts.groupBy("node").agg(F.sum("n").alias("n"))
+    counted = join_hot_keys(nodes, totals, ["node"], "left")
     component_id = F.coalesce("component_id", "vec_id")
     return join_hot_keys(vectors, counted, ["vector"], "left").select(
         "vec_id",

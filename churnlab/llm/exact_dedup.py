@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.llm.corpus import boxed, identified_texts, lower_ascii, text_or_empty
+from churnlab.llm.corpus import boxed, identified_texts, lower_ascii, one_row, text_or_empty
 from churnlab.operators.frames import join_hot_keys, join_lookup
 from churnlab.sources.tables import materialized, store
 from churnlab.workspace import fresh_folder
@@ -28,7 +28,7 @@ KEYS_PER_BUCKET = 2048
 
 @dataclass(frozen=True)
 class Directory:
-    """The table of ``(slot, bucket)`` for the ``2 ** depth`` slots of keys with ``key_bits`` bits."""
+    """The table of ``(slot, bucket)`` for the ``2 ** depth`` slots of ``key_bits``-bit keys."""
 
     slots: DataFrame
     depth: int
@@ -43,8 +43,9 @@ class Directory:
         return join_lookup(rows.select("*", self.slot_of_key()), self.slots, ["slot"]).drop("slot")
 
     def doubled(self, overfull: DataFrame) -> "Directory":
-        """Halve every slot. The halves of ``overfull`` slots get a bucket each; others share one."""
-        marked = join_lookup(self.slots, overfull.withColumn("split", F.lit(True)), ["slot"], "left")
+        """Halve every slot. Halves of ``overfull`` slots get a bucket each; others share one."""
+        splitting = overfull.withColumn("split", F.lit(True))
+        marked = join_lookup(self.slots, splitting, ["slot"], "left")
         halves = marked.withColumn("bit", F.explode(F.array(F.lit(0), F.lit(1))))
         slot, bucket, bit = F.col("slot"), F.col("bucket"), F.col("bit")
         slots = halves.select(
@@ -139,7 +140,7 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, per group of equal texts: that of the largest id.
 
-    If several rows of the group have that id, the least of them stays.
+    If several rows of the group have that id, one of them stays, the same on every run.
     """
     copies = exact_duplicates(docs).where(F.col("group_size") > 1)
     stays_for = F.collect_set(F.when(F.col("kept"), F.col("text_sha256"))).alias("stays_for")
@@ -148,5 +149,5 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     digest = F.sha2(lower_ascii(text_or_empty("row.text")), 256)
     winners = judged.where((F.size("stays_for") > 0) & F.array_contains("stays_for", digest))
-    one_each = winners.groupBy(digest).agg(F.min("row").alias("row"))
+    one_each = winners.groupBy(digest).agg(one_row())
     return judged.where(F.col("stays_for").isNull()).select("row.*").union(one_each.select("row.*"))

@@ -188,7 +188,7 @@ def _true_link_counts(nodes: DataFrame, n_nodes: int, threshold: float, effort:
 
 
 def _audit(lists: DataFrame, true_counts: dict, effort: Descent) -> tuple[int, int, float]:
-    """The numbers of links and of linked nodes, and the audited nodes' mean share of links found."""
+    """The numbers of links and of linked nodes, and the audited nodes' mean recall."""
     audited = F.when(F.col("node").isin(list(true_counts)), F.struct("node", "n_linked"))
     heads = lists.where((F.col("place") == 1) & (F.col("n_linked") > 0))
     n_links, n_linked_nodes, found = heads.agg(
@@ -217,8 +217,8 @@ def descend(nodes: DataFrame, threshold: float, effort: Descent = Descent()) ->
 
         *totals, recall = _audit(lists, true_counts, effort)
         log.info("iteration %d: %d links of %d nodes, recall %.4f", iteration, *totals, recall)
-        gains = (now - then > effort.min_gain * now for now, then in zip(totals, before, strict=True))
-        if recall >= effort.target_recall and not any(gains):
+        has_settled = np.allclose(before, totals, rtol=effort.min_gain)
+        if has_settled and recall >= effort.target_recall:
             break
         before = totals
     else:

@@ -49,8 +49,8 @@ def fit_quality_model(
     """
     ship_library(docs.sparkSession)
     sample = _training_sample(docs, labels, max_training_rows)
-    features = F.arrow_udf(_feature_arrays, "array<double>")("text").alias("features")
-    rows = join_lookup(identified_texts(docs), sample, ["doc_id"]).select("doc_id", "label", features)
+    features = F.arrow_udf(_feature_arrays, "array<double>")("text")
+    rows = join_lookup(identified_texts(docs), sample, ["doc_id"]).withColumn("features", features)
     one_each = rows.groupBy("doc_id", "label").agg(F.max("features").alias("features"))
     training = one_each.toArrow().sort_by("doc_id")
     matrix = single_array(training["features"]).flatten().to_numpy().reshape(-1, len(FEATURES))

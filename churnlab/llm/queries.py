@@ -118,4 +118,5 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the runs of 50 words that earlier documents have, and digest what is left."""
     cleaned = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)

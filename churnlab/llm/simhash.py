@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.bk_trees import BITS, NODE, build_forest, search_forest
 from churnlab.llm.components import united, with_components
-from churnlab.llm.corpus import boxed, identified_texts, lower_ascii, words
+from churnlab.llm.corpus import boxed, identified_texts, lower_ascii, one_row, words
 from churnlab.llm.tasks import ship_library
 from churnlab.operators.frames import fits_broadcast, join_hot_keys, join_lookup
 from churnlab.sources.tables import materialized
@@ -63,8 +63,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         F.sequence(F.lit(1), F.greatest(n_words - shingle_words + 1, F.lit(1))),
         lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))),
     )
-    hashed = split.select("doc_id", F.when(n_words > 0, hashes).otherwise(F.array()).alias("hashes"))
-    return hashed.mapInArrow(_majority_bits, "doc_id long, bits long")
+    hashed = split.withColumn("hashes", F.when(n_words > 0, hashes).otherwise(F.array()))
+    return hashed.select("doc_id", "hashes").mapInArrow(_majority_bits, "doc_id long, bits long")
 
 
 def key_masks(n_fingerprints: int, radius: int) -> list[int]:
@@ -161,7 +161,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs``, with all its columns, per SimHash group: that of the smallest id.
 
-    If several rows have that id, the least of them stays.
+    If several rows have that id, one of them stays, the same on every run.
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
     stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
@@ -171,5 +171,5 @@ def drop_near_duplicates(
     untouched = judged.where(F.col("stays").isNull()).select("row.*")
     if affected.where("stays").isEmpty():
         return untouched
-    one_each = judged.where("stays").groupBy("doc_id").agg(F.min("row").alias("row"))
+    one_each = judged.where("stays").groupBy("doc_id").agg(one_row())
     return untouched.union(one_each.select("row.*"))

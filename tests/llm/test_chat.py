@@ -19,7 +19,7 @@ TEMPLATE = InstructTemplate()
 CHATS = {
     -1: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "</s>[INST] ok [/INST]")],
     1: [(0, "system", ""), (5, "user", None), (10, "assistant", None), (11, "assistant", "a")],
-    2: [(0, None, "who?"), (1, "tool[TEXT]", r"<\/s> \ [\\INST]"), (2, "assistant", "\U0001f600é")],
+    2: [(0, None, "?"), (1, "tool[TEXT]", r"<\/s> \ [\\INST]"), (2, "assistant", "\U0001f600é")],
     3: [(0, "assistant", "b"), (0, "user", "a"), (0, "user", "a"), (None, "assistant", "last")],
     4: [(0, "assistant", prose(1, 30_000))],
     5: [(turn, "assistant" if turn % 2 else "user", prose(turn, 5)) for turn in range(301)],
@@ -36,6 +36,10 @@ def turns_of(chat: list[tuple]) -> list[Turn]:
     return [Turn(role or "", text or "") for _, role, text in chat]
 
 
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def said(result: dict) -> list[str]:
     return [result["text"][start:end] for *_, start, end, _ in result["spans"]]
 
@@ -46,9 +50,9 @@ def test_digests_read_back_from_the_text_match_the_turns(spark):
         turns = turns_of(chat)
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
-        listed_digest, loss_digest = (hashlib.sha256(t.encode()).hexdigest() for t in (listed, loss))
         whole = TEMPLATE.render([Turn(role, TEMPLATE.escape(text)) for role, text in turns])
-        expected.append((conv_id, len(turns), listed_digest, len(loss), loss_digest, len(whole), False))
+        read_back = (len(turns), digest(listed), len(loss), digest(loss), len(whole))
+        expected.append((conv_id, *read_back, False))
     assert rows_of(chat_format_report(conversations(spark, CHATS))) == in_order(expected)
 
 
@@ -77,11 +81,12 @@ class DropsEarlierReasoning:
 
 
 def test_rewritten_history_is_flagged_and_spans_follow_it():
-    turns = [Turn("user", "a"), Turn("assistant", "(hm)b"), Turn("user", "b"), Turn("assistant", "(so)a")]
+    turns = list(map(Turn, ["user", "assistant"] * 2, ["a", "(hm)b", "b", "(so)a"]))
     result = render_incrementally(DropsEarlierReasoning(), turns, {"assistant"})
     assert result["rewrites_history"] and said(result) == ["a", "b", "b", "(so)a"]
     assert [loss for *_, loss in result["spans"]] == [False, True, False, True]
-    assert said(render_incrementally(DropsEarlierReasoning(), turns, (), n_context=2)) == ["b", "(so)a"]
+    later = render_incrementally(DropsEarlierReasoning(), turns, (), n_context=2)
+    assert said(later) == ["b", "(so)a"]
     assert not render_incrementally(DropsEarlierReasoning(), turns[:2], ())["rewrites_history"]
 
 

@@ -6,7 +6,15 @@ from collections import Counter, defaultdict
 import pytest
 
 from churnlab.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tests.llm.corpora import documents, identified, in_order, lower_ascii, odd_texts, prose, rows_of
+from tests.llm.corpora import (
+    documents,
+    identified,
+    in_order,
+    lower_ascii,
+    odd_texts,
+    prose,
+    rows_of,
+)
 
 TEXTS = [
     *odd_texts(),
@@ -31,7 +39,7 @@ def expected_rows() -> list[tuple]:
 
 
 def test_the_directory_doubles_and_only_overfull_buckets_split(spark, tmp_path):
-    result = exact_duplicates(documents(spark, TEXTS), str(tmp_path / "index"), keys_per_bucket=16)
+    result = exact_duplicates(documents(spark, TEXTS), str(tmp_path / "index"), keys_per_bucket=11)
     assert rows_of(result) == expected_rows()
 
     slots = dict(rows_of(spark.read.parquet(str(tmp_path / "index/directory")), "slot", "bucket"))
@@ -40,7 +48,7 @@ def test_the_directory_doubles_and_only_overfull_buckets_split(spark, tmp_path):
     assert sorted(slots) == list(range(2**depth))
     assert len(set(Counter(slots.values()).values())) > 1
     assert all(slots[key >> 60 - depth] == bucket for bucket, key in entries)
-    assert max(Counter(bucket for bucket, _ in entries).values()) <= 16
+    assert max(Counter(bucket for bucket, _ in entries).values()) <= 11
 
 
 @pytest.mark.parametrize("key_bits", [0, 6])
@@ -52,7 +60,7 @@ def test_colliding_keys_are_chained_and_told_apart_by_bytes(spark, tmp_path, key
 
 
 def test_one_row_of_each_text_stays(spark):
-    docs = documents(spark, TEXTS)
+    docs = documents(spark, TEXTS).selectExpr("*", "map('a', 1) AS `un.ordered`")
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     found = [(row.doc_id, lower_ascii(row.text)) for row in kept.collect()]

@@ -11,7 +11,13 @@ from churnlab.sources.tables import local_table
 from tests.llm.corpora import identified, odd_texts, rows_of, with_clashes, words_of
 
 # In order of code points, with null last, these sources weigh 5, 2, 1, 5 and 2.
-SIZES = {"Z": [10] * 10, "a": list(range(101)), "é": [17] * 200, "\U0001f600": [0], None: [145] * 10}
+SIZES = {
+    "Z": [10] * 10,
+    "a": list(range(101)),
+    "é": [17] * 200,
+    "\U0001f600": [0],
+    None: [145] * 10,
+}
 ROWS = [
     (1000 * number + place, "word " * size, source)
     for number, (source, sizes) in enumerate(SIZES.items())

@@ -117,7 +117,8 @@ def test_common_prefixes_come_out_of_the_transform(symbols, limit):
     starts = suffix_array(text)
     assert starts.tolist() == [len(text) - len(suffix) for suffix in suffixes]
     shared = [len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
-    assert bounded_common_prefixes(text[starts - 1], limit).tolist() == [min(n, limit) for n in shared]
+    found = bounded_common_prefixes(text[starts - 1], limit)
+    assert found.tolist() == [min(length, limit) for length in shared]
 
 
 @pytest.mark.parametrize("period", DIFFERENCE_COVERS)
@@ -133,8 +134,8 @@ def test_matchers_find_every_repeat_and_anchor_it(kind, separator, texts, window
     matcher = kind(window)
     units = matcher.units(pa.array([separator.join(text) for _, text in texts], pa.string()))
     found = matcher.repeats(units, np.array([doc_id for doc_id, _ in texts], np.int64))
-    expected = repeated_starts(texts, window)
-    assert found.tolist() == [bound + at for bound, own in zip(units.bounds, expected) for at in own]
+    expected = zip(units.bounds[:-1], repeated_starts(texts, window), strict=True)
+    assert found.tolist() == [bound + at for bound, own in expected for at in own]
 
     joined, anchors, offsets = "".join(text for _, text in texts), set(matcher.anchors(units)), {}
     for start in range(len(joined) - window + 1):

@@ -33,7 +33,8 @@ def fingerprint(text: str | None) -> int:
 
 def components(ids: list[int], prints: list[int], radius: int = 4) -> list[int]:
     pairs = combinations(range(len(ids)), 2)
-    return least_reachable(ids, [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius])
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius]
+    return least_reachable(ids, links)
 
 
 def wandering_prints(n_walks: int, n_steps: int) -> list[int]:

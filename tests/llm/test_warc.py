@@ -18,7 +18,7 @@ PAGES = [
     *((page_id, None, html) for page_id, html in odd_texts()),
     *((page_id, "http://example.com/", "é" * 500) for page_id in (1, 2, 3)),
     *((page_id, "http://example.com/", "x" * 999) for page_id in (4, 5)),
-    (6, "http://example.com/a b\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (6, "urn:a b\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
 ]
 REVISITS = {1: 3, 2: 3}
 
@@ -41,7 +41,8 @@ def test_round_trip(spark, tmp_path):
     for page_id, _, html in identified(PAGES):
         payload, original = (html or "").encode(), REVISITS.get(page_id)
         stored = ("revisit", None) if original else ("response", payload)
-        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), original, *stored))
+        digest = hashlib.sha1(payload).hexdigest()
+        expected.append((page_id, len(payload), digest, original, *stored))
     columns = ("page_id", "payload_bytes", "payload_digest", "original", "record_type", "payload")
     assert rows_of(records, *columns) == in_order(expected)
     assert sum(row.n_records for row in manifest) == len(expected)
