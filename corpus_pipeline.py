@@ -5,6 +5,8 @@ but the last return rows of the documents with every column that they came with.
 ``doc_id`` are left out, null texts count as empty, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.llm.corpus import read_corpus_table
@@ -13,12 +15,13 @@ from churnlab.llm.mixing import mix_sources
 from churnlab.llm.quality import keep_good_documents
 from churnlab.llm.queries import STANDARD_MIX, packing_report, quality_model
 from churnlab.llm.simhash import drop_near_duplicates
+from churnlab.session import build_session
 from churnlab.sources.tables import store
-from churnlab.workspace import fresh_folder
+from churnlab.workspace import fresh_folder, scratch_space
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the folder's labels rejects; none without labels."""
+    """Drop what a model fitted on the folder's labels rejects. Without labels, all stays."""
     return keep_good_documents(docs, quality_model(spark, docs, sf_dir))
 
 
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of the tables documents and labels")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options, spark = parser.parse_args(), build_session("corpus pipeline")
+    with scratch_space(spark):
+        run(spark, options.data_dir, options.output).show()
+
+
+if __name__ == "__main__":
+    main()
