@@ -29,7 +29,7 @@ LOGISTIC = "logistic"
 FOREST = "forest"
 BOOSTED = "boosted"
 
-# A fit is hundreds of short passes, in which a task with few rows costs more than it saves. So tasks
+# A fit is hundreds of short passes, in which a task with few rows costs more than it saves. Tasks
 # start at this size, and then grow in number and in size alike until they reach the largest size.
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000

@@ -90,7 +90,8 @@ def stream_customer_risk(
     output = output or fresh_folder(spark, "stream_customer_risk")
     saved = model_of_stream(spark, data_dir, output, model=model)
     transactions = stream_table(spark, data_dir, "bank_transactions")
-    catch_up(customer_risk_writer(transactions, read_bank(spark, data_dir), saved, output, run_date))
+    bank = read_bank(spark, data_dir)
+    catch_up(customer_risk_writer(transactions, bank, saved, output, run_date))
     return customer_risk_table(spark, output).read().select(*RISK_COLUMNS)
 
 

@@ -89,8 +89,8 @@ def test_holdout_scores_cover_all_records(spark, bank_dir):
 
 def test_no_records_have_no_holdout_scores(spark, empty_dir):
     scores = churn_models.churn_holdout_scores(spark, empty_dir)
-    assert scores.isEmpty()
-    assert scores.dtypes[3:] == [(f"p_{name}", "double") for name in ("logistic", "forest", "boosted")]
+    chances = [(name, "double") for name in ("p_logistic", "p_forest", "p_boosted")]
+    assert scores.isEmpty() and scores.dtypes[3:] == chances
 
 
 def test_a_folds_labels_do_not_affect_its_own_scores(spark, bank_dir, tmp_path):

@@ -105,7 +105,8 @@ def test_very_long_categories_stay_in_a_table(spark):
     rows = local_table(spark, [("a" * 10_000, 1.0), ("b", 2.0)], "job string, x double")
     stages = fit_encoding(rows, ["job"], ["x"]).stages
     assert isinstance(stages.stages[0], DictionaryEncoder)
-    assert sorted(list(row.features) for row in stages.transform(rows).collect()) == [[0, 2], [1, 1]]
+    vectors = [list(row.features) for row in stages.transform(rows).collect()]
+    assert sorted(vectors) == [[0, 2], [1, 1]]
 
 
 def test_components_are_those_of_scaler_and_pca(spark, bank_dir):

@@ -77,7 +77,7 @@ def test_few_but_long_rows_are_not_broadcast(spark, shape):
 
 def test_a_hot_category_of_a_large_dictionary_is_split(spark, configure):
     configure(SMALL_SKEW)
-    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id % 999) AS job", "hash(id) AS detail")
+    rows = spark.range(60_000).selectExpr("id % 2 * (id % 999) AS job", "hash(id) AS detail")
     encoder = DictionaryEncoder(materialized(category_dictionary(rows, ["job"])), max_broadcast=10)
     slots = encoder.with_slots(rows, ["job"])
     assert "skew=true" in executed_plan(slots.agg(F.sum("detail"), F.sum("job_slot")))

@@ -129,11 +129,9 @@ def test_streamed_risk_is_that_of_the_extract_so_far(spark, small_dir, tmp_path)
 
 def test_outcomes_are_filled_once_they_can_be_judged(spark, tmp_path, monkeypatch):
     scored_at = {1: "2024-02-28 23:59:59", 2: "2024-02-29 00:00:00", 3: "2024-01-01 00:00:00"}
-    data_dir = write_tables(
-        tmp_path / "in",
-        score_log=[{"customer_id": n, "prediction_timestamp": instant(scored_at[n])} for n in scored_at],
-        bank_customers=[{"customer_id": n, "last_contact_date": date(2024, 3, 1)} for n in (1, 1, 2)],
-    )
+    scores = [{"customer_id": n, "prediction_timestamp": instant(scored_at[n])} for n in scored_at]
+    customers = [{"customer_id": n, "last_contact_date": date(2024, 3, 1)} for n in (1, 1, 2)]
+    data_dir = write_tables(tmp_path / "in", score_log=scores, bank_customers=customers)
 
     def outcomes(rows) -> list[tuple]:
         return rows.orderBy("customer_id").select("churned", "status").collect()
@@ -146,5 +144,6 @@ def test_outcomes_are_filled_once_they_can_be_judged(spark, tmp_path, monkeypatc
     with monkeypatch.context() as outage, pytest.raises(AttributeError):
         outage.delattr(Journal, "append")
         update(date(2024, 6, 30))
-    assert outcomes(StoredPredictions(spark, f"{tmp_path}/predictions_with_outcomes").read()) == in_may
+    stored = StoredPredictions(spark, f"{tmp_path}/predictions_with_outcomes")
+    assert outcomes(stored.read()) == in_may
     assert update(date(2024, 6, 30)) == [(0, "filled"), (1, "filled"), (None, "no_customer")]

@@ -50,7 +50,8 @@ def test_estimated_amounts_keep_all_their_digits(spark, tmp_path):
     amounts = ("99999999999999.99", "9999999999999999.99", "-9999999999999999.99", "0.01")
     rows = [{"txn_type": text, "amount": Decimal(text), "booked_at": EARLY} for text in amounts]
     estimates = approx_amount_quantiles(spark, write_tables(tmp_path, bank_transactions=rows))
-    assert {(row.txn_type, str(row.amount)) for row in estimates.collect()} == {*zip(amounts, amounts)}
+    found = {(row.txn_type, str(row.amount)) for row in estimates.collect()}
+    assert found == {(amount, amount) for amount in amounts}
 
 
 def test_gaps_between_huge_samples_are_exact(spark):

@@ -1,4 +1,4 @@
-"""A grid must rate each setting as a separate fit would, and fits must not depend on the cluster."""
+"""A grid must rate each setting as a separate fit would, on whatever cluster."""
 
 from statistics import fmean
 
@@ -70,7 +70,8 @@ def test_models_do_not_depend_on_cores_concurrency_or_files(
     spark, large_dir, tmp_path, monkeypatch, configure, portfolio
 ):
     def scores(data_dir: str) -> list:
-        return sorted(default_scores(read_table(spark, data_dir, portfolio.table), portfolio).collect())
+        credits = read_table(spark, data_dir, portfolio.table)
+        return sorted(default_scores(credits, portfolio).collect())
 
     before = scores(large_dir)
     n_training = sum(row.side == "train" for row in before)
