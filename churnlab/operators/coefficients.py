@@ -38,7 +38,7 @@ def _maximise_likelihood(training: TrainingSet) -> Transformer:
     return training.fit(LogisticRegression(maxIter=500, tol=1e-14))
 
 
-def fit_logistic(rows: DataFrame, columns: Sequence[str]) -> LogisticFit:
+def fit_logistic(rows: DataFrame, key: str, columns: Sequence[str]) -> LogisticFit:
     """The unpenalised maximum-likelihood fit of ``label``. A constant column gets 0."""
     moments = rows.agg(
         F.count("*").alias("n_rows"),
@@ -56,10 +56,10 @@ def fit_logistic(rows: DataFrame, columns: Sequence[str]) -> LogisticFit:
     coefficients = dict.fromkeys(columns, 0.0)
     intercept = math.log(moments.rate / (1 - moments.rate))
     if varying:
-        standardised = rows.select("label", *varying).withColumns(
+        standardised = rows.select(key, "label", *varying).withColumns(
             {name: (F.col(name) - mean) / spread for name, (mean, spread) in varying.items()}
         )
-        training = TrainingSet(standardised, moments.n_rows, plain_features(list(varying)))
+        training = TrainingSet(standardised, key, moments.n_rows, plain_features(list(varying)))
         model = _maximise_likelihood(training)
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
         for (name, (mean, spread)), weight in zip(varying.items(), weights, strict=True):
