@@ -42,8 +42,8 @@ class Month(NamedTuple):
 def _follow_drift(baseline: DataFrame, n_baseline: int, incoming: DataFrame) -> Iterator[Month]:
     """Compare each month in turn with the baseline, which a drifted month then replaces.
 
-    Which month will be the baseline is not known in advance. So a year's months are all compared
-    with each other in one pass, and the chain of baselines is read off afterwards.
+    Which month will be the baseline is not known in advance. So a year's months are ranked
+    together in one pass, from which each baseline's gaps are read off.
     """
     month, version = F.col("month_start"), 1
     month_sizes = count_by(incoming, "month_start")
@@ -53,10 +53,10 @@ def _follow_drift(baseline: DataFrame, n_baseline: int, incoming: DataFrame) ->
             incoming.where(month.isin(*starts)).select(*NUMERIC_COLUMNS, number)
         )
         sizes = [n_baseline, *(month_sizes[start] for start in starts)]
-        gaps = ks_between_samples(samples, sizes, NUMERIC_COLUMNS)
+        gaps_from = ks_between_samples(samples, sizes, NUMERIC_COLUMNS)
         base = 0
         for sample, start in enumerate(starts, start=1):
-            gap = gaps[base, sample]
+            gap = gaps_from(base)[sample]
             yield Month(start, sizes[sample], float(gap), gap > KS_LIMIT, version)
             if gap > KS_LIMIT:
                 base, baseline, n_baseline = sample, incoming.where(month == start), sizes[sample]

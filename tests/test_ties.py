@@ -57,4 +57,4 @@ def test_estimated_amounts_keep_all_their_digits(spark, tmp_path):
 def test_gaps_between_huge_samples_are_exact(spark):
     rows = local_table(spark, [(0, 1.0), (0, 1.0), (0, 1.0), (1, 2.0)], "sample int, x double")
     sizes = [10**17 + 1, 10**17 + 3]
-    assert ks_between_samples(rows, sizes, ["x"]) == {(0, 1): Fraction(3, sizes[0])}
+    assert ks_between_samples(rows, sizes, ["x"])(0) == {1: Fraction(3, sizes[0])}
