@@ -64,7 +64,7 @@ class _Items:
 
 
 def _tally(owner: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct pair of a text and a 32-bit code, the text and how often the pair occurs."""
+    """For each distinct pair of a text and a 32-bit code, the text and how often it occurs."""
     pairs = np.sort(owner << 32 | codes.astype(np.uint32))
     starts = np.flatnonzero(opens_run(pairs))
     return pairs[starts] >> 32, np.diff(starts, append=len(pairs))
