@@ -87,7 +87,7 @@ def report(
     )
 
 
-def answer(reports: DataFrame, crowd: float = np.inf) -> DataFrame:
+def answer(reports: DataFrame, crowd: float = np.inf, only_crowded: bool = False) -> DataFrame:
     """Rows of ``ANSWERS``: a home for each shared hash, or ``CROWDED`` beyond ``crowd`` uses."""
 
     def answer_bucket(rows: pa.Table) -> pa.Table:
@@ -102,9 +102,12 @@ def answer(reports: DataFrame, crowd: float = np.inf) -> DataFrame:
         uses = np.add.reduceat(counts[entries].astype(np.int64), starts)
         leader = np.minimum.reduceat(_precedence(blocks[entries], regions[entries]), starts)
         homes = np.where(uses > crowd, CROWDED, leader.astype(np.int64) & 0x7FFFFFFF)
-        order = np.argsort(entries)
-        entries, homes = entries[order], homes[np.cumsum(opens) - 1][order]
-        return _pack(blocks[entries], keys[entries], homes=homes)
+        homes = homes[np.cumsum(opens) - 1]
+        # In order of home, the packed rows compress well.
+        order = np.argsort(blocks[entries] << 32 | homes - CROWDED)
+        if only_crowded:
+            order = order[homes[order] == CROWDED]
+        return _pack(blocks[entries[order]], keys[entries[order]], homes=homes[order])
 
     return reports.groupBy("bucket").applyInArrow(answer_bucket, ANSWERS)
 
@@ -122,8 +125,3 @@ def homes_of(hashes: np.ndarray, answers: pa.Table, n_buckets: int) -> np.ndarra
     found = np.full(len(keys), UNIQUE)
     found[asked] = np.where(known[at] == keys[asked], homes[at], UNIQUE)
     return found
-
-
-def any_crowded(answers: pa.Table) -> bool:
-    """Whether any of the answers is ``CROWDED``."""
-    return CROWDED in _unpack(answers, "homes")[2]

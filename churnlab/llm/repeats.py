@@ -21,7 +21,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm import anchors
@@ -29,8 +29,8 @@ from churnlab.llm.corpus import identified_texts
 from churnlab.llm.tasks import bounds_of, ranges, ship_library, single_array
 from churnlab.llm.units import Units, merged
 
+# Positions count from the start of the block. A passage without content is a known repeat.
 _PASSAGES = "shard long, block long, doc_id long, start long, end long, content binary"
-_SPANS = "block long, start long, end long"
 _RESULT = (
     "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>, "
     "kept binary"
@@ -74,14 +74,29 @@ class _Block:
         self.units = matcher.units(docs["text"])
 
 
-def _fold_copies(passages: pa.Table) -> pa.Table:
-    """Clear the content of passages that an earlier document has too: they are repeats as a whole."""
+def _repeats(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """Spans as passages without content. Their block stands in for a shard, to spread them."""
+    columns = {"shard": blocks, "block": blocks, "doc_id": 0 * blocks, "start": starts, "end": ends}
+    return pa.table(columns | {"content": pa.nulls(len(blocks), pa.binary())})
+
+
+def _maximal(units: Units, spans: pa.Table) -> tuple[np.ndarray, ...]:
+    """The starts, ends and texts of the runs that a block's spans cover."""
+    spans = spans.sort_by("start")
+    starts = spans["start"].to_numpy()
+    return merged(starts, spans["end"].to_numpy(), units.text_of(starts))
+
+
+def _fold_copies(passages: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Part passages into those that no earlier document among them has too, and the others."""
     content, doc_ids = single_array(passages["content"]), passages["doc_id"].to_numpy()
     kind = content.dictionary_encode(null_encoding="encode").indices.to_numpy()
     first_doc = np.full(len(kind), np.iinfo(np.int64).max)
     np.minimum.at(first_doc, kind, doc_ids)
-    folded = pc.if_else(pa.array(doc_ids == first_doc[kind]), content, None)
-    return passages.drop_columns("content").append_column("content", folded)
+    is_first = pc.and_(pa.array(doc_ids == first_doc[kind]), content.is_valid())
+    copies = passages.filter(pc.invert(is_first))
+    spans = (copies[name].to_numpy() for name in ("block", "start", "end"))
+    return passages.filter(is_first), _repeats(*spans)
 
 
 @dataclass(frozen=True)
@@ -92,6 +107,11 @@ class _Steps:
     layout: Layout
     n_blocks: int
 
+    @property
+    def n_shards(self) -> int:
+        """The shards for the homes of anchors. As many again follow for the homes of windows."""
+        return 2 * self.n_blocks
+
     def _anchors(self, units: Units) -> np.ndarray:
         return units.within_one_text(self.matcher.anchors(units), self.matcher.anchor_length)
 
@@ -101,8 +121,8 @@ class _Steps:
         hashes, texts = units.hashes(starts, length), units.text_of(starts)
         return anchors.report(block.number, hashes, texts, starts // region_units, self.n_blocks)
 
-    def _homes(self, units: Units, starts: np.ndarray, length: int, answers: pa.Table) -> np.ndarray:
-        return anchors.homes_of(units.hashes(starts, length), answers, self.n_blocks)
+    def _homes(self, units: Units, at: np.ndarray, length: int, answers: pa.Table) -> np.ndarray:
+        return anchors.homes_of(units.hashes(at, length), answers, self.n_blocks)
 
     def _around(self, units: Units, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each anchor, the range in which the windows that contain it start, and its text."""
@@ -120,30 +140,31 @@ class _Steps:
         return self._report(block, self._anchors(block.units), self.matcher.anchor_length)
 
     def report_crowded_windows(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(docs if anchors.any_crowded(answers) else docs[:0], self.matcher)
+        block = _Block(docs if len(answers) else docs[:0], self.matcher)
         starts = self._anchors(block.units)
         homes = self._homes(block.units, starts, self.matcher.anchor_length, answers)
         windows = self._windows_around(block.units, starts[homes == anchors.CROWDED])
         return self._report(block, windows, self.matcher.window)
 
     def _routes(self, units: Units, answers: pa.Table) -> list[np.ndarray]:
-        """Ranges of window starts that may be repeats, each with its text and its home."""
-        about_windows, starts = pc.field("about_windows"), self._anchors(units)
-        homes = self._homes(units, starts, self.matcher.anchor_length, answers.filter(~about_windows))
-        by_anchor = (*self._around(units, starts[homes >= 0]), homes[homes >= 0])
+        """Ranges of window starts that may be repeats, each with its text and its shard."""
+        of_windows, starts = pc.field("of_windows"), self._anchors(units)
+        homes = self._homes(units, starts, self.matcher.anchor_length, answers.filter(~of_windows))
+        by_anchor = (*self._around(units, starts[homes >= 0]), homes[homes >= 0] % self.n_shards)
 
         windows = self._windows_around(units, starts[homes == anchors.CROWDED])
-        homes = self._homes(units, windows, self.matcher.window, answers.filter(about_windows))
-        windows, homes = windows[homes >= 0], homes[homes >= 0]
-        by_window = merged(windows, windows + 1, units.text_of(windows), homes)
+        homes = self._homes(units, windows, self.matcher.window, answers.filter(of_windows))
+        windows, shards = windows[homes >= 0], self.n_shards + homes[homes >= 0] % self.n_shards
+        by_window = merged(windows, windows + 1, units.text_of(windows), shards)
         routes = [np.concatenate(both) for both in zip(by_anchor, by_window, strict=True)]
         return [column[routes[0] < routes[1]] for column in routes]
 
     def cut_passages(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs if len(answers) else docs[:0], self.matcher)
-        first, end, texts, homes = self._routes(block.units, answers)
+        units = block.units
+        first, end, texts, shards = self._routes(units, answers)
         # Each shard gets a stretch of the number line, so that its ranges merge among themselves.
-        shards, stretch = homes % (2 * self.n_blocks), len(block.units) + 1
+        stretch = len(units) + 1
         placed = (shards * stretch + first, shards * stretch + end, texts, shards)
         order = np.argsort(placed[0])
         first, end, texts, shards = merged(*(column[order] for column in placed))
@@ -154,25 +175,31 @@ class _Steps:
             "doc_id": block.doc_ids[texts],
             "start": starts,
             "end": starts + lengths,
-            "content": block.units.assemble(ranges(starts, lengths), bounds_of(lengths)),
+            "content": units.assemble(ranges(starts, lengths), bounds_of(lengths)),
         }
-        return _fold_copies(pa.table(passages))
+        distinct, copies = _fold_copies(pa.table(passages))
+        starts, ends, _ = _maximal(units, copies)
+        return pa.concat_tables([distinct, _repeats(0 * starts + block.number, starts, ends)])
+
+    def first_stop(self, passages: pa.Table) -> pa.Table:
+        """Match a shard of anchors' passages, or thin out windows' passages on their way."""
+        if passages["stop"][0].as_py() < 0:
+            return pa.concat_tables(_fold_copies(passages.drop_columns("stop")))
+        return self.match_shard(passages.drop_columns("stop"))
 
     def match_shard(self, passages: pa.Table) -> pa.Table:
-        passages = _fold_copies(passages)
-        copies = passages.filter(pc.field("content").is_null()).select(["block", "start", "end"])
-        distinct = passages.filter(pc.field("content").is_valid())
+        distinct, copies = _fold_copies(passages)
         units = self.matcher.units(distinct["content"])
         found = self.matcher.repeats(units, distinct["doc_id"].to_numpy())
         starts, ends, passage = merged(found, found + self.matcher.window, units.text_of(found))
-        shift = distinct["start"].to_numpy()[passage] - units.bounds[passage]
-        spans = [distinct["block"].take(passage), starts + shift, ends + shift]
-        return pa.concat_tables([copies, pa.table(spans, schema=copies.schema)])
+        blocks, origins = (distinct[name].to_numpy()[passage] for name in ("block", "start"))
+        shift = origins - units.bounds[passage]
+        return pa.concat_tables([copies, _repeats(blocks, starts + shift, ends + shift)])
 
     def remove_spans(self, docs: pa.Table, spans: pa.Table) -> pa.Table:
-        block, spans = _Block(docs, self.matcher), spans.sort_by("start")
-        units, starts = block.units, spans["start"].to_numpy()
-        starts, ends, texts = merged(starts, spans["end"].to_numpy(), units.text_of(starts))
+        block = _Block(docs, self.matcher)
+        units = block.units
+        starts, ends, texts = _maximal(units, spans)
         spans_before = np.searchsorted(texts, np.arange(len(docs) + 1))
         removed_before = bounds_of(ends - starts)[spans_before]
         stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(units))
@@ -191,20 +218,22 @@ class _Steps:
         )
 
 
-def _fold_across_blocks(passages: DataFrame, n_blocks: int) -> DataFrame:
-    """Fold copies within groups of blocks, so a home gets a passage once per group, not per block."""
-    group = F.col("block") % math.isqrt(n_blocks)
-    is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("content", "group"))
-    return (
-        passages.withColumn("group", F.nvl2("content", group, "block"))
-        .withColumn("content", F.when(is_first, F.col("content")))
-        .withColumn("shard", F.nvl2("content", "shard", "block"))
-        .drop("group")
-    )
+def _matched(passages: DataFrame, steps: _Steps) -> DataFrame:
+    """The repeats within all passages.
+
+    Every block may send the same passage of crowded windows. Those are first folded within groups
+    of blocks, so that neither a group nor a shard gets more copies than the root of their number.
+    """
+    group = F.xxhash64("content", F.col("block") % math.isqrt(steps.n_blocks))
+    stop = F.when(F.col("shard") >= steps.n_shards, -1 - F.pmod(group, steps.n_shards))
+    stops = passages.withColumn("stop", F.coalesce(stop, "shard")).groupBy("stop")
+    onward = stops.applyInArrow(lambda rows: steps.first_stop(rows), _PASSAGES)
+    spans = onward.groupBy("shard").applyInArrow(lambda rows: steps.match_shard(rows), _PASSAGES)
+    return spans.select("block", "start", "end")
 
 
 def remove_repeats(docs: DataFrame, matcher: Matcher, layout: Layout = Layout()) -> DataFrame:
-    """Per row: ``doc_id, n_units, n_removed``, the maximal removed ``spans``, and what is ``kept``."""
+    """Per row: ``doc_id, n_units, n_removed``, the maximal removed ``spans``, and the ``kept``."""
     ship_library(docs.sparkSession)
     texts = identified_texts(docs)
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0]
@@ -217,12 +246,9 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, layout: Layout = Layout())
         return both.applyInArrow(lambda docs, rows: step(docs, rows), schema)
 
     reports = blocks.applyInArrow(lambda docs: steps.report_anchors(docs), anchors.REPORTS)
-    # Two steps read these answers. Behind a shuffle of their own they are computed once.
-    about_anchors = anchors.answer(reports, layout.crowd).repartition("block")
-    window_reports = per_block(steps.report_crowded_windows, about_anchors, anchors.REPORTS)
-    answers = about_anchors.withColumn("about_windows", F.lit(False)).union(
-        anchors.answer(window_reports).withColumn("about_windows", F.lit(True))
-    )
-    passages = _fold_across_blocks(per_block(steps.cut_passages, answers, _PASSAGES), n_blocks)
-    spans = passages.groupBy("shard").applyInArrow(lambda rows: steps.match_shard(rows), _SPANS)
-    return per_block(steps.remove_spans, spans, _RESULT)
+    crowded = anchors.answer(reports, layout.crowd, only_crowded=True)
+    window_reports = per_block(steps.report_crowded_windows, crowded, anchors.REPORTS)
+    of_anchors = anchors.answer(reports, layout.crowd).withColumn("of_windows", F.lit(False))
+    of_windows = anchors.answer(window_reports).withColumn("of_windows", F.lit(True))
+    passages = per_block(steps.cut_passages, of_anchors.union(of_windows), _PASSAGES)
+    return per_block(steps.remove_spans, _matched(passages, steps), _RESULT)
