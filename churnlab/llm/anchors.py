@@ -5,7 +5,7 @@ bucket answers only for hashes that several documents have. Its answer is a *hom
 derived from the region of text in which one of the occurrences lies. Neighbouring anchors of a
 repeated passage thus mostly get the same home, and the passage can travel there in one piece.
 
-Reports and answers between a block and a bucket are packed into one row, at six bytes a hash.
+Reports and answers between a block and a bucket are packed into one row, at eight bytes a hash.
 """
 
 import numpy as np
@@ -21,9 +21,9 @@ CROWDED = -2
 REPORTS = "block long, bucket long, checks binary, regions binary, counts binary"
 ANSWERS = "block long, bucket long, checks binary, homes binary"
 
-_PACKED = {"checks": "<u4", "regions": "<u2", "counts": "<u2", "homes": "<i4"}
+_PACKED = {"checks": "<u4", "regions": "<u2", "counts": "<i2", "homes": "<i4"}
 _REGIONS_PER_BLOCK = 2**16
-_MAX_COUNT = 2**16 - 1
+_MAX_COUNT = 2**15 - 1
 
 
 def _keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -62,7 +62,7 @@ def report(
 ) -> pa.Table:
     """A block's rows of ``REPORTS``, from the hash, text and region of each of its anchors.
 
-    A hash that lies in one text only counts once, however often that text repeats it.
+    The count of a hash is negative if all its occurrences in the block lie in one text.
     """
     keys = _keys(hashes, n_buckets)
     order = np.argsort(keys)
@@ -71,20 +71,16 @@ def report(
     first, later = np.flatnonzero(opens), np.flatnonzero(~opens)
     run_of_later = later - np.arange(1, len(later) + 1)
 
-    counts = np.ones(len(first), np.int64)
+    counts = -np.minimum(np.diff(first, append=len(keys)), _MAX_COUNT)
     in_several_texts = run_of_later[texts[later] != texts[later - 1]]
-    counts[in_several_texts] = np.diff(first, append=len(keys))[in_several_texts]
+    counts[in_several_texts] = np.abs(counts[in_several_texts])
 
     by_precedence = np.argsort(_precedence(block, np.arange(regions.max(initial=0) + 1)))
     place = np.argsort(by_precedence)
     best_place = place[regions[first]]
     np.minimum.at(best_place, run_of_later, place[regions[later]])
-    return _pack(
-        np.full(len(first), block),
-        keys[first],
-        regions=by_precedence[best_place],
-        counts=np.minimum(counts, _MAX_COUNT),
-    )
+    blocks = np.full(len(first), block)
+    return _pack(blocks, keys[first], regions=by_precedence[best_place], counts=counts)
 
 
 def answer(reports: DataFrame, crowd: float = np.inf, only_crowded: bool = False) -> DataFrame:
@@ -95,11 +91,11 @@ def answer(reports: DataFrame, crowd: float = np.inf, only_crowded: bool = False
         # Sorting each entry's number along with its check is faster than sorting indices.
         numbered = np.sort(keys << 32 | np.arange(len(keys)))
         entries, opens = numbered & 0xFFFFFFFF, opens_run(numbered >> 32)
-        is_shared = ~(opens & np.roll(opens, -1)) | (counts[entries] > 1)
+        is_shared = ~(opens & np.roll(opens, -1)) | (counts[entries] > 0)
         entries, opens = entries[is_shared], opens[is_shared]
 
         starts = np.flatnonzero(opens)
-        uses = np.add.reduceat(counts[entries].astype(np.int64), starts)
+        uses = np.add.reduceat(np.abs(counts[entries], dtype=np.int64), starts)
         leader = np.minimum.reduceat(_precedence(blocks[entries], regions[entries]), starts)
         homes = np.where(uses > crowd, CROWDED, leader.astype(np.int64) & 0x7FFFFFFF)
         homes = homes[np.cumsum(opens) - 1]

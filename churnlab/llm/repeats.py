@@ -6,7 +6,8 @@ bounded size, all passages that could match one another, and leaves the matching
 1. Documents are dealt into blocks. The matcher names *anchors* such that any two equal windows
    contain an equal one, and ``anchors`` finds a home for those that several documents have.
 2. An anchor with too many occurrences for one home is replaced by the whole windows that contain
-   it. What those send to their homes is identical text, of which one copy is enough.
+   it. Those travel in short pieces, cut by their content, of which only so many can be distinct
+   and of which one copy is enough.
 3. The windows around shared anchors are cut out as passages and matched in their homes' shards.
 4. The repeated spans go back to their blocks and are cut out of the documents.
 
@@ -29,6 +30,10 @@ from churnlab.llm.corpus import identified_texts
 from churnlab.llm.tasks import bounds_of, ranges, ship_library, single_array
 from churnlab.llm.units import Units, merged
 
+# Crowded windows are cut into pieces of so many windows on average, and of so many at most.
+PIECE_WINDOWS = 64
+MAX_PIECE_WINDOWS = 256
+
 # Positions count from the start of the block. A passage without content is a known repeat.
 _PASSAGES = "shard long, block long, doc_id long, start long, end long, content binary"
 _RESULT = (
@@ -121,8 +126,9 @@ class _Steps:
         hashes, texts = units.hashes(starts, length), units.text_of(starts)
         return anchors.report(block.number, hashes, texts, starts // region_units, self.n_blocks)
 
-    def _homes(self, units: Units, at: np.ndarray, length: int, answers: pa.Table) -> np.ndarray:
-        return anchors.homes_of(units.hashes(at, length), answers, self.n_blocks)
+    def _homes(self, units: Units, starts: np.ndarray, answers: pa.Table) -> np.ndarray:
+        hashes = units.hashes(starts, self.matcher.anchor_length)
+        return anchors.homes_of(hashes, answers, self.n_blocks)
 
     def _around(self, units: Units, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each anchor, the range in which the windows that contain it start, and its text."""
@@ -142,33 +148,44 @@ class _Steps:
     def report_crowded_windows(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs if len(answers) else docs[:0], self.matcher)
         starts = self._anchors(block.units)
-        homes = self._homes(block.units, starts, self.matcher.anchor_length, answers)
+        homes = self._homes(block.units, starts, answers)
         windows = self._windows_around(block.units, starts[homes == anchors.CROWDED])
         return self._report(block, windows, self.matcher.window)
 
-    def _routes(self, units: Units, answers: pa.Table) -> list[np.ndarray]:
-        """Ranges of window starts that may be repeats, each with its text and its shard."""
-        of_windows, starts = pc.field("of_windows"), self._anchors(units)
-        homes = self._homes(units, starts, self.matcher.anchor_length, answers.filter(~of_windows))
-        by_anchor = (*self._around(units, starts[homes >= 0]), homes[homes >= 0] % self.n_shards)
+    def _anchor_routes(self, units: Units, starts: np.ndarray, homes: np.ndarray) -> tuple:
+        """Ranges of the starts of the windows around shared anchors, with texts and shards."""
+        first, end, texts = self._around(units, starts)
+        # Each shard gets a stretch of the number line, so that its ranges merge among themselves.
+        shards, stretch = homes % self.n_shards, len(units) + 1
+        placed = (shards * stretch + first, shards * stretch + end, texts, shards)
+        order = np.argsort(placed[0])
+        order = order[first[order] < end[order]]
+        first, end, texts, shards = merged(*(column[order] for column in placed))
+        return first % stretch, end % stretch, texts, shards
 
-        windows = self._windows_around(units, starts[homes == anchors.CROWDED])
-        homes = self._homes(units, windows, self.matcher.window, answers.filter(of_windows))
+    def _window_routes(self, units: Units, windows: np.ndarray, answers: pa.Table) -> tuple:
+        """The same for those crowded windows that are shared, in pieces."""
+        hashes = units.hashes(windows, self.matcher.window)
+        homes = anchors.homes_of(hashes, answers, self.n_blocks)
+        pieces = np.cumsum(hashes % PIECE_WINDOWS == 0)[homes >= 0]
         windows, shards = windows[homes >= 0], self.n_shards + homes[homes >= 0] % self.n_shards
-        by_window = merged(windows, windows + 1, units.text_of(windows), shards)
-        routes = [np.concatenate(both) for both in zip(by_anchor, by_window, strict=True)]
-        return [column[routes[0] < routes[1]] for column in routes]
+        kinds = (units.text_of(windows), shards, pieces)
+        first, end, texts, shards, _ = merged(windows, windows + 1, *kinds)
+        n_parts = -((first - end) // MAX_PIECE_WINDOWS)
+        piece = np.repeat(np.arange(len(first)), n_parts)
+        first = first[piece] + MAX_PIECE_WINDOWS * ranges(0 * n_parts, n_parts)
+        return first, np.minimum(first + MAX_PIECE_WINDOWS, end[piece]), texts[piece], shards[piece]
 
     def cut_passages(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs if len(answers) else docs[:0], self.matcher)
-        units = block.units
-        first, end, texts, shards = self._routes(units, answers)
-        # Each shard gets a stretch of the number line, so that its ranges merge among themselves.
-        stretch = len(units) + 1
-        placed = (shards * stretch + first, shards * stretch + end, texts, shards)
-        order = np.argsort(placed[0])
-        first, end, texts, shards = merged(*(column[order] for column in placed))
-        starts, lengths = first - shards * stretch, end - first + self.matcher.window - 1
+        units, of_windows = block.units, pc.field("of_windows")
+        starts = self._anchors(units)
+        homes = self._homes(units, starts, answers.filter(~of_windows))
+        windows = self._windows_around(units, starts[homes == anchors.CROWDED])
+        by_anchor = self._anchor_routes(units, starts[homes >= 0], homes[homes >= 0])
+        by_window = self._window_routes(units, windows, answers.filter(of_windows))
+        starts, end, texts, shards = map(np.concatenate, zip(by_anchor, by_window, strict=True))
+        lengths = end - starts + self.matcher.window - 1
         passages = {
             "shard": shards,
             "block": np.full(len(starts), block.number),

@@ -60,7 +60,7 @@ def planted_corpus() -> list[tuple]:
     texts = [f"{prose(n, draw.randrange(60))} {passage} {prose(-n, 9)}" for n in range(20, 60)]
     texts += [original] * 12
     texts += [original.replace(draw.choice(words_of(original)), "x", 2) for _ in range(12)]
-    texts += ["a" * 300, "a" * 200, "no " * 200, "no\t" * 70, prose(12, 60) * 3]
+    texts += ["a" * 3000, "a" * 700, "no " * 900, "no\t" * 400, prose(12, 60) * 3]
     for length in (49, 50, 51):
         shared_words = " ".join(words_of(prose(length + 100, length)))
         shared_bytes = str(7**length * 10**9)[:length]
