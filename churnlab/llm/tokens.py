@@ -1,10 +1,12 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,30 @@ TOKEN = np.dtype("<u4")
 
 MAX_CACHE_BYTES = 128 * 2**20
 _CACHE_ENTRY_BYTES = 130
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 128
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?)"))
+
+
+def _bare_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``flat_words`` with closing punctuation as words of its own, so that fewer are distinct."""
+    content, bounds = flat_bytes(texts)
+    marks = np.flatnonzero(_IS_MARK[content])
+    marks = marks[_IS_LETTER[content[marks - 1]]]
+    spaced = binary_array(np.insert(content, marks, ord(" ")), bounds + marks.searchsorted(bounds))
+    return flat_words(spaced.view(pa.string()))
+
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it ignores the space between words."""
+    """A tokenizer that encodes each distinct word once, if its ids do not depend on neighbours.
+
+    That holds where white space is dropped and punctuation split off, which a probe shows. Any
+    other tokenizer is given whole texts.
+    """
 
-    _PROBE = " It's  an\tordinary text,\r\n\nof 42 wörds :\v)\fend. "
+    _PROBE = " It's  an\tordinary text,\r\n\nof 42 wörds :\v)\f(a) b; c: d!? e.g. end. "
 
     def __init__(self, definition: str):
         # Spark already runs one task on every core.
@@ -43,12 +61,12 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known, self._known_bytes = {}, 0
-        word_by_word = b"".join(self._encode(self._PROBE.split()))
+        word_by_word = b"".join(self._encode(_bare_words(pa.array([self._PROBE]))[0].to_pylist()))
         self._is_separable = [word_by_word] == self._encode([self._PROBE])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [
-            np.array(encoding.ids, TOKEN).tobytes()
+            struct.pack(f"<{len(encoding)}I", *encoding.ids)
             for some in batched(texts, _TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
@@ -66,7 +84,7 @@ class _Encoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         if self._is_separable:
-            words, text_bounds = flat_words(texts)
+            words, text_bounds = _bare_words(texts)
             coded = words.dictionary_encode()
             distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
             encoded = pa.array(self._encode_distinct(distinct), pa.large_binary())
@@ -98,7 +116,9 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int)
     )
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
+def tokenize_pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int
+) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut only what is longer than ``max_tokens``.
 
     Returns ``doc_id, piece, start, length, ids``, where ``start`` counts the document's earlier ids
