@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.bk_trees import BITS, NODE, build_forest, search_forest
 from churnlab.llm.components import united, with_components
 from churnlab.llm.corpus import boxed, identified_texts, lower_ascii, one_row, words
-from churnlab.llm.tasks import ship_library
+from churnlab.llm.tasks import ship_library, slices
 from churnlab.operators.frames import fits_broadcast, join_hot_keys, join_lookup
 from churnlab.sources.tables import materialized
 
@@ -35,18 +35,24 @@ NODES_PER_SHARD = 2048
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
-def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each row's ``hashes`` to the bits that more than half of them have."""
+def _majority_bits(hashes: pa.ListArray) -> np.ndarray:
+    """Per row, the bits that more than half of its hashes have."""
+    counts = hashes.value_lengths().to_numpy()
+    hash_bytes = hashes.flatten().to_numpy().view(np.uint8).reshape(-1, 8)
+    row_cells = np.repeat(np.arange(len(hashes)) * 256, counts)
+    result = np.empty((len(hashes), 8), np.uint8)
+    for byte in range(8):
+        seen = np.bincount(row_cells + hash_bytes[:, byte], minlength=len(hashes) * 256)
+        is_set = 2 * (seen.reshape(-1, 256) @ _BITS_OF_BYTE) > counts[:, None]
+        result[:, byte] = np.packbits(is_set, axis=1, bitorder="little")[:, 0]
+    return result.view(np.int64)[:, 0]
+
+
+def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = batch["hashes"].value_lengths().to_numpy()
-        hash_bytes = batch["hashes"].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-        row_cells = np.repeat(np.arange(len(batch)) * 256, counts)
-        result = np.empty((len(batch), 8), np.uint8)
-        for byte in range(8):
-            seen = np.bincount(row_cells + hash_bytes[:, byte], minlength=len(batch) * 256)
-            is_set = 2 * (seen.reshape(-1, 256) @ _BITS_OF_BYTE) > counts[:, None]
-            result[:, byte] = np.packbits(is_set, axis=1, bitorder="little")[:, 0]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "bits": result.view(np.int64)[:, 0]})
+        for rows in slices(batch, 8 * batch["hashes"].value_lengths().to_numpy().astype(np.int64)):
+            bits = _majority_bits(rows["hashes"])
+            yield pa.record_batch({"doc_id": rows["doc_id"], "bits": bits})
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -64,7 +70,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))),
     )
     hashed = split.withColumn("hashes", F.when(n_words > 0, hashes).otherwise(F.array()))
-    return hashed.select("doc_id", "hashes").mapInArrow(_majority_bits, "doc_id long, bits long")
+    return hashed.drop("text", "words").mapInArrow(_fingerprint_batches, "doc_id long, bits long")
 
 
 def key_masks(n_fingerprints: int, radius: int) -> list[int]:

@@ -44,14 +44,19 @@ def single_array(values: pa.Array | pa.ChunkedArray) -> pa.Array:
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of non-null texts, each of about ``max_bytes`` or of one longer text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+def slices(rows: pa.Array | pa.RecordBatch, sizes: np.ndarray | None = None) -> Iterator:
+    """Consecutive slices of about ``SLICE_BYTES``, or of one larger row.
+
+    Without the ``sizes`` of the rows in bytes, the rows must be non-null texts.
+    """
+    ends = np.cumsum(pc.binary_length(rows) if sizes is None else sizes, dtype=np.int64)
     start = 0
-    while start < len(texts):
+    while start < len(rows):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
-        yield texts[start:stop]
+        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        yield rows[start:stop]
+        # Python workers outlive their tasks, and Arrow would keep its freed memory all that time.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

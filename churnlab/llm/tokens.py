@@ -10,6 +10,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -27,8 +28,9 @@ from churnlab.llm.tasks import (
 # Token ids are stored end to end as little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
 
-MAX_CACHE_BYTES = 128 * 2**20
-_CACHE_ENTRY_BYTES = 130
+# A process remembers the words that it met last, and their ids, up to so many bytes.
+MAX_KNOWN_BYTES = 16 * 2**20
+
 _TEXTS_PER_CALL = 128
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -60,7 +62,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known, self._known_bytes = {}, 0
+        self._known = self._entries(pa.array([], pa.string()))
         word_by_word = b"".join(self._encode(_bare_words(pa.array([self._PROBE]))[0].to_pylist()))
         self._is_separable = [word_by_word] == self._encode([self._PROBE])
 
@@ -71,23 +73,27 @@ class _Encoder:
             for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
 
-    def _encode_distinct(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        encoded = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(new, self._encode([words[at] for at in new]), strict=True):
-            self._known[words[at]] = encoded[at] = ids
-            self._known_bytes += _CACHE_ENTRY_BYTES + len(words[at]) + len(ids)
-        return encoded
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        ids = self._encode(words.to_numpy(zero_copy_only=False).tolist())
+        return pa.record_batch({"word": words, "ids": pa.array(ids, pa.binary())})
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. The known words are an Arrow table, a fifth the size of a ``dict``."""
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        met = [self._known.filter(places.is_valid()), self._entries(words.take(new))]
+        known = pa.concat_batches([*met, self._known.filter(places.is_null())])
+        sizes = pc.add(*map(pc.binary_length, known.columns)).to_numpy()
+        self._known = known[: np.cumsum(sizes).searchsorted(MAX_KNOWN_BYTES)]
+        return known["ids"].take(np.argsort(np.concatenate([found, new])))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         if self._is_separable:
             words, text_bounds = _bare_words(texts)
             coded = words.dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            encoded = pa.array(self._encode_distinct(distinct), pa.large_binary())
+            encoded = self._encode_distinct(coded.dictionary)
             content, word_bounds = flat_bytes(encoded.take(coded.indices))
             bounds = word_bounds[text_bounds]
         else:

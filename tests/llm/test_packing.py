@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from churnlab.llm import tokens
 from churnlab.llm.configurations import best_filling, best_fit, plan_sequences, solve_program
 from churnlab.llm.packing import assemble_sequences, pack_pieces
 from churnlab.llm.queries import TOKENIZER_FILE, packing_report
@@ -139,3 +141,12 @@ def test_pricing_matches_trying_every_multiset():
         filling = best_filling(offers, room)
         value = sum(filling[size] * price for size, price, _ in offers)
         assert value == pytest.approx(max(np.dot(n, prices) for n in choices))
+
+
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_KNOWN_BYTES", 2000)
+    tokenizer = Tokenizer.from_file(vocabulary())
+    encode = tokens._Encoder(tokenizer.to_str())
+    for text in ("", prose(1, 500), prose(2, 500), "", prose(1, 500), "x,y. z.'s a)b w!!"):
+        ids, _ = encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
