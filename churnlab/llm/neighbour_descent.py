@@ -24,7 +24,7 @@ from churnlab.llm.components import united
 from churnlab.llm.tasks import opens_run, ship_library, single_array
 from churnlab.llm.vectors import by_dimension, unit_rows
 from churnlab.operators.frames import join_hot_keys, join_lookup, union_all
-from churnlab.sources.tables import materialized
+from churnlab.sources.tables import local_table, materialized
 
 log = logging.getLogger(__name__)
 
@@ -84,13 +84,27 @@ def _projection_cells(nodes: DataFrame, n_nodes: int, iteration: int, effort: De
     return nodes.select("node", "vector").mapInArrow(locate, "circle long, node long")
 
 
-def _neighbourhoods(lists: DataFrame) -> DataFrame:
-    """``(circle, node)`` for the nodes that a node lists or is listed by, and for that node."""
+def _neighbourhoods(lists: DataFrame, effort: Descent) -> DataFrame:
+    """``(circle, node)`` for the nodes that a node lists or is listed by, and for that node.
+
+    A list that overflows lies within a dense group, which its nearest few already lead into.
+    """
+    has_room = F.col("n_linked") < effort.max_neighbours
+    lists = lists.where(has_room | (F.col("place") <= effort.neighbours))
     pairs = [("node", "node"), ("node", "neighbour"), ("neighbour", "node")]
     members = (F.struct(F.xxhash64(a).alias("circle"), F.col(b).alias("node")) for a, b in pairs)
     return lists.select(F.inline(F.array(*members))).distinct()
 
 
+def _with_bars(nodes: DataFrame, lists: DataFrame, threshold: float, effort: Descent) -> DataFrame:
+    """Add ``bar``, the cosine below which a find is of no use to the node's list."""
+    overflows = F.max("n_linked") >= effort.max_neighbours
+    is_full = F.count("*") >= effort.neighbours
+    bar = F.when(overflows, math.inf).when(is_full, F.least(F.min("cosine"), F.lit(threshold)))
+    barred = nodes.join(lists.groupBy("node").agg(bar.alias("bar")), "node", "left")
+    return barred.fillna(-math.inf, "bar")
+
+
 def _whole_circles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are in order of ``circle`` into one batch for each circle."""
     unfinished = []
@@ -114,8 +128,8 @@ def _compare_members(circle: pa.RecordBatch, threshold: float, effort: Descent)
 
     best = np.argpartition(cosines, -width, axis=1)[:, -width:]
     values = cosines[everyone[:, None], best]
-    bar = np.minimum(np.sort(values, axis=1)[:, -usual, None], threshold)
-    member, slot = np.nonzero(values >= bar)
+    among_best = values >= np.minimum(np.sort(values, axis=1)[:, -usual, None], threshold)
+    member, slot = np.nonzero(among_best & (values >= circle["bar"].to_numpy()[:, None]))
     root = united(everyone, *linked)
     joined = np.flatnonzero(root != everyone)
     first, second = np.append(member, joined), np.append(best[member, slot], root[joined])
@@ -203,16 +217,14 @@ def descend(nodes: DataFrame, threshold: float, effort: Descent = Descent()) ->
     ship_library(nodes.sparkSession)
     n_nodes = nodes.count()
     true_counts = _true_link_counts(nodes, n_nodes, threshold, effort)
-    lists, links, before = None, [], (-1, -1)
+    lists = _best_lists(local_table(nodes.sparkSession, [], _FINDS), threshold, effort)
+    links, before = [], (-1, -1)
     for iteration in range(effort.max_iterations):
-        members = _projection_cells(nodes, n_nodes, iteration, effort)
-        if lists is not None:
-            members = members.union(_neighbourhoods(lists))
-        finds = _finds(members, nodes, threshold, effort)
-        links.append(finds.where(F.col("cosine").isNull()).select("node", "neighbour"))
-        candidates = finds.where(F.col("cosine").isNotNull())
-        if lists is not None:
-            candidates = candidates.union(lists.select(finds.columns))
+        cells = _projection_cells(nodes, n_nodes, iteration, effort)
+        members = cells.union(_neighbourhoods(lists, effort))
+        finds = _finds(members, _with_bars(nodes, lists, threshold, effort), threshold, effort)
+        links.append(finds.where(F.isnull("cosine")).select("node", "neighbour"))
+        candidates = finds.where(F.isnotnull("cosine")).union(lists.select(finds.columns))
         lists = materialized(_best_lists(candidates, threshold, effort))
 
         *totals, recall = _audit(lists, true_counts, effort)
