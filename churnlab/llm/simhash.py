@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.bk_trees import BITS, NODE, build_forest, search_forest
 from churnlab.llm.components import united, with_components
-from churnlab.llm.corpus import boxed, identified_texts, lower_ascii, one_row, words
+from churnlab.llm.corpus import boxed, identified_texts, lower_ascii, one_row, text_or_empty, words
 from churnlab.llm.tasks import ship_library, slices
 from churnlab.operators.frames import fits_broadcast, join_hot_keys, join_lookup
 from churnlab.sources.tables import materialized
@@ -162,20 +162,33 @@ def simhash_groups(
     return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def _leading_rows(rows: DataFrame, leaders: DataFrame, shingle_words: int) -> DataFrame:
+    """Of ``boxed`` rows that share ids, one per id whose ``doc_id, bits`` is among ``leaders``."""
+    named = rows.withColumn("text_id", F.xxhash64(text_or_empty("row.text")))
+    texts = named.select(F.col("text_id").alias("doc_id"), "row.text")
+    known = fingerprints(texts, shingle_words).toDF("text_id", "bits").distinct()
+    printed = join_hot_keys(named, known, ["text_id"])
+    leading = join_hot_keys(printed, leaders.distinct(), ["doc_id", "bits"])
+    return leading.groupBy("doc_id").agg(one_row())
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of ``docs``, with all its columns, per SimHash group: that of the smallest id.
 
-    If several rows have that id, one of them stays, the same on every run.
+    If several rows of the group have that id, one of them stays, the same on every run. A row that
+    shares the id but belongs to the group of a smaller one never does.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    groups = hamming_components(materialized(fingerprints(docs, shingle_words)), max_distance)
+    leads = F.col("doc_id") == F.col("component_id")
+    stays = F.bool_or(leads).alias("stays")
     verdicts = groups.groupBy("doc_id").agg(stays, F.count("*").alias("n"))
     affected = materialized(verdicts.where(~F.col("stays") | (F.col("n") > 1)).drop("n"))
     judged = join_lookup(boxed(docs), affected, ["doc_id"], "left")
     untouched = judged.where(F.col("stays").isNull()).select("row.*")
     if affected.where("stays").isEmpty():
         return untouched
-    one_each = judged.where("stays").groupBy("doc_id").agg(one_row())
+    leaders = groups.where(leads).select("doc_id", "bits")
+    one_each = _leading_rows(judged.where("stays"), leaders, shingle_words)
     return untouched.union(one_each.select("row.*"))

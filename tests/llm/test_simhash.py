@@ -116,3 +116,10 @@ def test_components_across_many_shares(spark):
     expected = enumerate(least_reachable([-n for n in range(210)], chain + star))
     found = with_components(nodes, links, links_per_task=30)
     assert rows_of(found, "node", "component_id") == in_order(expected)
+
+
+def test_a_repeated_id_keeps_its_own_text_and_not_a_copy_of_another(spark):
+    shared, own = "a " + prose(1, 200), "z " + prose(2, 200)
+    texts = [(1, shared), (2, shared), (2, own), (2, own), (3, None), (3, shared)]
+    kept = simhash.drop_near_duplicates(documents(spark, texts))
+    assert rows_of(kept, "doc_id", "text") == [(1, shared), (2, own), (3, None)]
