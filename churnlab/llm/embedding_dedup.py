@@ -89,6 +89,24 @@ def _count_in_components(members: DataFrame, threshold: float, tile_size: int) -
     return tile_pairs.applyInArrow(count_links, "node long, n long").union(in_cores)
 
 
+def _link_counts(
+    nodes: DataFrame, placed: DataFrame, lists: DataFrame, threshold: float, effort: Descent
+) -> DataFrame:
+    """``(node, n)``, the vectors of other nodes that each linked node is linked with."""
+    components = placed.select("node", "component_id")
+    edges = lists.where(F.col("cosine") >= threshold)
+    listed = edges.groupBy("node").agg(F.sum("copies").alias("n"), F.count("*").alias("length"))
+    listed = materialized(join_hot_keys(listed, components, ["node"]))
+    overflowing = listed.where(F.col("length") >= effort.max_neighbours)
+    dense = materialized(overflowing.select("component_id").distinct())
+    counts = join_lookup(listed, dense, ["component_id"], "left_anti").select("node", "n")
+    if not dense.isEmpty():
+        crowded = materialized(join_lookup(components, dense, ["component_id"]))
+        members = join_lookup(nodes, crowded, ["node"])
+        counts = counts.union(_count_in_components(members, threshold, 2 * effort.circle_size))
+    return counts.groupBy("node").agg(F.sum("n").alias("n"))
+
+
 def _searchable(vector: Column) -> Column:
     """The vector if it has a direction, and otherwise null."""
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
@@ -109,26 +127,20 @@ def embedding_groups(
     greatest usable vector stands for all.
     """
     given = identified(embeddings, "vec_id", _searchable(F.col("embedding")).alias("vector"))
-    vectors = materialized(given.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    distinct = vectors.dropna(subset=["vector"]).groupBy("vector")
+    one_each = given.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    # Copies meet their node again by a digest, so that the vectors need not come along.
+    digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256))
+    vectors = materialized(one_each.withColumn("digest", digest))
+    distinct = vectors.dropna(subset="digest").groupBy("digest", "vector")
     nodes = materialized(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    graph = descend(nodes, min_cosine, effort)
-    nodes = materialized(with_components(nodes.withColumn("first_id", F.col("node")), graph.links))
-    edges = graph.lists.where(F.col("cosine") >= min_cosine)
-    listed = edges.groupBy("node").agg(F.sum("copies").alias("n"), F.count("*").alias("length"))
-    listed = materialized(join_hot_keys(listed, nodes.select("node", "component_id"), ["node"]))
-    overflowing = listed.where(F.col("length") >= effort.max_neighbours)
-    dense = materialized(overflowing.select("component_id").distinct())
-    counts = join_lookup(listed, dense, ["component_id"], "left_anti").select("node", "n")
-    if not dense.isEmpty():
-        members = join_lookup(nodes, dense, ["component_id"])
-        counts = counts.union(_count_in_components(members, min_cosine, 2 * effort.circle_size))
-
-    totals = counts.groupBy("node").agg(F.sum("n").alias("n"))
-    counted = join_hot_keys(nodes, totals, ["node"], "left")
+    searched, named = nodes.drop("digest"), nodes.drop("vector")
+    graph = descend(searched, min_cosine, effort)
+    placed = materialized(with_components(named.withColumn("first_id", F.col("node")), graph.links))
+    totals = _link_counts(searched, placed, graph.lists, min_cosine, effort)
+    counted = join_hot_keys(placed, totals, ["node"], "left")
     component_id = F.coalesce("component_id", "vec_id")
-    return join_hot_keys(vectors, counted, ["vector"], "left").select(
+    return join_hot_keys(vectors, counted, ["digest"], "left").select(
         "vec_id",
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("n")).alias("n_links"),
         component_id.alias("component_id"),

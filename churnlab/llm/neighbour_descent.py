@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, pairwise
 from statistics import fmean
 
 import numpy as np
@@ -22,14 +21,14 @@ from pyspark.sql import functions as F
 from churnlab.domain import SEED
 from churnlab.llm.components import united
 from churnlab.llm.tasks import opens_run, ship_library, single_array
-from churnlab.llm.vectors import by_dimension, unit_rows
+from churnlab.llm.vectors import by_dimension, random_cells
 from churnlab.operators.frames import join_hot_keys, join_lookup, union_all
 from churnlab.sources.tables import local_table, materialized
 
 log = logging.getLogger(__name__)
 
 _FINDS = "node long, neighbour long, cosine double, copies long"
-_CIRCLES_PER_BATCH = 64
+_COSINES_AT_ONCE = 2**19
 _AUDITED_AT_ONCE = 256
 
 
@@ -45,7 +44,7 @@ class Descent:
 
     neighbours: int = 6
     max_neighbours: int = 48
-    projections: int = 8
+    projections: int = 6
     circle_size: int = 768
     min_gain: float = 0.002
     audit_size: int = 1024
@@ -69,17 +68,17 @@ class NeighbourGraph:
 
 
 def _projection_cells(nodes: DataFrame, n_nodes: int, iteration: int, effort: Descent) -> DataFrame:
-    """``(circle, node)`` for the nodes on the same sides of some random hyperplanes."""
-    n_planes = math.ceil(math.log2(max(1, 2 * n_nodes / effort.circle_size)))
+    """``(circle, node)`` for the nodes that lie nearest to the same random directions."""
+    n_cells = math.ceil(2 * n_nodes / effort.circle_size)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for indices, rows in by_dimension(batch["vector"]):
                 random = np.random.default_rng([effort.seed, iteration, rows.shape[1]])
-                for _ in range(effort.projections):
-                    sides = rows @ random.standard_normal((rows.shape[1], n_planes)) > 0
-                    cells = random.integers(2**62) + sides @ (1 << np.arange(n_planes))
-                    yield pa.record_batch({"circle": cells, "node": batch["node"].take(indices)})
+                origins = random.integers(2**62, size=effort.projections)
+                cells = np.column_stack([random_cells(rows, n_cells, random) for _ in origins])
+                located = batch["node"].take(indices.repeat(effort.projections))
+                yield pa.record_batch({"circle": (origins + cells).ravel(), "node": located})
 
     return nodes.select("node", "vector").mapInArrow(locate, "circle long, node long")
 
@@ -87,13 +86,17 @@ def _projection_cells(nodes: DataFrame, n_nodes: int, iteration: int, effort: De
 def _neighbourhoods(lists: DataFrame, effort: Descent) -> DataFrame:
     """``(circle, node)`` for the nodes that a node lists or is listed by, and for that node.
 
-    A list that overflows lies within a dense group, which its nearest few already lead into.
+    A list that overflows lies within a dense group, which its nearest few already lead into. A
+    circle without a new member has been compared before, and is left out.
     """
     has_room = F.col("n_linked") < effort.max_neighbours
     lists = lists.where(has_room | (F.col("place") <= effort.neighbours))
     pairs = [("node", "node"), ("node", "neighbour"), ("neighbour", "node")]
-    members = (F.struct(F.xxhash64(a).alias("circle"), F.col(b).alias("node")) for a, b in pairs)
-    return lists.select(F.inline(F.array(*members))).distinct()
+    members = (F.struct(F.col(a).alias("centre"), F.col(b).alias("node")) for a, b in pairs)
+    ends = lists.where("is_new").select(F.explode(F.array("node", "neighbour")).alias("centre"))
+    circles = lists.select(F.inline(F.array(*members))).distinct()
+    changed = join_hot_keys(circles, ends.distinct(), ["centre"])
+    return changed.select(F.xxhash64("centre").alias("circle"), "node")
 
 
 def _with_bars(nodes: DataFrame, lists: DataFrame, threshold: float, effort: Descent) -> DataFrame:
@@ -106,47 +109,76 @@ def _with_bars(nodes: DataFrame, lists: DataFrame, threshold: float, effort: Des
 
 
 def _whole_circles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are in order of ``circle`` into one batch for each circle."""
+    """Recut batches that are in order of ``circle``, so that no circle lies in two of them."""
     unfinished = []
-    for batch in batches:
+    for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
-        starts = np.flatnonzero(opens_run(rows["circle"].to_numpy()))
-        yield from (rows[start:stop] for start, stop in pairwise(starts))
-        unfinished = [rows[start:] for start in starts[-1:]]
+        last = np.flatnonzero(opens_run(rows["circle"].to_numpy()))[-1]
+        yield rows[:last]
+        unfinished = [rows[last:]]
     yield from unfinished
 
 
-def _compare_members(circle: pa.RecordBatch, threshold: float, effort: Descent) -> list[np.ndarray]:
-    """Columns of ``_FINDS``: each member's best neighbours, then links that have no cosine."""
-    rows, everyone = unit_rows(circle["vector"]), np.arange(len(circle))
-    cosines = rows @ rows.T
-    np.fill_diagonal(cosines, -np.inf)
-    linked = np.nonzero(cosines >= threshold)
-    most_links = np.bincount(linked[0], minlength=1).max()
-    usual = min(effort.neighbours, len(circle) - 1)
+def _stacks(circles: np.ndarray) -> Iterator[np.ndarray]:
+    """Matrices of positions in a sorted column, each row of which is a circle of two or more."""
+    starts = np.flatnonzero(opens_run(circles))
+    sizes = np.diff(starts, append=len(circles))
+    for size in np.unique(sizes[sizes > 1]):
+        members = starts[sizes == size, None] + np.arange(size)
+        at_once = max(1, _COSINES_AT_ONCE // size**2)
+        yield from np.split(members, range(at_once, len(members), at_once))
+
+
+def _compare_members(
+    rows: np.ndarray, bars: np.ndarray, threshold: float, effort: Descent
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of members, with cosines, from unit rows in the shape ``(circle, member, axis)``.
+
+    Members are numbered through all circles. Each member's best neighbours come first, and then
+    links that have no cosine.
+    """
+    size, everyone = rows.shape[1], np.arange(len(bars))
+    circle_start = everyone - everyone % size
+    cosines = (rows @ rows.mT).reshape(-1, size)
+    cosines[everyone, everyone % size] = -np.inf
+    linked, partner = np.nonzero(cosines >= threshold)
+    most_links = np.bincount(linked, minlength=1).max()
+    usual = min(effort.neighbours, size - 1)
     width = max(usual, min(most_links, effort.max_neighbours))
 
     best = np.argpartition(cosines, -width, axis=1)[:, -width:]
     values = cosines[everyone[:, None], best]
     among_best = values >= np.minimum(np.sort(values, axis=1)[:, -usual, None], threshold)
-    member, slot = np.nonzero(among_best & (values >= circle["bar"].to_numpy()[:, None]))
-    root = united(everyone, *linked)
+    member, slot = np.nonzero(among_best & (values >= bars[:, None]))
+    root = united(everyone, linked, circle_start[linked] + partner)
     joined = np.flatnonzero(root != everyone)
-    first, second = np.append(member, joined), np.append(best[member, slot], root[joined])
-    found = np.append(values[member, slot], np.full(len(joined), np.nan))
-    ids, copies = circle["node"].to_numpy(), circle["copies"].to_numpy()
-    return [ids[first], ids[second], found, copies[second]]
+    return (
+        np.append(member, joined),
+        np.append(circle_start[member] + best[member, slot], root[joined]),
+        np.append(values[member, slot], np.full(len(joined), np.nan)),
+    )
 
 
 def _compare_circles(
     batches: Iterator[pa.RecordBatch], threshold: float, effort: Descent
 ) -> Iterator[pa.RecordBatch]:
-    circles = (circle for circle in _whole_circles(batches) if len(circle) > 1)
-    finds = (_compare_members(circle, threshold, effort) for circle in circles)
-    for some in batched(finds, _CIRCLES_PER_BATCH):
-        columns = map(np.concatenate, zip(*some, strict=True))
-        arrays = [pa.array(column, from_pandas=True) for column in columns]
-        yield pa.record_batch(arrays, ["node", "neighbour", "cosine", "copies"])
+    """Rows of ``_FINDS``. Most circles are tiny, so those of one size are compared together."""
+    for batch in _whole_circles(batches):
+        for indices, rows in by_dimension(batch["vector"]):
+            circles, ids, copies, bars = (
+                batch[name].to_numpy()[indices] for name in ("circle", "node", "copies", "bar")
+            )
+            for stack in _stacks(circles):
+                at = stack.ravel()
+                first, second, cosines = _compare_members(rows[stack], bars[at], threshold, effort)
+                yield pa.record_batch(
+                    {
+                        "node": ids[at[first]],
+                        "neighbour": ids[at[second]],
+                        "cosine": pa.array(cosines, from_pandas=True),
+                        "copies": copies[at[second]],
+                    }
+                )
 
 
 def _finds(members: DataFrame, nodes: DataFrame, threshold: float, effort: Descent) -> DataFrame:
@@ -161,13 +193,15 @@ def _finds(members: DataFrame, nodes: DataFrame, threshold: float, effort: Desce
     return materialized(gathered.sortWithinPartitions("circle", "node").mapInArrow(compare, _FINDS))
 
 
-def _best_lists(candidates: DataFrame, threshold: float, effort: Descent) -> DataFrame:
-    """Each node's best candidates, in a list doubled until not all of it is links."""
+def _best_lists(finds: DataFrame, lists: DataFrame, threshold: float, effort: Descent) -> DataFrame:
+    """Each node's best finds and listed neighbours, in a list doubled until not all are links."""
+    known = lists.select(*finds.columns, F.lit(False).alias("is_new"))
     own = Window.partitionBy("node")
     doublings = F.floor(F.log2(F.greatest(2 * F.col("n_linked") / effort.neighbours, F.lit(1))))
     return (
-        candidates.groupBy("node", "neighbour", "copies")
-        .agg(F.max("cosine").alias("cosine"))
+        known.union(finds.withColumn("is_new", F.lit(True)))
+        .groupBy("node", "neighbour", "copies")
+        .agg(F.max("cosine").alias("cosine"), F.bool_and("is_new").alias("is_new"))
         .withColumn("place", F.row_number().over(own.orderBy(F.desc("cosine"), "neighbour")))
         .where(F.col("place") <= effort.max_neighbours)
         .withColumn("n_linked", F.count_if(F.col("cosine") >= threshold).over(own))
@@ -217,15 +251,15 @@ def descend(nodes: DataFrame, threshold: float, effort: Descent = Descent()) ->
     ship_library(nodes.sparkSession)
     n_nodes = nodes.count()
     true_counts = _true_link_counts(nodes, n_nodes, threshold, effort)
-    lists = _best_lists(local_table(nodes.sparkSession, [], _FINDS), threshold, effort)
+    nothing = local_table(nodes.sparkSession, [], _FINDS)
+    lists = _best_lists(nothing, nothing, threshold, effort)
     links, before = [], (-1, -1)
     for iteration in range(effort.max_iterations):
         cells = _projection_cells(nodes, n_nodes, iteration, effort)
         members = cells.union(_neighbourhoods(lists, effort))
         finds = _finds(members, _with_bars(nodes, lists, threshold, effort), threshold, effort)
         links.append(finds.where(F.isnull("cosine")).select("node", "neighbour"))
-        candidates = finds.where(F.isnotnull("cosine")).union(lists.select(finds.columns))
-        lists = materialized(_best_lists(candidates, threshold, effort))
+        lists = materialized(_best_lists(finds.dropna(subset="cosine"), lists, threshold, effort))
 
         *totals, recall = _audit(lists, true_counts, effort)
         log.info("iteration %d: %d links of %d nodes, recall %.4f", iteration, *totals, recall)

@@ -1,5 +1,6 @@
 """Vectors of any length as matrices of unit rows, whose products are cosines."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,6 +8,9 @@ import pyarrow as pa
 
 from churnlab.llm.tasks import single_array
 
+# More cells than this are made by crossing several divisions of the sphere.
+MAX_DIRECTIONS = 256
+
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more finite, non-zero vectors of one length, scaled to norm 1 in double precision."""
@@ -22,3 +26,19 @@ def by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for length in np.unique(lengths):
         indices = np.flatnonzero(lengths == length)
         yield indices, unit_rows(vectors.take(indices))
+
+
+def random_cells(rows: np.ndarray, n_cells: int, random: np.random.Generator) -> np.ndarray:
+    """Each unit row's cell among about ``n_cells``, named by the nearest of random directions.
+
+    Such cells are rounder than those between hyperplanes, and so part fewer close rows (Andoni,
+    Indyk, Laarhoven, Razenshteyn and Schmidt, NIPS 2015).
+    """
+    n_divisions = math.ceil(math.log(n_cells, MAX_DIRECTIONS))
+    cells = np.zeros(len(rows), np.int64)
+    for _ in range(n_divisions):
+        n_directions = math.ceil(n_cells ** (1 / n_divisions))
+        directions = random.standard_normal((rows.shape[1], n_directions))
+        nearest = (rows @ (directions / np.linalg.norm(directions, axis=0))).argmax(axis=1)
+        cells = cells * n_directions + nearest
+    return cells

@@ -4,9 +4,11 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pytest
 
 from churnlab.llm.embedding_dedup import embedding_groups
 from churnlab.llm.neighbour_descent import Descent, descend
+from churnlab.llm.vectors import random_cells
 from churnlab.sources.tables import local_table
 from tests.llm.corpora import in_order, least_reachable, rows_of, with_clashes
 
@@ -58,6 +60,17 @@ def test_neighbours_of_neighbours_raise_recall_and_lists_grow(spark):
     assert len(edges) > effort.neighbours * len(vectors)
 
 
+@pytest.mark.parametrize("n_planes", [7, 18])
+def test_an_iterations_cells_catch_more_borderline_pairs_than_eight_sets_of_planes(n_planes):
+    random = np.random.default_rng(7)
+    rows, across = np.linalg.qr(random.standard_normal((5000, 64, 2))).Q.transpose(2, 0, 1)
+    partners = 0.9 * rows + math.sqrt(0.19) * across
+    own, theirs = np.split(random_cells(np.concatenate([rows, partners]), 2**n_planes, random), 2)
+    between_hyperplanes = (1 - math.acos(0.9) / math.pi) ** n_planes
+    assert np.mean(own != theirs) ** Descent().projections < (1 - between_hyperplanes) ** 8
+    assert np.mean(own == np.roll(theirs, 1)) < 2 / 2**n_planes + 0.001
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
