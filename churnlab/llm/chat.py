@@ -22,7 +22,7 @@ from churnlab.sources.tables import materialized
 
 TURNS_PER_SEGMENT = 128
 
-# A later segment is rendered behind so many opening turns and so many turns that precede it.
+# A segment is rendered behind so many opening turns, and with so many turns on either side of it.
 CONTEXT_TURNS = 2
 
 _SPAN = pa.struct(
@@ -75,34 +75,56 @@ def _locate_text(
     return start, max(start, len(rendered) - after)
 
 
+def _turn_edges(rendered: str, text_ends: Sequence[int], closings: Sequence[str]) -> list[int]:
+    """Where each turn begins, followed by where the last one ends.
+
+    A turn ends behind the marks that closed it while it was the newest. If the template has since
+    changed them, whatever follows the turn's text counts to the next turn.
+    """
+    edges = [0]
+    for text_end, closing in zip(text_ends, closings, strict=True):
+        at = max(text_end, edges[-1])
+        edges.append(at + len(closing) if rendered.startswith(closing, at) else at)
+    return [*edges[:-1], len(rendered)]
+
+
 def render_incrementally(
-    template: ChatTemplate, turns: Sequence[Turn], loss_roles: Collection[str], n_context: int = 0
+    template: ChatTemplate,
+    turns: Sequence[Turn],
+    loss_roles: Collection[str],
+    n_context: int = 0,
+    n_following: int = 0,
 ) -> dict:
-    """``text``, ``spans`` and ``rewrites_history`` of the turns after the first ``n_context``."""
+    """``text``, ``spans`` and ``rewrites_history`` of a conversation or of a segment of one.
+
+    The first ``n_context`` and last ``n_following`` turns are shown to the template, but left out.
+    """
     turns = [Turn(role, template.escape(text)) for role, text in turns]
-    context = rendered = template.render(turns[:n_context]) if n_context else ""
-    own, places, rewrites = range(n_context, len(turns)), [], False
-    for index in own:
+    rendered, texts, closings, rewrites = "", [], [], False
+    for index in range(len(turns)):
         prefix = turns[: index + 1]
         previous, rendered = rendered, template.render(prefix)
         rewrites |= not rendered.startswith(previous)
-        text_span = _locate_text(template, prefix, index, rendered)
-        places.append((len(previous), len(rendered), *text_span))
-
-    origin = len(context)
+        text_start, text_end = _locate_text(template, prefix, index, rendered)
+        texts.append((text_start, text_end))
+        closings.append(rendered[text_end or len(previous) :])
     if rewrites:
-        # Earlier spans have moved. Texts are found anew, and marks count to the turn after them.
+        # Earlier texts have moved, and are found anew.
         texts = [_locate_text(template, turns, index, rendered) for index in range(len(turns))]
-        edges = [max((end for _, end in texts[:index]), default=0) for index in own]
-        ends = [*edges[1:], len(rendered)]
-        places = [(*edge, *texts[index]) for index, *edge in zip(own, edges, ends, strict=True)]
-        origin = edges[0]
 
-    spans = [
-        (turn.role, *(max(at - origin, 0) for at in place), turn.role in loss_roles)
-        for turn, place in zip(turns[n_context:], places, strict=True)
-    ]
-    return {"text": rendered[origin:], "spans": spans, "rewrites_history": rewrites}
+    edges = _turn_edges(rendered, [end for _, end in texts], closings)
+    stop = len(turns) - n_following
+    origin, end = edges[n_context], edges[stop]
+    if n_following:
+        seen_by_next = turns[:CONTEXT_TURNS] + turns[max(CONTEXT_TURNS, stop - CONTEXT_TURNS) :]
+        if not template.render(seen_by_next).endswith(rendered[end:]):
+            raise ValueError("this template needs whole conversations; raise turns_per_segment")
+
+    spans = []
+    for index, (role, _) in enumerate(turns[n_context:stop], n_context):
+        place = (max(at - origin, 0) for at in (edges[index], edges[index + 1], *texts[index]))
+        spans.append((role, *place, role in loss_roles))
+    return {"text": rendered[origin:end], "spans": spans, "rewrites_history": rewrites}
 
 
 def _render_segments(
@@ -112,30 +134,33 @@ def _render_segments(
         rows = batch.to_pylist()
         for row in rows:
             turns = [Turn(turn["role"], turn["text"]) for turn in row.pop("turns")]
-            row |= render_incrementally(template, turns, loss_roles, row["n_context"])
+            borrowed = row["n_context"], row["n_following"]
+            row |= render_incrementally(template, turns, loss_roles, *borrowed)
         yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
 
 
 def _whole_conversations(turns: DataFrame, order: Sequence[str]) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-    alone = {"segment": F.lit(0), "n_context": F.lit(0)}
+    alone = dict.fromkeys(["segment", "n_context", "n_following"], F.lit(0))
     return turns.groupBy("conv_id").agg(in_order).withColumns(alone)
 
 
 def _split_conversations(turns: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """Segments of ``size`` turns, each preceded by copies of the turns that are its context."""
+    """Segments of ``size`` turns, each between copies of the turns that are its context."""
     numbered = number_rows(turns, ["conv_id"], [F.col(name) for name in order])
     index = F.col("place") - 1
     home, last = F.floor(index / size), F.floor((F.col("group_size") - 1) / size)
+    needed_from = F.greatest(F.floor((index - CONTEXT_TURNS) / size), F.lit(0))
     needed_until = F.when(index < CONTEXT_TURNS, last).otherwise(
         F.least(F.floor((index + CONTEXT_TURNS) / size), last)
     )
     return (
-        numbered.withColumn("segment", F.explode(F.sequence(home, needed_until)))
+        numbered.withColumn("segment", F.explode(F.sequence(needed_from, needed_until)))
         .groupBy("conv_id", "segment")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"),
-            F.count_if(home != F.col("segment")).alias("n_context"),
+            F.count_if(home < F.col("segment")).alias("n_context"),
+            F.count_if(home > F.col("segment")).alias("n_following"),
         )
     )
 
@@ -154,7 +179,9 @@ def format_chats(
 
     A conversation of up to ``turns_per_segment`` turns is one row. A longer one is spread over
     tasks as numbered segments, whose texts add up to the whole. There the template sees a turn's
-    segment, the turns just before it and the conversation's opening, but no other history.
+    segment, two turns on either side of it and the conversation's opening. Every cut is checked:
+    a template that looks further back, such as one that numbers the turns, fails the job there
+    instead of giving a wrong text, and needs a larger ``turns_per_segment``.
 
     Null roles and texts are empty. Turns without a number come last, and ties are put in order of
     role and text. A repeated row is a repeated turn.

@@ -6,6 +6,7 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from churnlab.llm.chat import format_chats, render_incrementally
 from churnlab.llm.chat_templates import InstructTemplate, Turn
@@ -90,6 +91,43 @@ def test_rewritten_history_is_flagged_and_spans_follow_it():
     assert not render_incrementally(DropsEarlierReasoning(), turns[:2], ())["rewrites_history"]
 
 
+@pytest.mark.parametrize("size", [2, 4])
+def test_segments_add_up_under_a_template_that_rewrites_history(spark, size):
+    class KeepsOnlyLastReasoning(InstructTemplate):
+        def render(self, turns):
+            earlier = [Turn(role, text.removeprefix("(hm)")) for role, text in turns[:-1]]
+            return super().render([*earlier, turns[-1]])
+
+    # In conversation n only turn n reasons, so that some segments see a rewrite and others none.
+    roles = (["user", "assistant"] * 6)[:11]
+    chats = {
+        n: [(turn, role, "(hm)" * (turn == n) + str(turn)) for turn, role in enumerate(roles)]
+        for n in range(len(roles))
+    }
+    template = KeepsOnlyLastReasoning()
+    formatted = format_chats(conversations(spark, chats), template, turns_per_segment=size)
+    segments = sorted(formatted.collect(), key=lambda row: row.segment)
+    for conv_id, chat in chats.items():
+        own = [row for row in segments if row.conv_id == conv_id]
+        pieces = [row.text[span.start : span.end] for row in own for span in row.spans]
+        whole = template.render(turns_of(chat))
+        assert "".join(row.text for row in own) == "".join(pieces) == whole
+        closings = [template.MARKS[role][1] for role in roles]
+        assert len(pieces) == len(roles) and all(map(str.endswith, pieces, closings))
+        assert any(row.rewrites_history for row in own) == (conv_id < len(roles) - 1)
+
+
+def test_a_template_that_needs_all_history_is_not_cut(spark):
+    class NumbersTurns:
+        escape = staticmethod(str)
+
+        def render(self, turns):
+            return "".join(f"{number}. {turn.text}\n" for number, turn in enumerate(turns))
+
+    with pytest.raises(PythonException, match="needs whole conversations"):
+        format_chats(conversations(spark, {5: CHATS[5]}), NumbersTurns()).collect()
+
+
 FRAGMENTS = st.sampled_from(["<", "[", "\\", "/", "s>", "INST]", "TEXT]", "</s>", "user", "a", "b"])
 AWKWARD = st.lists(FRAGMENTS, max_size=8).map("".join)
 
