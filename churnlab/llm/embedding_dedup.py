@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.components import with_components
 from churnlab.llm.corpus import identified
 from churnlab.llm.neighbour_descent import Descent, descend
-from churnlab.llm.vectors import unit_rows
+from churnlab.llm.vectors import rescaled, unit_rows
 from churnlab.operators.frames import join_hot_keys, join_lookup
 from churnlab.sources.tables import materialized
 
@@ -32,10 +32,7 @@ def _dot(first: Column | str, second: Column | str) -> Column:
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     """Add ``in_core``: within half the threshold's angle of the component's centre."""
-    largest = F.array_max(F.transform("vector", F.abs)).cast("double")
-    scaled = members.withColumn("largest", largest).withColumn(
-        "scaled", F.zip_with("vector", F.array_repeat("largest", F.size("vector")), F.try_divide)
-    )
+    scaled = members.withColumn("scaled", rescaled("vector"))
     centres = (
         scaled.select("component_id", F.posexplode("scaled").alias("axis", "value"))
         .groupBy("component_id", "axis")

@@ -4,6 +4,9 @@ A neighbour of a neighbour is likely to be a neighbour. Each iteration gathers e
 neighbours, in both directions, into a *circle* whose members are compared with one another, and
 merges the best finds into the lists. The cells of fresh random projections are further circles:
 they give the first lists, and later lead out of local optima.
+
+A node is in a dozen circles or more, so it travels as a code of one byte per component. The error
+of a code is bounded, and only pairs that it leaves in doubt are compared again by whole vectors.
 """
 
 import logging
@@ -17,17 +20,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from churnlab.domain import SEED
 from churnlab.llm.components import united
 from churnlab.llm.tasks import opens_run, ship_library, single_array
-from churnlab.llm.vectors import by_dimension, random_cells
+from churnlab.llm.vectors import by_dimension, byte_code, code_errors, cosine_margin, random_cells
 from churnlab.operators.frames import join_hot_keys, join_lookup, union_all
-from churnlab.sources.tables import local_table, materialized
+from churnlab.sources.tables import materialized
 
 log = logging.getLogger(__name__)
 
-_FINDS = "node long, neighbour long, cosine double, copies long"
+# A comparison gives finds, and members that are to be compared again. Each kind has its columns.
+_FIND = ("node", "neighbour", "cosine", "copies")
+_DOUBT = ("node", "circle", "bar")
+_OUTCOMES = pa.schema(
+    {name: pa.float64() if name in ("cosine", "bar") else pa.int64() for name in _FIND + _DOUBT}
+)
+
+# Listed cosines are whole steps away from the threshold, which keeps their side and packs well.
+_COSINE_STEP = 2**-16
 _COSINES_AT_ONCE = 2**19
 _AUDITED_AT_ONCE = 256
 
@@ -58,8 +70,9 @@ class NeighbourGraph:
     """What the search found.
 
     ``lists`` has ``node, neighbour, cosine``, the neighbour's ``copies``, and the list's
-    ``n_linked``. ``links`` has pairs ``first, second`` that connect whatever was seen to be linked,
-    even where a full list had no room. ``recall`` is the last audit's.
+    ``n_linked``. Its cosines are estimates, but always on the true side of the threshold. ``links``
+    has pairs ``first, second`` that connect whatever was seen to be linked, even where a full list
+    had no room. ``recall`` is the last audit's.
     """
 
     lists: DataFrame
@@ -129,18 +142,31 @@ def _stacks(circles: np.ndarray) -> Iterator[np.ndarray]:
         yield from np.split(members, range(at_once, len(members), at_once))
 
 
-def _compare_members(
-    rows: np.ndarray, bars: np.ndarray, threshold: float, effort: Descent
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of members, with cosines, from unit rows in the shape ``(circle, member, axis)``.
+def _cosines(
+    rows: np.ndarray, errors: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each member's cosines within its circle, and the members for which some are in doubt.
 
-    Members are numbered through all circles. Each member's best neighbours come first, and then
-    links that have no cosine.
+    ``rows`` are unit rows in the shape ``(circle, member, axis)``, off by at most the angles in
+    ``errors``. Members are numbered through all circles. A pair in doubt just fails to be a link.
     """
-    size, everyone = rows.shape[1], np.arange(len(bars))
-    circle_start = everyone - everyone % size
+    size = rows.shape[1]
     cosines = (rows @ rows.mT).reshape(-1, size)
+    everyone = np.arange(len(cosines))
     cosines[everyone, everyone % size] = -np.inf
+    margins = cosine_margin(2 * errors.max(axis=1), threshold).repeat(size)
+    member, partner = np.nonzero(cosines >= threshold - margins[:, None])
+    in_doubt = cosines[member, partner] < threshold + margins[member]
+    cosines[member[in_doubt], partner[in_doubt]] = threshold - _COSINE_STEP
+    return cosines, np.unique(member[in_doubt])
+
+
+def _best_pairs(
+    cosines: np.ndarray, bars: np.ndarray, threshold: float, effort: Descent
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of members, with cosines: each one's best neighbours, and then links that have none."""
+    size, everyone = cosines.shape[1], np.arange(len(bars))
+    circle_start = everyone - everyone % size
     linked, partner = np.nonzero(cosines >= threshold)
     most_links = np.bincount(linked, minlength=1).max()
     usual = min(effort.neighbours, size - 1)
@@ -150,47 +176,71 @@ def _compare_members(
     values = cosines[everyone[:, None], best]
     among_best = values >= np.minimum(np.sort(values, axis=1)[:, -usual, None], threshold)
     member, slot = np.nonzero(among_best & (values >= bars[:, None]))
+    steps = np.floor((values[member, slot] - threshold) / _COSINE_STEP)
     root = united(everyone, linked, circle_start[linked] + partner)
     joined = np.flatnonzero(root != everyone)
     return (
         np.append(member, joined),
         np.append(circle_start[member] + best[member, slot], root[joined]),
-        np.append(values[member, slot], np.full(len(joined), np.nan)),
+        np.append(threshold + steps * _COSINE_STEP, np.full(len(joined), np.nan)),
     )
 
 
+def _outcomes(**columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_OUTCOMES``, with null for NaN and in the columns that are not given."""
+    nulls = pa.nulls(len(columns["node"]))
+    given = {name: pa.array(values, from_pandas=True) for name, values in columns.items()}
+    return pa.record_batch(dict.fromkeys(_OUTCOMES.names, nulls) | given).cast(_OUTCOMES)
+
+
 def _compare_circles(
-    batches: Iterator[pa.RecordBatch], threshold: float, effort: Descent
+    batches: Iterator[pa.RecordBatch], is_coded: bool, threshold: float, effort: Descent
 ) -> Iterator[pa.RecordBatch]:
-    """Rows of ``_FINDS``. Most circles are tiny, so those of one size are compared together."""
+    """Rows of ``_OUTCOMES``. Most circles are tiny, so those of one size are compared together."""
     for batch in _whole_circles(batches):
         for indices, rows in by_dimension(batch["vector"]):
             circles, ids, copies, bars = (
                 batch[name].to_numpy()[indices] for name in ("circle", "node", "copies", "bar")
             )
+            errors = code_errors(batch["vector"].take(indices)) if is_coded else np.zeros(len(ids))
             for stack in _stacks(circles):
                 at = stack.ravel()
-                first, second, cosines = _compare_members(rows[stack], bars[at], threshold, effort)
-                yield pa.record_batch(
-                    {
-                        "node": ids[at[first]],
-                        "neighbour": ids[at[second]],
-                        "cosine": pa.array(cosines, from_pandas=True),
-                        "copies": copies[at[second]],
-                    }
+                cosines, doubted = _cosines(rows[stack], errors[stack], threshold)
+                first, second, values = _best_pairs(cosines, bars[at], threshold, effort)
+                own, other, again = at[first], at[second], at[doubted]
+                yield _outcomes(
+                    node=ids[own], neighbour=ids[other], cosine=values, copies=copies[other]
                 )
+                if len(again):
+                    only_links = np.maximum(bars[again], threshold)
+                    yield _outcomes(node=ids[again], circle=circles[again], bar=only_links)
 
 
-def _finds(members: DataFrame, nodes: DataFrame, threshold: float, effort: Descent) -> DataFrame:
-    """Bring each circle's vectors together, a bounded part at a time, and compare them."""
+def _bounded_circles(members: DataFrame, circle_size: int) -> DataFrame:
+    """``(circle, node)`` with each larger circle cut into parts of about ``circle_size``."""
     members = materialized(members)
-    n_parts = F.ceil(F.count("*") / effort.circle_size).alias("n_parts")
+    n_parts = F.ceil(F.count("*") / circle_size).alias("n_parts")
     large = materialized(members.groupBy("circle").agg(n_parts).where(F.col("n_parts") > 1))
     part = F.xxhash64("circle", F.pmod(F.xxhash64("circle", "node"), "n_parts")).alias("circle")
-    parts = join_lookup(members, large, ["circle"], "left").select(part, "node")
-    gathered = join_hot_keys(parts, nodes, ["node"]).repartition("circle")
-    compare = partial(_compare_circles, threshold=threshold, effort=effort)
-    return materialized(gathered.sortWithinPartitions("circle", "node").mapInArrow(compare, _FINDS))
+    return join_lookup(members, large, ["circle"], "left").select(part, "node")
+
+
+def _finds(
+    members: DataFrame, codes: DataFrame, nodes: DataFrame, threshold: float, effort: Descent
+) -> DataFrame:
+    """Compare each circle's members by their ``codes``, and those in doubt as whole ``nodes``."""
+
+    def compared(gathered: DataFrame, is_coded: bool) -> DataFrame:
+        compare = partial(_compare_circles, is_coded=is_coded, threshold=threshold, effort=effort)
+        in_order = gathered.repartition("circle").sortWithinPartitions("circle", "node")
+        return materialized(in_order.mapInArrow(compare, from_arrow_schema(_OUTCOMES)))
+
+    circles = _bounded_circles(members, effort.circle_size)
+    outcomes = compared(join_hot_keys(circles, codes, ["node"]), is_coded=True)
+    doubts = outcomes.dropna(subset="circle").select(*_DOUBT)
+    if not doubts.isEmpty():
+        outcomes = outcomes.union(compared(join_lookup(nodes, doubts, ["node"]), is_coded=False))
+    return outcomes.dropna(subset="neighbour").select(*_FIND)
 
 
 def _best_lists(finds: DataFrame, lists: DataFrame, threshold: float, effort: Descent) -> DataFrame:
@@ -251,13 +301,15 @@ def descend(nodes: DataFrame, threshold: float, effort: Descent = Descent()) ->
     ship_library(nodes.sparkSession)
     n_nodes = nodes.count()
     true_counts = _true_link_counts(nodes, n_nodes, threshold, effort)
-    nothing = local_table(nodes.sparkSession, [], _FINDS)
+    codes = materialized(nodes.withColumn("vector", byte_code("vector")))
+    nothing = nodes.sparkSession.createDataFrame(_OUTCOMES.empty_table()).select(*_FIND)
     lists = _best_lists(nothing, nothing, threshold, effort)
     links, before = [], (-1, -1)
     for iteration in range(effort.max_iterations):
-        cells = _projection_cells(nodes, n_nodes, iteration, effort)
+        cells = _projection_cells(codes, n_nodes, iteration, effort)
         members = cells.union(_neighbourhoods(lists, effort))
-        finds = _finds(members, _with_bars(nodes, lists, threshold, effort), threshold, effort)
+        barred = _with_bars(codes, lists, threshold, effort)
+        finds = _finds(members, barred, nodes, threshold, effort)
         links.append(finds.where(F.isnull("cosine")).select("node", "neighbour"))
         lists = materialized(_best_lists(finds.dropna(subset="cosine"), lists, threshold, effort))
 

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from churnlab.llm.tasks import single_array
 
@@ -12,6 +14,32 @@ from churnlab.llm.tasks import single_array
 MAX_DIRECTIONS = 256
 
 
+def rescaled(vector: str) -> Column:
+    """A vector in double precision, divided by the largest magnitude among its components."""
+    largest = F.array_max(F.transform(vector, lambda value: F.abs(value.cast("double"))))
+    return F.zip_with(vector, F.array_repeat(largest, F.size(vector)), F.try_divide)
+
+
+def byte_code(vector: str) -> Column:
+    """Nearly the direction of a vector, at one byte per component."""
+    return F.transform(rescaled(vector), lambda value: F.rint(127 * value).cast("tinyint"))
+
+
+def code_errors(codes: pa.Array) -> np.ndarray:
+    """For byte codes of one length, the widest angle at which each may stand to its vector.
+
+    Rounding moves no component by more than a half.
+    """
+    rows = codes.flatten().to_numpy().reshape(len(codes), -1).astype(np.float64)
+    sines = np.sqrt(rows.shape[1] / np.einsum("ij,ij->i", rows, rows)) / 2
+    return np.arcsin(np.minimum(sines, 1))
+
+
+def cosine_margin(angle: np.ndarray, threshold: float) -> np.ndarray:
+    """A bound on how far from ``threshold`` a cosine gets when its angle changes by so much."""
+    return angle * math.sqrt(max(1 - threshold**2, 0)) + angle**2 / 2
+
+
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more finite, non-zero vectors of one length, scaled to norm 1 in double precision."""
     rows = single_array(vectors).flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)

@@ -8,7 +8,8 @@ import pytest
 
 from churnlab.llm.embedding_dedup import embedding_groups
 from churnlab.llm.neighbour_descent import Descent, descend
-from churnlab.llm.vectors import random_cells
+from churnlab.llm.tasks import single_array
+from churnlab.llm.vectors import byte_code, code_errors, random_cells, unit_rows
 from churnlab.sources.tables import local_table
 from tests.llm.corpora import in_order, least_reachable, rows_of, with_clashes
 
@@ -71,6 +72,25 @@ def test_an_iterations_cells_catch_more_borderline_pairs_than_eight_sets_of_plan
     assert np.mean(own == np.roll(theirs, 1)) < 2 / 2**n_planes + 0.001
 
 
+@pytest.mark.parametrize("n_axes", [2, 24, 768])
+def test_byte_codes_stay_within_their_error_bound(spark, n_axes):
+    random = np.random.default_rng(n_axes)
+    vectors = random.standard_cauchy((200, n_axes)) * 10.0 ** random.integers(-200, 200, (200, 1))
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    given, codes = rows.select("embedding", byte_code("embedding")).toArrow().columns
+    cosines = (unit_rows(given) * unit_rows(codes)).sum(axis=1)
+    assert (np.arccos(np.minimum(cosines, 1)) <= code_errors(single_array(codes))).all()
+
+
+def test_pairs_that_codes_leave_in_doubt_are_decided_by_whole_vectors(spark):
+    random = np.random.default_rng(3)
+    rows, across = np.linalg.qr(random.standard_normal((100, 32, 2))).Q.transpose(2, 0, 1)
+    cosines = 0.9 + np.resize([1e-9, -1e-9], (100, 1))
+    vectors = np.concatenate([rows, cosines * rows + np.sqrt(1 - cosines**2) * across])
+    groups = embedding_groups(table(spark, list(enumerate(vectors.tolist()))))
+    assert rows_of(groups, "vec_id", "n_links") == in_order([(n, 1 - n % 2) for n in range(200)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
