@@ -1,107 +1,49 @@
 """Near-duplicate detection on embeddings: the threshold edges of an NN-descent graph.
 
 Identical vectors are searched as one node. Where even the longest neighbour list is all links,
-the whole component serves as that node's list, and its links are counted without being listed.
+the component is *dense*. All its links, inside it and with any other vector, are then found exactly
+and counted without being listed.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import with_components
 from churnlab.llm.corpus import identified
-from churnlab.llm.neighbour_descent import Descent, descend
-from churnlab.llm.vectors import rescaled, unit_rows
-from churnlab.operators.frames import join_hot_keys, join_lookup
+from churnlab.llm.exact_links import exact_links
+from churnlab.llm.neighbour_descent import Descent, NeighbourGraph, descend
+from churnlab.operators.frames import join_hot_keys, join_lookup, union_all
 from churnlab.sources.tables import materialized
 
 MIN_COSINE = 0.9
 
-# Keeps rounding errors from letting a vector into a core that it lies just outside of.
-_CORE_MARGIN = 1e-9
 
-
-def _dot(first: Column | str, second: Column | str) -> Column:
-    products = F.zip_with(first, second, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    """Add ``in_core``: within half the threshold's angle of the component's centre."""
-    scaled = members.withColumn("scaled", rescaled("vector"))
-    centres = (
-        scaled.select("component_id", F.posexplode("scaled").alias("axis", "value"))
-        .groupBy("component_id", "axis")
-        .agg(F.avg("value").alias("value"))
-        .groupBy("component_id")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
-    )
-    norms = F.sqrt(_dot("scaled", "scaled") * _dot("centre", "centre"))
-    cosine = F.zeroifnull(F.try_divide(_dot("scaled", "centre"), norms))
-    in_core = cosine >= math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
-    centred = join_lookup(scaled, materialized(centres), ["component_id"])
-    return materialized(centred.select(*members.columns, in_core.alias("in_core")))
-
-
-def _count_in_components(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Rows of ``(node, n)`` that add up to the vectors of other nodes linked with each member.
-
-    All of a core is linked by the triangle inequality, so a tight group of any size costs one
-    pass. Only members outside the core are compared with the rest, a pair of tiles at a time.
-    """
-
-    def count_links(rows: pa.Table) -> pa.Table:
-        low, high = (rows.filter(pc.field("tile") == pc.field(side)) for side in ("low", "high"))
-        linked = np.zeros((len(low), len(high)), bool)
-        if linked.size:
-            linked = unit_rows(low["vector"]) @ unit_rows(high["vector"]).T >= threshold
-        if rows["low"][0] == rows["high"][0]:
-            linked = np.triu(linked, 1)
-        counts = [linked @ high["copies"].to_numpy(), low["copies"].to_numpy() @ linked]
-        nodes = [low["node"].to_numpy(), high["node"].to_numpy()]
-        return pa.table({"node": np.concatenate(nodes), "n": np.concatenate(counts)})
-
-    members, in_core = _with_core(members, threshold), F.col("in_core")
-    sizes = members.groupBy("component_id").agg(
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_vectors"),
-        F.ceil(F.count_if(in_core) / tile_size).alias("core_tiles"),
-        F.ceil(F.count_if(~in_core) / tile_size).alias("outer_tiles"),
-    )
-    sized = join_lookup(members, materialized(sizes), ["component_id"])
-    in_cores = sized.where(in_core).select("node", F.col("core_vectors") - F.col("copies"))
-
-    outer, core, draw = F.col("outer_tiles"), F.col("core_tiles"), F.xxhash64("node")
-    tile = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    tile_pairs = (
-        sized.where(outer > 0)
-        .select(*members.columns, tile.alias("tile"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .groupBy("component_id", "low", "high")
-    )
-    return tile_pairs.applyInArrow(count_links, "node long, n long").union(in_cores)
-
-
-def _link_counts(
-    nodes: DataFrame, placed: DataFrame, lists: DataFrame, threshold: float, effort: Descent
+def _completed(
+    nodes: DataFrame, graph: NeighbourGraph, threshold: float, effort: Descent
 ) -> DataFrame:
-    """``(node, n)``, the vectors of other nodes that each linked node is linked with."""
-    components = placed.select("node", "component_id")
-    edges = lists.where(F.col("cosine") >= threshold)
-    listed = edges.groupBy("node").agg(F.sum("copies").alias("n"), F.count("*").alias("length"))
-    listed = materialized(join_hot_keys(listed, components, ["node"]))
-    overflowing = listed.where(F.col("length") >= effort.max_neighbours)
+    """The nodes with ``component_id`` and ``n``, the vectors of other nodes that they link with."""
+    named = nodes.drop("vector").withColumn("first_id", F.col("node"))
+    placed = materialized(with_components(named, graph.links))
+    overflowing = join_lookup(placed, graph.overflowing, ["node"])
     dense = materialized(overflowing.select("component_id").distinct())
-    counts = join_lookup(listed, dense, ["component_id"], "left_anti").select("node", "n")
+    listed = graph.lists.where(F.col("cosine") >= threshold).selectExpr("node", "copies AS n")
+    searched, tile_size, exact = nodes.drop("digest"), 2 * effort.circle_size, []
     if not dense.isEmpty():
-        crowded = materialized(join_lookup(components, dense, ["component_id"]))
-        members = join_lookup(nodes, crowded, ["node"])
-        counts = counts.union(_count_in_components(members, threshold, 2 * effort.circle_size))
-    return counts.groupBy("node").agg(F.sum("n").alias("n"))
+        members = join_lookup(placed, dense, ["component_id"])
+        crowded = materialized(members.selectExpr("node", "component_id AS group"))
+        grouped = join_lookup(searched, crowded, ["node"], "left")
+        exact.append(exact_links(grouped, threshold, tile_size))
+        # A listed link never leaves its component, so those that stay are not counted twice.
+        listed = join_lookup(listed, crowded, ["node"], "left_anti")
+    counts = [listed]
+    if exact:
+        found = materialized(union_all(exact))
+        counts.append(found.drop("root"))
+        placed = materialized(with_components(named, graph.links.union(found.drop("n"))))
+    totals = union_all(counts).groupBy("node").agg(F.sum("n").alias("n"))
+    return join_hot_keys(placed, totals, ["node"], "left")
 
 
 def _searchable(vector: Column) -> Column:
@@ -131,11 +73,8 @@ def embedding_groups(
     distinct = vectors.dropna(subset="digest").groupBy("digest", "vector")
     nodes = materialized(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    searched, named = nodes.drop("digest"), nodes.drop("vector")
-    graph = descend(searched, min_cosine, effort)
-    placed = materialized(with_components(named.withColumn("first_id", F.col("node")), graph.links))
-    totals = _link_counts(searched, placed, graph.lists, min_cosine, effort)
-    counted = join_hot_keys(placed, totals, ["node"], "left")
+    graph = descend(nodes.drop("digest"), min_cosine, effort)
+    counted = _completed(nodes, graph, min_cosine, effort)
     component_id = F.coalesce("component_id", "vec_id")
     return join_hot_keys(vectors, counted, ["digest"], "left").select(
         "vec_id",

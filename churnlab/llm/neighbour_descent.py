@@ -7,6 +7,9 @@ they give the first lists, and later lead out of local optima.
 
 A node is in a dozen circles or more, so it travels as a code of one byte per component. The error
 of a code is bounded, and only pairs that it leaves in doubt are compared again by whole vectors.
+
+A node whose longest list is all links *overflows*. It leaves the search, and is reported so that
+its links can be found exactly. All other members of a circle meet, however large the circle is.
 """
 
 import logging
@@ -49,9 +52,10 @@ class Descent:
     """The effort of the search.
 
     A list has room for ``neighbours``, and doubles up to ``max_neighbours`` while all of them are
-    links. Circles of more than ``circle_size`` members are cut into parts. The search ends once an
-    iteration adds less than ``min_gain`` of the links and an audit of at most ``audit_size`` nodes
-    against all others shows ``target_recall``, or else after ``max_iterations`` with a warning.
+    links. Circles of more than ``circle_size`` members are compared two such parts at a time.
+    The search ends once an iteration adds less than ``min_gain`` of the links and an audit of at
+    most ``audit_size`` nodes against all others shows ``target_recall``, or else after
+    ``max_iterations`` with a warning.
     """
 
     neighbours: int = 6
@@ -72,11 +76,13 @@ class NeighbourGraph:
     ``lists`` has ``node, neighbour, cosine``, the neighbour's ``copies``, and the list's
     ``n_linked``. Its cosines are estimates, but always on the true side of the threshold. ``links``
     has pairs ``first, second`` that connect whatever was seen to be linked, even where a full list
-    had no room. ``recall`` is the last audit's.
+    had no room. ``overflowing`` has each ``node`` that left the search with more links to find.
+    ``recall`` is the last audit's.
     """
 
     lists: DataFrame
     links: DataFrame
+    overflowing: DataFrame
     recall: float
 
 
@@ -112,11 +118,21 @@ def _neighbourhoods(lists: DataFrame, effort: Descent) -> DataFrame:
     return changed.select(F.xxhash64("centre").alias("circle"), "node")
 
 
+def _overflowing(lists: DataFrame, effort: Descent) -> DataFrame:
+    """Each ``node`` whose list has no room for a further link."""
+    is_full = F.col("n_linked") >= effort.max_neighbours
+    return lists.where(is_full & (F.col("place") == 1)).select("node")
+
+
+def _still_searched(rows: DataFrame, lists: DataFrame, effort: Descent) -> DataFrame:
+    """The rows whose ``node`` does not overflow."""
+    return join_lookup(rows, _overflowing(lists, effort), ["node"], "left_anti")
+
+
 def _with_bars(nodes: DataFrame, lists: DataFrame, threshold: float, effort: Descent) -> DataFrame:
     """Add ``bar``, the cosine below which a find is of no use to the node's list."""
-    overflows = F.max("n_linked") >= effort.max_neighbours
     is_full = F.count("*") >= effort.neighbours
-    bar = F.when(overflows, math.inf).when(is_full, F.least(F.min("cosine"), F.lit(threshold)))
+    bar = F.when(is_full, F.least(F.min("cosine"), F.lit(threshold)))
     barred = nodes.join(lists.groupBy("node").agg(bar.alias("bar")), "node", "left")
     return barred.fillna(-math.inf, "bar")
 
@@ -216,17 +232,29 @@ def _compare_circles(
                     yield _outcomes(node=ids[again], circle=circles[again], bar=only_links)
 
 
-def _bounded_circles(members: DataFrame, circle_size: int) -> DataFrame:
-    """``(circle, node)`` with each larger circle cut into parts of about ``circle_size``."""
+def _in_parts(members: DataFrame, circle_size: int) -> DataFrame:
+    """Give ``(circle, node)`` a ``part``, one of ``n_parts`` of at most about ``circle_size``."""
     members = materialized(members)
     n_parts = F.ceil(F.count("*") / circle_size).alias("n_parts")
     large = materialized(members.groupBy("circle").agg(n_parts).where(F.col("n_parts") > 1))
-    part = F.xxhash64("circle", F.pmod(F.xxhash64("circle", "node"), "n_parts")).alias("circle")
-    return join_lookup(members, large, ["circle"], "left").select(part, "node")
+    sized = join_lookup(members, large, ["circle"], "left").fillna(1, "n_parts")
+    return sized.withColumn("part", F.pmod(F.xxhash64("circle", "node"), "n_parts"))
+
+
+def _single_parts(parts: DataFrame) -> DataFrame:
+    """``(circle, node)`` with a circle for each part."""
+    return parts.select(F.xxhash64("circle", "part").alias("circle"), "node")
+
+
+def _paired_parts(parts: DataFrame) -> DataFrame:
+    """``(circle, node)`` with a circle for every two parts of a circle, or for its only one."""
+    paired = parts.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    pair = F.xxhash64("circle", F.least("part", "partner"), F.greatest("part", "partner"))
+    return paired.where("part != partner OR n_parts = 1").select(pair.alias("circle"), "node")
 
 
 def _finds(
-    members: DataFrame, codes: DataFrame, nodes: DataFrame, threshold: float, effort: Descent
+    circles: DataFrame, codes: DataFrame, nodes: DataFrame, threshold: float, effort: Descent
 ) -> DataFrame:
     """Compare each circle's members by their ``codes``, and those in doubt as whole ``nodes``."""
 
@@ -235,7 +263,6 @@ def _finds(
         in_order = gathered.repartition("circle").sortWithinPartitions("circle", "node")
         return materialized(in_order.mapInArrow(compare, from_arrow_schema(_OUTCOMES)))
 
-    circles = _bounded_circles(members, effort.circle_size)
     outcomes = compared(join_hot_keys(circles, codes, ["node"]), is_coded=True)
     doubts = outcomes.dropna(subset="circle").select(*_DOUBT)
     if not doubts.isEmpty():
@@ -305,13 +332,23 @@ def descend(nodes: DataFrame, threshold: float, effort: Descent = Descent()) ->
     nothing = nodes.sparkSession.createDataFrame(_OUTCOMES.empty_table()).select(*_FIND)
     lists = _best_lists(nothing, nothing, threshold, effort)
     links, before = [], (-1, -1)
+
+    def improved(lists: DataFrame, circles: DataFrame) -> DataFrame:
+        barred = _with_bars(codes, lists, threshold, effort)
+        finds = _finds(circles, barred, nodes, threshold, effort)
+        links.append(finds.where(F.isnull("cosine")).select("node", "neighbour"))
+        return materialized(_best_lists(finds.dropna(subset="cosine"), lists, threshold, effort))
+
     for iteration in range(effort.max_iterations):
         cells = _projection_cells(codes, n_nodes, iteration, effort)
         members = cells.union(_neighbourhoods(lists, effort))
-        barred = _with_bars(codes, lists, threshold, effort)
-        finds = _finds(members, barred, nodes, threshold, effort)
-        links.append(finds.where(F.isnull("cosine")).select("node", "neighbour"))
-        lists = materialized(_best_lists(finds.dropna(subset="cosine"), lists, threshold, effort))
+        parts = _in_parts(_still_searched(members, lists, effort), effort.circle_size)
+        lists = improved(lists, _single_parts(parts))
+        # A hot group overflows within single parts, and so is gone before parts are paired.
+        divided = parts.where(F.col("n_parts") > 1).select("circle", "node")
+        if not divided.isEmpty():
+            parts = _in_parts(_still_searched(divided, lists, effort), effort.circle_size)
+            lists = improved(lists, _paired_parts(parts))
 
         *totals, recall = _audit(lists, true_counts, effort)
         log.info("iteration %d: %d links of %d nodes, recall %.4f", iteration, *totals, recall)
@@ -321,4 +358,5 @@ def descend(nodes: DataFrame, threshold: float, effort: Descent = Descent()) ->
         before = totals
     else:
         log.warning("neighbour search stopped unsettled, at an audited recall of %.4f", recall)
-    return NeighbourGraph(lists, union_all(links).toDF("first", "second"), recall)
+    pairs = union_all(links).toDF("first", "second")
+    return NeighbourGraph(lists, pairs, _overflowing(lists, effort), recall)

@@ -36,6 +36,25 @@ def linked(vectors: np.ndarray) -> np.ndarray:
     return (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
 
 
+def wrong_rows(groups, vectors: np.ndarray) -> list[tuple]:
+    links = linked(vectors)
+    least = least_reachable(list(range(len(vectors))), np.argwhere(links).tolist())
+    expected = [(n, int(links[n].sum()), least[n], least[n] == n) for n in range(len(vectors))]
+    pairs = zip(rows_of(groups, *COLUMNS), in_order(expected), strict=True)
+    return [found for found, right in pairs if found != right]
+
+
+def hot_group_and_rim(n_members: int, n_rim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Near copies at one angle from an axis, and vectors that each just reach one of them."""
+    across = np.random.default_rng(11).standard_normal((n_members, 63))
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    group, rim = (
+        np.insert(math.sin(angle) * across, 0, math.cos(angle), axis=1)
+        for angle in (0.15, 0.15 + math.acos(0.901))
+    )
+    return group, rim[:n_rim]
+
+
 def test_pairs_copies_and_overflowing_groups_match_brute_force(spark):
     tight, loose, copies = (150, 0.02), (160, 0.24), (40, 0.0)
     vectors = clusters(tight, loose, copies, (9, 0.1), *[(2, 0.15)] * 30, *[(1, 0.0)] * 100)
@@ -47,6 +66,27 @@ def test_pairs_copies_and_overflowing_groups_match_brute_force(spark):
     assert rows_of(embedding_groups(rows, effort=SMALL_CIRCLES), *COLUMNS) == in_order(expected)
 
 
+def test_vectors_and_groups_on_the_rim_of_a_hot_group_join_it(spark):
+    group, rim = hot_group_and_rim(1500, 30)
+    second_group = rim[0] + 1e-5 * np.random.default_rng(1).standard_normal((20, 64))
+    vectors = np.concatenate([rim, group, second_group, rim[:3], group[:5]])
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    groups = embedding_groups(rows, effort=replace(SMALL_CIRCLES, max_iterations=2))
+    assert len(wrong_rows(groups, vectors)) == 0
+
+
+def test_all_pairs_of_an_oversized_cell_are_compared(spark):
+    # These lie so close together that they share their cells, yet only twins reach the threshold.
+    offsets = 1e-4 * np.random.default_rng(2).standard_normal((150, 24))
+    vectors = np.concatenate([1 + offsets, 2 + 2 * offsets])
+    rows = [(node, 1, vector) for node, vector in enumerate(vectors.tolist())]
+    nodes = local_table(spark, rows, "node long, copies long, vector array<double>")
+    threshold = 1 - 1e-12
+    graph = descend(nodes, threshold, replace(SMALL_CIRCLES, max_iterations=1))
+    edges = rows_of(graph.lists.where(graph.lists.cosine >= threshold), "node", "neighbour")
+    assert len(edges) == 300 and all(abs(node - twin) == 150 for node, twin in edges)
+
+
 def test_neighbours_of_neighbours_raise_recall_and_lists_grow(spark):
     vectors = clusters(*[(10, 0.25)] * 60)
     rows = [(node, 1, vector) for node, vector in enumerate(vectors.tolist())]
