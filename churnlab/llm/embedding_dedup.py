@@ -2,7 +2,7 @@
 
 Identical vectors are searched as one node. Where even the longest neighbour list is all links,
 the component is *dense*. All its links, inside it and with any other vector, are then found exactly
-and counted without being listed.
+and counted without being listed. So are all other links, if the search misses its target recall.
 """
 
 import math
@@ -22,8 +22,8 @@ MIN_COSINE = 0.9
 
 def _completed(
     nodes: DataFrame, graph: NeighbourGraph, threshold: float, effort: Descent
-) -> DataFrame:
-    """The nodes with ``component_id`` and ``n``, the vectors of other nodes that they link with."""
+) -> tuple[DataFrame, float]:
+    """Nodes with ``component_id`` and ``n``, their links to other nodes' vectors; and recall."""
     named = nodes.drop("vector").withColumn("first_id", F.col("node"))
     placed = materialized(with_components(named, graph.links))
     overflowing = join_lookup(placed, graph.overflowing, ["node"])
@@ -37,13 +37,18 @@ def _completed(
         exact.append(exact_links(grouped, threshold, tile_size))
         # A listed link never leaves its component, so those that stay are not counted twice.
         listed = join_lookup(listed, crowded, ["node"], "left_anti")
-    counts = [listed]
+        searched = grouped.where(F.isnull("group"))
+    counts, recall = [listed], graph.recall
+    if recall < effort.target_recall:
+        by_length = searched.withColumn("group", F.size("vector").cast("long"))
+        exact.append(exact_links(by_length, threshold, tile_size))
+        counts, recall = [], 1.0
     if exact:
         found = materialized(union_all(exact))
         counts.append(found.drop("root"))
         placed = materialized(with_components(named, graph.links.union(found.drop("n"))))
     totals = union_all(counts).groupBy("node").agg(F.sum("n").alias("n"))
-    return join_hot_keys(placed, totals, ["node"], "left")
+    return join_hot_keys(placed, totals, ["node"], "left"), recall
 
 
 def _searchable(vector: Column) -> Column:
@@ -59,7 +64,8 @@ def embedding_groups(
 
     Returns ``vec_id, n_links, component_id, kept, audited_recall`` for every id. ``component_id``
     is the smallest id that links lead to, and that row is kept. The search may miss links, about
-    as many as the audited recall says, but it reports no false one and caps no count.
+    as many as the audited recall says, but it reports no false one and caps no count. That recall
+    is at least ``effort.target_recall``: if the search stays below it, all pairs are compared.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing.
     Neither do vectors of different lengths with each other. Of rows that repeat an id, the
@@ -74,12 +80,12 @@ def embedding_groups(
     nodes = materialized(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     graph = descend(nodes.drop("digest"), min_cosine, effort)
-    counted = _completed(nodes, graph, min_cosine, effort)
+    counted, recall = _completed(nodes, graph, min_cosine, effort)
     component_id = F.coalesce("component_id", "vec_id")
     return join_hot_keys(vectors, counted, ["digest"], "left").select(
         "vec_id",
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("n")).alias("n_links"),
         component_id.alias("component_id"),
         (component_id == F.col("vec_id")).alias("kept"),
-        F.lit(graph.recall).alias("audited_recall"),
+        F.lit(recall).alias("audited_recall"),
     )

@@ -29,7 +29,7 @@ from churnlab.domain import SEED
 from churnlab.llm.components import united
 from churnlab.llm.tasks import opens_run, ship_library, single_array
 from churnlab.llm.vectors import by_dimension, byte_code, code_errors, cosine_margin, random_cells
-from churnlab.operators.frames import join_hot_keys, join_lookup, union_all
+from churnlab.operators.frames import count_by, join_hot_keys, join_lookup, union_all
 from churnlab.sources.tables import materialized
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,7 @@ _OUTCOMES = pa.schema(
 _COSINE_STEP = 2**-16
 _COSINES_AT_ONCE = 2**19
 _AUDITED_AT_ONCE = 256
+_SMALL_TABLE_ITERATIONS = 12
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ class Descent:
     A list has room for ``neighbours``, and doubles up to ``max_neighbours`` while all of them are
     links. Circles of more than ``circle_size`` members are compared two such parts at a time.
     The search ends once an iteration adds less than ``min_gain`` of the links and an audit of at
-    most ``audit_size`` nodes against all others shows ``target_recall``, or else after
-    ``max_iterations`` with a warning.
+    most ``audit_size`` nodes against all others shows ``target_recall``. It gives up after
+    ``max_iterations``, by default once it has moved as many vectors as comparing all pairs would.
     """
 
     neighbours: int = 6
@@ -65,7 +66,7 @@ class Descent:
     min_gain: float = 0.002
     audit_size: int = 1024
     target_recall: float = 0.99
-    max_iterations: int = 12
+    max_iterations: int | None = None
     seed: int = SEED
 
 
@@ -77,7 +78,7 @@ class NeighbourGraph:
     ``n_linked``. Its cosines are estimates, but always on the true side of the threshold. ``links``
     has pairs ``first, second`` that connect whatever was seen to be linked, even where a full list
     had no room. ``overflowing`` has each ``node`` that left the search with more links to find.
-    ``recall`` is the last audit's.
+    ``recall`` is the last audit's, of the links among all other nodes.
     """
 
     lists: DataFrame
@@ -312,22 +313,30 @@ def _true_link_counts(nodes: DataFrame, n_nodes: int, threshold: float, effort:
     return dict(counts.groupBy("node").sum("n").collect())
 
 
-def _audit(lists: DataFrame, true_counts: dict, effort: Descent) -> tuple[int, int, float]:
-    """The numbers of links and of linked nodes, and the audited nodes' mean recall."""
-    audited = F.when(F.col("node").isin(list(true_counts)), F.struct("node", "n_linked"))
-    heads = lists.where((F.col("place") == 1) & (F.col("n_linked") > 0))
-    n_links, n_linked_nodes, found = heads.agg(
-        F.zeroifnull(F.sum("n_linked")), F.count("*"), F.map_from_entries(F.collect_list(audited))
-    ).first()
-    shares = [found.get(node, 0) / min(n, effort.max_neighbours) for node, n in true_counts.items()]
-    return n_links, n_linked_nodes, fmean(shares or [1.0])
+def _totals(lists: DataFrame, effort: Descent) -> tuple[int, int]:
+    """The numbers of links and of linked nodes, in the lists that do not overflow."""
+    heads = lists.where("place = 1").where(F.col("n_linked").between(1, effort.max_neighbours - 1))
+    return tuple(heads.agg(F.zeroifnull(F.sum("n_linked")), F.count("*")).first())
+
+
+def _audit(nodes: DataFrame, lists: DataFrame, threshold: float, effort: Descent) -> float:
+    """The audited nodes' mean recall. Overflowing nodes would hide misses, and are left out."""
+    searched = _still_searched(nodes, lists, effort)
+    true_counts = _true_link_counts(searched, searched.count(), threshold, effort)
+    if not true_counts:
+        return 1.0
+    edges = lists.where(F.col("node").isin(list(true_counts)) & (F.col("cosine") >= threshold))
+    ends = edges.selectExpr("node AS audited", "neighbour AS node")
+    found = count_by(_still_searched(ends, lists, effort), "audited")
+    return fmean(found[node] / n_links for node, n_links in true_counts.items())
 
 
 def descend(nodes: DataFrame, threshold: float, effort: Descent = Descent()) -> NeighbourGraph:
     """Search a stored table of ``node, copies, vector`` for cosines of ``threshold`` or more."""
     ship_library(nodes.sparkSession)
     n_nodes = nodes.count()
-    true_counts = _true_link_counts(nodes, n_nodes, threshold, effort)
+    break_even = n_nodes // (2 * effort.circle_size * effort.projections)
+    n_iterations = effort.max_iterations or max(break_even, _SMALL_TABLE_ITERATIONS)
     codes = materialized(nodes.withColumn("vector", byte_code("vector")))
     nothing = nodes.sparkSession.createDataFrame(_OUTCOMES.empty_table()).select(*_FIND)
     lists = _best_lists(nothing, nothing, threshold, effort)
@@ -339,7 +348,7 @@ def descend(nodes: DataFrame, threshold: float, effort: Descent = Descent()) ->
         links.append(finds.where(F.isnull("cosine")).select("node", "neighbour"))
         return materialized(_best_lists(finds.dropna(subset="cosine"), lists, threshold, effort))
 
-    for iteration in range(effort.max_iterations):
+    for iteration in range(n_iterations):
         cells = _projection_cells(codes, n_nodes, iteration, effort)
         members = cells.union(_neighbourhoods(lists, effort))
         parts = _in_parts(_still_searched(members, lists, effort), effort.circle_size)
@@ -350,13 +359,15 @@ def descend(nodes: DataFrame, threshold: float, effort: Descent = Descent()) ->
             parts = _in_parts(_still_searched(divided, lists, effort), effort.circle_size)
             lists = improved(lists, _paired_parts(parts))
 
-        *totals, recall = _audit(lists, true_counts, effort)
-        log.info("iteration %d: %d links of %d nodes, recall %.4f", iteration, *totals, recall)
+        totals = _totals(lists, effort)
+        log.info("iteration %d: %d links of %d nodes", iteration, *totals)
         has_settled = np.allclose(before, totals, rtol=effort.min_gain)
-        if has_settled and recall >= effort.target_recall:
-            break
+        if has_settled or iteration == n_iterations - 1:
+            recall = _audit(nodes, lists, threshold, effort)
+            if recall >= effort.target_recall:
+                break
         before = totals
     else:
-        log.warning("neighbour search stopped unsettled, at an audited recall of %.4f", recall)
+        log.warning("neighbour search gave up, at an audited recall of %.4f", recall)
     pairs = union_all(links).toDF("first", "second")
     return NeighbourGraph(lists, pairs, _overflowing(lists, effort), recall)

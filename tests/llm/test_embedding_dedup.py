@@ -87,6 +87,14 @@ def test_all_pairs_of_an_oversized_cell_are_compared(spark):
     assert len(edges) == 300 and all(abs(node - twin) == 150 for node, twin in edges)
 
 
+def test_a_search_that_falls_short_beside_a_hot_group_is_completed(spark):
+    vectors = clusters((3000, 0.02), *[(2, 0.25)] * 20)
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    groups = embedding_groups(rows, effort=replace(SMALL_CIRCLES, projections=1, max_iterations=1))
+    assert len(wrong_rows(groups, vectors)) == 0
+    assert groups.first().audited_recall == 1
+
+
 def test_neighbours_of_neighbours_raise_recall_and_lists_grow(spark):
     vectors = clusters(*[(10, 0.25)] * 60)
     rows = [(node, 1, vector) for node, vector in enumerate(vectors.tolist())]
