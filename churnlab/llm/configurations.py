@@ -62,10 +62,10 @@ def _priced_configuration(length: int, weights: np.ndarray, open_demand: np.ndar
 def solve_program(demand: np.ndarray) -> dict[Configuration, float]:
     """Fractional amounts of configurations that cover ``demand[length]`` for every length.
 
-    Multiplicative weights in phases, after Garg and Könemann: each phase brings every length to
-    the next fraction of its demand. A length's weight shrinks as it is covered, so pricing turns
-    to those that lag behind. Each step covers a phase's worth of some length, or all that is left
-    of it, which bounds the steps by ``(PHASES + 1) * capacity``.
+    A greedy cover, longest first, that need not be the program's optimum: each phase brings every
+    length to the next fraction of its demand. A length's weight shrinks slightly as it is covered,
+    so those that lag behind are offered first. Each step covers a phase's worth of some length, or
+    all that is left of it, which bounds the steps by ``(PHASES + 1) * capacity``.
     """
     open_demand, weights, amounts = demand.astype(float), np.ones(len(demand)), Counter()
     per_step = np.maximum(demand / PHASES, 1)
@@ -130,6 +130,7 @@ def plan_sequences(demand: np.ndarray) -> Counter:
 
     The capacity is ``len(demand) - 1``. Rounding leaves some pieces over, which pack better among
     others, so the amounts are also rounded after scaling them down, in case that saves sequences.
+    A share of 0 is plain best fit, so no plan is worse than that.
     """
     amounts = solve_program(demand)
-    return min((_rounded(demand, amounts, share) for share in (1, 0.9, 0.5)), key=Counter.total)
+    return min((_rounded(demand, amounts, share) for share in (1, 0.9, 0.5, 0)), key=Counter.total)

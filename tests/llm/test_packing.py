@@ -123,6 +123,12 @@ def test_plans_seat_exactly_the_demand(counts):
         for length, copies in configuration:
             seated[length] += copies * n_sequences
     assert seated == Counter(dict(enumerate(demand)))
+    assert plan.total() <= best_fit(demand, {}).total()
+
+
+def test_a_plan_is_no_worse_than_best_fit_where_the_rounded_amounts_are():
+    demand = np.array([0, 1, 7, 100, 0, 7, 100, 1])
+    assert plan_sequences(demand).total() == best_fit(demand, {}).total() == 158
 
 
 @pytest.mark.parametrize("n_pieces", [300, 30_000, 3_000_000])
