@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def loans(spark, small_dir):
     return vectors.withColumn("fold", random_fold("loan_id"))
 
 
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    columns = {"x": F.col("id") % 10, "label": F.col("id") % 2, "fold": random_fold("id")}
+    rows = spark.range(0, 60_000, numPartitions=8).withColumns(columns)
+    return plain_features(["x"]).stages.transform(rows)
+
+
 def test_only_boosted_settings_share_fits():
     assert len(shared_fits(FOREST_GRID)) == len(FOREST_GRID)
     shared = [family for family in shared_fits(DEFAULT_GRID) if len(family) > 1]
@@ -120,3 +128,17 @@ def test_folds_of_one_class_have_no_area_and_the_first_setting_wins(loans):
     results = cross_validate(loans.where("label = 0"), "loan_id", settings)
     assert results == dict.fromkeys(settings)
     assert best_settings(results) == {FOREST: settings[0]}
+
+
+def test_deep_fits_of_a_grid_take_fewer_tasks_than_shallow_or_lone_ones(many_rows, monkeypatch):
+    tasks, fit = [], RandomForestClassifier.fit
+
+    def counting_fit(forest, vectors):
+        tasks.append((forest.getMaxDepth(), vectors.rdd.getNumPartitions()))
+        return fit(forest, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counting_fit)
+    cross_validate(many_rows, "id", grid(FOREST, (1,), (2, 6)))
+    assert sorted(tasks) == [(2, 4)] * FOLDS + [(6, 2)] * FOLDS
+    TrainingSet(many_rows, "id", many_rows.count()).fit(Trees(FOREST, 1, 6).estimator())
+    assert tasks[-1] == (6, 5)
