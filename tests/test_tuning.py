@@ -25,7 +25,13 @@ from churnlab.operators.classifiers import (
     with_staged_probabilities,
 )
 from churnlab.operators.encoding import plain_features
-from churnlab.operators.tuning import best_settings, cross_validate, grid, shared_fits
+from churnlab.operators.tuning import (
+    best_settings,
+    cross_validate,
+    grid,
+    room_for_grid,
+    shared_fits,
+)
 from churnlab.plans.churn_models import FOREST_GRID
 from churnlab.plans.default_models import CARDS, DEFAULT_GRID, LOANS, default_scores
 from churnlab.sources.tables import read_table
@@ -142,3 +148,10 @@ def test_deep_fits_of_a_grid_take_fewer_tasks_than_shallow_or_lone_ones(many_row
     assert sorted(tasks) == [(2, 4)] * FOLDS + [(6, 2)] * FOLDS
     TrainingSet(many_rows, "id", many_rows.count()).fit(Trees(FOREST, 1, 6).estimator())
     assert tasks[-1] == (6, 5)
+
+
+def test_small_ensembles_overlap_on_millions_of_rows():
+    millions, billions = (dict.fromkeys(range(FOLDS), size) for size in (10**6, 10**9))
+    assert room_for_grid(millions, DEFAULT_GRID) == 7
+    assert room_for_grid(millions, FOREST_GRID) == 2
+    assert room_for_grid(billions, DEFAULT_GRID) == 1
