@@ -155,3 +155,8 @@ def test_small_ensembles_overlap_on_millions_of_rows():
     assert room_for_grid(millions, DEFAULT_GRID) == 7
     assert room_for_grid(millions, FOREST_GRID) == 2
     assert room_for_grid(billions, DEFAULT_GRID) == 1
+
+
+def test_the_fits_with_most_passes_start_first():
+    first = [family[-1] for family in shared_fits(DEFAULT_GRID)[:4]]
+    assert first == [*grid(BOOSTED, (30,), (15, 10, 5)), Trees(FOREST, 30, 15)]
