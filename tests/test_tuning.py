@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlab.domain import FOLDS, LOAN_FEATURES
 from churnlab.functions.splits import random_fold
-from churnlab.operators import classifiers
+from churnlab.operators import classifiers, tuning
 from churnlab.operators.classifiers import (
     BOOSTED,
     FOREST,
@@ -160,3 +160,16 @@ def test_small_ensembles_overlap_on_millions_of_rows():
 def test_the_fits_with_most_passes_start_first():
     first = [family[-1] for family in shared_fits(DEFAULT_GRID)[:4]]
     assert first == [*grid(BOOSTED, (30,), (15, 10, 5)), Trees(FOREST, 30, 15)]
+
+
+def test_a_small_fold_is_scored_in_few_tasks_whatever_its_files(many_rows, monkeypatch):
+    seen = []
+
+    def counting_scores(rows, models):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return with_probabilities(rows, models)
+
+    monkeypatch.setattr(tuning, "with_probabilities", counting_scores)
+    cross_validate(many_rows, "id", [Trees(FOREST, 1, 6)])
+    tasks, sizes = zip(*seen, strict=True)
+    assert max(tasks) <= 2 and sum(sizes) == many_rows.count()
