@@ -10,12 +10,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from churnlab.functions.dates import months_before
+from churnlab.operators import drift
 from churnlab.operators.evaluation import area_under_roc
 from churnlab.operators.ordering import BAND, banded_counts, number_rows, running_totals
 from churnlab.plans.activity import approx_active_customers, approx_amount_quantiles
 from churnlab.plans.drift import approx_amount_drift
 from churnlab.plans.evaluation import approx_batch_auc
-from churnlab.sources.tables import local_table
+from churnlab.sources.tables import local_table, materialized
 from tests.support import complete, grouped, largest_gap, month_of, pairwise_area, table_rows
 
 
@@ -123,3 +124,31 @@ def test_estimated_areas_are_close_to_the_exact_ones(spark, data_dir):
         run = runs[row.model_name, row.batch_id]
         assert row.n_churned + row.n_retained == len(run)
         assert row.auc == pytest.approx(pairwise_area(run, "probability", "churned"), abs=0.0025)
+
+
+@pytest.mark.parametrize("n_bands", [4, 100])
+def test_gaps_between_samples_are_exact_from_one_stored_row_per_band(
+    spark, configure, monkeypatch, n_bands
+):
+    draw, stored = random.Random(3), []
+    samples = [
+        [(draw.gauss(shift, spread), float(draw.randrange(3))) for _ in range(size)]
+        for size, shift, spread in ((900, 0, 1), (300, 0.3, 1), (400, 0, 2), (500, 0, 2), (1, 0, 1))
+    ]
+
+    def recording(rows):
+        stored.append(materialized(rows))
+        return stored[-1]
+
+    def widest(a: int, b: int):
+        return max(map(largest_gap, zip(*samples[a], strict=True), zip(*samples[b], strict=True)))
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(drift, "KS_BANDS", n_bands)
+    monkeypatch.setattr(drift, "materialized", recording)
+    entries = [(number, *row) for number, sample in enumerate(samples) for row in sample]
+    rows = local_table(spark, entries, "sample int, x double, y double")
+    gaps_from = drift.ks_between_samples(rows, list(map(len, samples)), ["x", "y"])
+    for a in (0, 2):
+        assert gaps_from(a) == {b: widest(a, b) for b in range(a + 1, len(samples))}
+    assert sum(table.count() for table in stored) <= 2 * n_bands
