@@ -1,5 +1,6 @@
 """A grid must rate each setting as a separate fit would, on whatever cluster."""
 
+from itertools import pairwise
 from statistics import fmean
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
@@ -52,6 +54,24 @@ def many_rows(spark):
     return plain_features(["x"]).stages.transform(rows)
 
 
+@pytest.fixture(scope="module")
+def graded_rows(spark):
+    """Large folds, whose risk rises with one of ten grades; the first feature is mere noise."""
+    noise, grade, draw = (F.pmod(F.xxhash64("id", F.lit(n)), F.lit(n)) for n in (1000, 10, 11))
+    columns = {"noise": noise, "grade": grade, "label": (draw <= grade).cast("int")}
+    rows = spark.range(0, 90_000, numPartitions=2).withColumns(columns)
+    vectors = plain_features(["noise", "grade"]).stages.transform(rows)
+    return vectors.withColumn("fold", random_fold("id"))
+
+
+def grades_in_order(vectors) -> list[float]:
+    return vectors.select(vector_to_array("features")[1]).toArrow()[0].to_pylist()
+
+
+def share_of_changes(values: list[float]) -> float:
+    return fmean(earlier != later for earlier, later in pairwise(values))
+
+
 def test_only_boosted_settings_share_fits():
     assert len(shared_fits(FOREST_GRID)) == len(FOREST_GRID)
     shared = [family for family in shared_fits(DEFAULT_GRID) if len(family) > 1]
@@ -173,3 +193,19 @@ def test_a_small_fold_is_scored_in_few_tasks_whatever_its_files(many_rows, monke
     cross_validate(many_rows, "id", [Trees(FOREST, 1, 6)])
     tasks, sizes = zip(*seen, strict=True)
     assert max(tasks) <= 2 and sum(sizes) == many_rows.count()
+
+
+def test_deep_fits_get_all_rows_with_similar_ones_together(graded_rows, monkeypatch):
+    seen, fit = [], RandomForestClassifier.fit
+
+    def watching_fit(forest, vectors):
+        seen.append(grades_in_order(vectors))
+        return fit(forest, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watching_fit)
+    settings = [Trees(FOREST, 2, 6)]
+    results = cross_validate(graded_rows, "id", settings)
+    assert sum(map(len, seen)) == (FOLDS - 1) * graded_rows.count()
+    assert max(map(share_of_changes, seen)) < 0.05
+    assert cross_validate(graded_rows.repartition(5), "id", settings) == results
+    assert sorted(seen[:FOLDS]) == sorted(seen[FOLDS:])
