@@ -35,7 +35,14 @@ from churnlab.operators.tuning import (
     shared_fits,
 )
 from churnlab.plans.churn_models import FOREST_GRID
-from churnlab.plans.default_models import CARDS, DEFAULT_GRID, LOANS, default_scores
+from churnlab.plans.default_models import (
+    CARDS,
+    DEFAULT_GRID,
+    LOANS,
+    Portfolio,
+    default_scores,
+    tune_default_models,
+)
 from churnlab.sources.tables import read_table
 from tests.support import pairwise_area, records
 
@@ -209,3 +216,33 @@ def test_deep_fits_get_all_rows_with_similar_ones_together(graded_rows, monkeypa
     assert max(map(share_of_changes, seen)) < 0.05
     assert cross_validate(graded_rows.repartition(5), "id", settings) == results
     assert sorted(seen[:FOLDS]) == sorted(seen[FOLDS:])
+
+
+def test_a_large_fold_is_scored_whole_with_similar_rows_together(graded_rows, monkeypatch):
+    seen = []
+
+    def watching_scores(rows, models):
+        seen.append(grades_in_order(rows))
+        return with_probabilities(rows, models)
+
+    monkeypatch.setattr(tuning, "with_probabilities", watching_scores)
+    cross_validate(graded_rows, "id", [Trees(FOREST, 1, 6)])
+    assert sum(map(len, seen)) == graded_rows.count()
+    assert max(map(share_of_changes, seen)) < 0.05
+
+
+def test_a_deep_winner_is_refitted_on_all_rows_in_few_tasks(graded_rows, tmp_path, monkeypatch):
+    seen, fit = [], RandomForestClassifier.fit
+
+    def watching_fit(forest, vectors):
+        seen.append((vectors.rdd.getNumPartitions(), grades_in_order(vectors)))
+        return fit(forest, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watching_fit)
+    numbers = ["noise", "grade"]
+    portfolio = Portfolio("graded", "id", numbers, lambda _: plain_features(numbers))
+    credits = graded_rows.drop("features").withColumnRenamed("label", "defaulted")
+    tune_default_models(credits, portfolio, str(tmp_path), [Trees(FOREST, 1, 6)])
+    tasks, grades = seen[-1]
+    assert (tasks, len(grades)) == (2, graded_rows.count())
+    assert share_of_changes(grades) < 0.05
